@@ -56,8 +56,11 @@ def exact_timestamp(c: Column | str) -> Column:
 def round_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """``round(numerator / denominator, scale)`` rounded once, half away from zero.
 
-    Decimal division keeps enough digits for the quotient of a cent total and a row count to be
-    exact at the rounding digit, so the result is the rounding of the true quotient.  A zero
-    denominator gives NULL.
+    Spark keeps only six fraction digits when a wide decimal is divided by a wide one, which can
+    move a quotient within 5e-7 of a half-cent across it.  The operands are cast to widths whose
+    quotient keeps at least sixteen fraction digits, far more than any cent total over a row
+    count can need, so the result is the rounding of the true quotient.  A zero denominator
+    gives NULL.
     """
-    return F.round(F.try_divide(numerator, denominator), scale)
+    q = F.try_divide(numerator.cast("decimal(24,2)"), denominator.cast("decimal(18,0)"))
+    return F.round(q, scale)
