@@ -12,8 +12,9 @@ bounded by the partition count, not by the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +22,15 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its
 
 
 def assign_sequence(df: DataFrame, order: Sequence[str], name: str, start: int = 0,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None,
+                    freeze: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``df`` plus ``name`` = start + 1 … start + n following ``order`` (which must be unique).
 
-    The range-partitioned, sorted rows are checkpointed before counting so that the counts and
-    the positions come from the same materialisation even if an executor is lost.
+    The range-partitioned, sorted rows are frozen before counting so that the counts and the
+    positions come from the same materialisation: ``freeze`` writes them out (the daily job) or,
+    by default, they are cached.  A lost cached block is recomputed from the same shuffle (its
+    partition bounds are fixed once sampled) and the same sort on a unique order, so it comes
+    back identical.
     """
     spark = df.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
@@ -33,8 +38,8 @@ def assign_sequence(df: DataFrame, order: Sequence[str], name: str, start: int =
     pid = F.spark_partition_id()
     tagged = (ranged.withColumn("_pid", pid)
                     .withColumn("_pos", F.monotonically_increasing_id()
-                                - F.shiftleft(pid.cast("long"), _POSITION_BITS))
-                    .checkpoint(eager=True))
+                                - F.shiftleft(pid.cast("long"), _POSITION_BITS)))
+    tagged = freeze(tagged) if freeze is not None else tagged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

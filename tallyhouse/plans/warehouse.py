@@ -17,7 +17,7 @@ and the read-only reporting queries (every date on an empty warehouse).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -32,6 +32,7 @@ from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans import staging
 
 MASTER_FEEDS: tuple[Feed, ...] = (STORE, PRODUCT, CUSTOMER)
+Materialize = Callable[[str, DataFrame], DataFrame]
 FACT_COLUMNS = ("sales_id", "order_id", "date_key", "customer_key", "customer_id",
                 "customer_valid_from", "product_key", "product_code", "product_valid_from",
                 "store_key", "store_id", "sales_channel", "quantity", "gross_amount",
@@ -98,7 +99,7 @@ def _persist(df: DataFrame, cached: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _mark_master(feed: Feed, landed: DataFrame, cached: list[DataFrame]) -> DataFrame:
+def _mark_master(feed: Feed, landed: DataFrame) -> DataFrame:
     """Landed rows with ``reject_reason`` (rules and in-batch duplicates) and ``is_first``."""
     cls = staging.classify_rows(feed, landed)
     valid = cls.where(F.col(REASON).isNull())
@@ -106,7 +107,7 @@ def _mark_master(feed: Feed, landed: DataFrame, cached: list[DataFrame]) -> Data
     marked = marked.withColumn(REASON, F.when(~F.col("is_first"),
                                               F.lit(staging.DUPLICATE_REASON[feed.name])))
     rejected = cls.where(F.col(REASON).isNotNull()).withColumn("is_first", F.lit(False))
-    return _persist(marked.unionByName(rejected), cached)
+    return marked.unionByName(rejected)
 
 
 def _upsert(prior: DataFrame | None, kept: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -130,36 +131,41 @@ def _max_key(prior: DataFrame | None, key: str) -> int:
 
 
 def _dim_store(spark: SparkSession, prior: DataFrame | None, snapshot: DataFrame,
-               kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+               kept: DataFrame, m: Materialize) -> tuple[DataFrame, DataFrame]:
     """Type-1 store dimension and its new keys: attributes overwritten, keys never change."""
     firsts = kept.groupBy("store_id").agg(F.min("batch_date").alias("first_batch"))
     if prior is not None:
         known = prior.where(F.col("store_key") > 0).select("store_id", "store_key", "first_batch")
         firsts = firsts.join(known.select("store_id"), "store_id", "left_anti")
-    new_keys = keys.assign_sequence(firsts, ["first_batch", "store_id"], "store_key",
-                                    start=_max_key(prior, "store_key"))
+    new_keys = m("store_keys", keys.assign_sequence(firsts, ["first_batch", "store_id"], "store_key",
+                                                    start=_max_key(prior, "store_key"),
+                                                    freeze=lambda df: m("store_keys_ranked", df)))
     all_keys = new_keys if prior is None else known.unionByName(new_keys.select(*known.columns))
     dim = snapshot.join(all_keys, "store_id").select(*dims.DIM_STORE_COLUMNS, "first_batch")
     unknown = dims.unknown_member(spark, dim.schema, dims.unknown_values("store"))
-    return dim.unionByName(unknown), new_keys
+    return m("dim_store", dim.unionByName(unknown)), new_keys
 
 
 def _dim_history(spark: SparkSession, name: str, prior: DataFrame | None, kept: DataFrame,
                  key: str, surrogate: str, tracked: Sequence[str], initial_from: str,
-                 initial_date: dt.date | None, columns: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+                 initial_date: dt.date | None, columns: Sequence[str],
+                 m: Materialize) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(dimension after the run, versions opened, prior versions closed)."""
     real = None if prior is None else prior.where(F.col(surrogate) > 0)
     current = None if real is None else real.where("is_current").select(key, *tracked)
     opened, closings = scd2.versions(kept.select(key, "batch_date", *tracked), key, tracked,
                                      current, initial_date, initial_from)
-    opened = keys.assign_sequence(opened, ["opened_batch", key], surrogate,
-                                  start=_max_key(real, surrogate))
+    closings = m(f"dim_{name}_closings", closings)
     full_cols = [*columns, *scd2.BATCH_COLUMNS]
-    opened = opened.select(*full_cols)
+    opened = m(f"dim_{name}_opened",
+               keys.assign_sequence(opened, ["opened_batch", key], surrogate,
+                                    start=_max_key(real, surrogate),
+                                    freeze=lambda df: m(f"dim_{name}_ranked", df))
+               .select(*full_cols))
     dim = scd2.merge(None if real is None else real.select(*full_cols), opened, closings, key,
                      surrogate)
     unknown = dims.unknown_member(spark, dim.schema, dims.unknown_values(name))
-    return dim.unionByName(unknown), opened, closings
+    return m(f"dim_{name}", dim.unionByName(unknown)), opened, closings
 
 
 def _facts(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
@@ -214,8 +220,7 @@ def _facts(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
         "batch_date")
 
 
-def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None,
-                    cached: list[DataFrame]) -> DataFrame:
+def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None) -> DataFrame:
     """Sales lines with ``reject_reason`` and ``status``: staged, ignored, rejected.
 
     A valid line is ignored when an earlier batch staged its numeric id.  Among the remaining valid
@@ -245,50 +250,66 @@ def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None,
                                                F.lit(staging.DUPLICATE_REASON["sales"])))
                     .drop("_seen", "win_source_file", "win_line_no", "win_batch_date"))
     rejected = cls.where(F.col(REASON).isNotNull()).withColumn("status", F.lit("rejected"))
-    return _persist(marked.unionByName(rejected), cached)
+    return marked.unionByName(rejected)
+
+
+class Persisting:
+    """Materialises intermediates by caching them (for read-only builds in one session)."""
+
+    def __init__(self) -> None:
+        self.cached: list[DataFrame] = []
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        return _persist(df, self.cached)
 
 
 def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Warehouse | None,
-                  dates: Sequence[dt.date], settings: Settings = Settings()) -> BatchRun:
+                  dates: Sequence[dt.date], settings: Settings = Settings(),
+                  materialize: Materialize | None = None) -> BatchRun:
     """Apply the landed rows of one or more batch dates to ``prior`` (``None``: empty warehouse).
 
     ``landed`` maps feed name to landed text rows (see ``sources.landing.land``), already limited
     to ``dates``, the dates of this run that have accepted files.  With an empty warehouse, the
     earliest date of the run is the initial full load, whose first versions start at the
     onboarding or launch date.
+
+    ``materialize(name, df)`` fixes each intermediate result before later steps read it: the
+    default caches it; the daily job writes it to the warehouse folder and reads it back, which
+    also keeps every later plan short.  Names that are tables of the warehouse (``stage_store``,
+    ``dim_customer``, ``stage_sales`` for new ledger lines, ``fact_sales`` for new facts …) are
+    the tables themselves.
     """
-    cached: list[DataFrame] = []
-    marked = {f.name: _mark_master(f, landed[f.name], cached) for f in MASTER_FEEDS}
-    kept = {name: staging.typed(FEEDS[name], m.where("is_first")) for name, m in marked.items()}
-    for name in kept:
-        kept[name] = _persist(kept[name], cached)
+    persisting = Persisting()
+    m = materialize or persisting
+    marked = {f.name: m(f"marked_{f.name}", _mark_master(f, landed[f.name]))
+              for f in MASTER_FEEDS}
+    kept = {name: m(f"kept_{name}", staging.typed(FEEDS[name], df.where("is_first")))
+            for name, df in marked.items()}
 
     initial_date = min(dates) if prior is None and dates else None
 
-    snap = {name: _upsert(None if prior is None else prior.stage(name), kept[name],
-                          FEEDS[name].key, staging.STAGE_COLUMNS[name])
+    snap = {name: m(f"stage_{name}", _upsert(None if prior is None else prior.stage(name),
+                                              kept[name], FEEDS[name].key,
+                                              staging.STAGE_COLUMNS[name]))
             for name in kept}
 
-    sales = _classify_sales(landed["sales"], None if prior is None else prior.stage_sales, cached)
-    new_sales = staging.typed(SALES, sales.where(F.col("status") == "staged"))
-    new_sales = _persist(new_sales, cached)
+    sales = m("marked_sales", _classify_sales(landed["sales"],
+                                              None if prior is None else prior.stage_sales))
+    new_sales = m("stage_sales", staging.typed(SALES, sales.where(F.col("status") == "staged")))
     stage_sales = new_sales if prior is None else prior.stage_sales.unionByName(new_sales)
 
     dim_store, new_store_keys = _dim_store(spark, None if prior is None else prior.dim_store,
-                                           snap["store"], kept["store"])
-    dim_store = _persist(dim_store, cached)
+                                           snap["store"], kept["store"], m)
     dim_product, p_open, p_close = _dim_history(
         spark, "product", None if prior is None else prior.dim_product, kept["product"],
         "product_code", "product_key", dims.PRODUCT_TRACKED, "launch_date", initial_date,
-        dims.DIM_PRODUCT_COLUMNS)
-    dim_product = _persist(dim_product, cached)
+        dims.DIM_PRODUCT_COLUMNS, m)
     dim_customer, c_open, c_close = _dim_history(
         spark, "customer", None if prior is None else prior.dim_customer, kept["customer"],
         "customer_id", "customer_key", dims.CUSTOMER_TRACKED, "onboard_date", initial_date,
-        dims.DIM_CUSTOMER_COLUMNS)
-    dim_customer = _persist(dim_customer, cached)
+        dims.DIM_CUSTOMER_COLUMNS, m)
 
-    new_facts = _persist(_facts(new_sales, dim_customer, dim_product, dim_store, settings), cached)
+    new_facts = m("fact_sales", _facts(new_sales, dim_customer, dim_product, dim_store, settings))
     fact_sales = new_facts if prior is None else prior.fact_sales.unionByName(new_facts)
 
     warehouse = Warehouse(
@@ -297,41 +318,48 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
         dim_store=dim_store, dim_product=dim_product, dim_customer=dim_customer,
         fact_sales=fact_sales)
 
-    rejects = {name: staging.reject_projection(FEEDS[name], m.where(F.col(REASON).isNotNull()))
-               for name, m in marked.items()}
+    rejects = {name: staging.reject_projection(FEEDS[name], df.where(F.col(REASON).isNotNull()))
+               for name, df in marked.items()}
     rejects["sales"] = staging.reject_projection(SALES, sales.where(F.col("status") == "rejected"))
 
     counters = _counters(spark, dates, kept, new_sales, new_facts,
                          {"product": (p_open, p_close), "customer": (c_open, c_close)})
-    ignored = sales.where(F.col("status") == "ignored").select("batch_date", "source_file", "line_no", "_sid")
+    ignored = (sales.where(F.col("status") == "ignored")
+                    .select("batch_date", "source_file", "line_no", F.col("_sid").alias("sales_id")))
     return BatchRun(warehouse=warehouse, rejects=rejects, new_sales=new_sales,
                     new_facts=new_facts,
                     dim_deltas={"store": new_store_keys, "product": p_open, "customer": c_open},
-                    counters=counters, ignored_sales=ignored, cached=cached)
-
-
-def _count_by(df: DataFrame, date_col: str, name: str) -> DataFrame:
-    return df.groupBy(F.col(date_col).alias("batch_date")).agg(F.count("*").alias(name))
+                    counters=counters, ignored_sales=ignored, cached=persisting.cached)
 
 
 def _counters(spark: SparkSession, dates: Sequence[dt.date], kept: dict[str, DataFrame],
               new_sales: DataFrame, new_facts: DataFrame,
               history: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Per batch date of the run: the nine audit counters (0 where nothing happened)."""
+    """Per batch date of the run: the nine audit counters (0 where nothing happened).
+
+    Every source contributes (counter, date) tags to one union, counted in a single aggregation
+    and pivoted over the nine counter names: one job instead of nine joined aggregates.
+    """
+    def tag(df: DataFrame, date_col: str, name: str) -> DataFrame:
+        return df.select(F.lit(name).alias("counter"), F.col(date_col).alias("batch_date"))
+
     parts = [
-        _count_by(kept["store"], "batch_date", "store_rows_upserted"),
-        _count_by(kept["product"], "batch_date", "product_rows_upserted"),
-        _count_by(kept["customer"], "batch_date", "customer_rows_upserted"),
-        _count_by(new_sales, "batch_date", "sales_rows_appended"),
-        _count_by(new_facts, "batch_date", "fact_rows_appended"),
+        tag(kept["store"], "batch_date", "store_rows_upserted"),
+        tag(kept["product"], "batch_date", "product_rows_upserted"),
+        tag(kept["customer"], "batch_date", "customer_rows_upserted"),
+        tag(new_sales, "batch_date", "sales_rows_appended"),
+        tag(new_facts, "batch_date", "fact_rows_appended"),
     ]
     for name, (opened, closings) in history.items():
-        closed = (closings.select("closed_batch")
-                  .unionByName(opened.where(F.col("closed_batch").isNotNull()).select("closed_batch")))
-        parts.append(_count_by(closed, "closed_batch", f"dim_{name}_closed"))
-        parts.append(_count_by(opened, "opened_batch", f"dim_{name}_inserted"))
-    out = spark.createDataFrame([(d,) for d in dates], "batch_date date")
-    for p in parts:
-        out = out.join(p, "batch_date", "left")
-    return out.select("batch_date", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
-                                      for c in COUNTER_COLUMNS])
+        parts.append(tag(closings, "closed_batch", f"dim_{name}_closed"))
+        parts.append(tag(opened.where(F.col("closed_batch").isNotNull()), "closed_batch",
+                         f"dim_{name}_closed"))
+        parts.append(tag(opened, "opened_batch", f"dim_{name}_inserted"))
+    tags = parts[0]
+    for p in parts[1:]:
+        tags = tags.unionByName(p)
+    counts = (tags.groupBy("batch_date").pivot("counter", list(COUNTER_COLUMNS)).count())
+    run_dates = spark.createDataFrame([(d,) for d in dates], "batch_date date")
+    return (run_dates.join(counts, "batch_date", "left")
+            .select("batch_date", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
+                                    for c in COUNTER_COLUMNS]))

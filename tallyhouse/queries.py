@@ -17,10 +17,15 @@ from tallyhouse.feeds import FEEDS
 from tallyhouse.plans import checks, history, marts, profiling
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.staging import STAGE_COLUMNS
-from tallyhouse.plans.warehouse import FACT_COLUMNS
+from tallyhouse.plans.warehouse import COUNTER_COLUMNS, FACT_COLUMNS
+from tallyhouse.batch.job import DailyJob
+from tallyhouse.session import scratch_folder
 from tallyhouse.sources import landing
+from tallyhouse.streaming import catch_up as streaming_catch_up_job
 
 AS_OF = dt.date(2025, 1, 1)  # fixed as-of day of the plausibility and calendar checks
+# Catch-up groups up to a month of consecutive pending dates into one commit.
+DATES_PER_COMMIT = 31
 
 
 def _build(spark: SparkSession, root: str) -> history.Build:
@@ -357,3 +362,83 @@ def sale_date_plausibility(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_profile_report(spark: SparkSession, root: str) -> DataFrame:
     return profiling.raw_profile_report(_raw(spark, root), AS_OF)
+
+
+# ---- the daily job ------------------------------------------------------------------------
+
+_CAUGHT_UP: dict[tuple, DailyJob] = {}
+
+
+def _fresh_job(spark: SparkSession, root: str, purpose: str) -> DailyJob:
+    return DailyJob(spark, root, scratch_folder(spark, purpose))
+
+
+def _caught_up(spark: SparkSession, root: str) -> DailyJob:
+    """A warehouse with every pending date applied, shared by the queries that inspect it."""
+    key = (id(spark), root)
+    if key not in _CAUGHT_UP:
+        job = _fresh_job(spark, root, "catch-up")
+        job.catch_up(dates_per_commit=DATES_PER_COMMIT)
+        _CAUGHT_UP[key] = job
+    return _CAUGHT_UP[key]
+
+
+def initial_build(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows after applying the initial full load to an empty warehouse."""
+    job = _fresh_job(spark, root, "initial")
+    job.initial_build()
+    return job.facts()
+
+
+def daily_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Audit row of the first daily batch, applied after the initial load."""
+    job = _fresh_job(spark, root, "daily")
+    pending = job.pending()
+    job.initial_build()
+    job.apply(pending[1:2])
+    return job.results().where(F.col("batch_date") == F.lit(pending[1]))
+
+
+def catch_up_batches(spark: SparkSession, root: str) -> DataFrame:
+    return _caught_up(spark, root).results()
+
+
+def batch_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    return _caught_up(spark, root).audit_log()
+
+
+def batch_status(spark: SparkSession, root: str) -> DataFrame:
+    return _caught_up(spark, root).status()
+
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return _caught_up(spark, root).manifest()
+
+
+def replay_idempotence_check(spark: SparkSession, root: str) -> DataFrame:
+    """Re-deliver the latest committed date's files and count the rows that changed."""
+    job = _fresh_job(spark, root, "replay")
+    job.catch_up(dates_per_commit=DATES_PER_COMMIT)
+    before = job.store.read_state()
+    last = job.store.committed_dates()[-1]
+    job.apply([last])
+    after = job.store.read_state()
+    diffs = None
+    for name, b in before.tables().items():
+        a = getattr(after, name)
+        d = b.exceptAll(a).unionByName(a.exceptAll(b)).select(F.lit(1).alias("one"))
+        diffs = d if diffs is None else diffs.unionByName(d)
+    changed = diffs.count()
+    log = job.store.audit_log()
+    newest = log.agg(F.max("batch_id")).first()[0]
+    return (log.where(F.col("batch_id") == newest)
+               .select("batch_date", "status", *COUNTER_COLUMNS, "error_message",
+                       F.lit(changed).cast("bigint").alias("changed_rows")))
+
+
+def streaming_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows after the stream has consumed every delivered file from an empty start."""
+    wh = scratch_folder(spark, "stream")
+    job = streaming_catch_up_job.run(spark, root, wh, f"{wh}/_stream_checkpoint",
+                                     dates_per_commit=DATES_PER_COMMIT)
+    return job.facts()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,10 +49,17 @@ def checkpoint_location(spark: SparkSession) -> str | None:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint location for one run's written tables."""
+    """A fresh folder under the shared checkpoint location for one run's written tables.
+
+    On a cluster the location must be configured (``spark.checkpoint.dir``), since executors on
+    other machines must see it.  A local-mode session without one gets a temporary folder, as
+    everything then runs on this one machine.
+    """
     base = checkpoint_location(spark)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set: the jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: the jobs need a shared folder")
+        base = tempfile.mkdtemp(prefix="tallyhouse-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/tallyhouse-{purpose}-{uuid.uuid4().hex[:12]}"
