@@ -37,22 +37,36 @@ class BatchFailed(RuntimeError):
 
 
 class _WriteBack:
-    """Materialises each intermediate of a run by writing it under the attempt's batch id and
-    reading it back: warehouse tables go to their own folders, the rest to ``_work``.  Reading
-    back cuts the lineage, so every later step plans a short query over Parquet."""
+    """Materialises the intermediates of a run for the daily job.
+
+    Warehouse tables are written to their own folders and the classified rows of each feed to
+    ``_work``, all under the attempt's batch id, and read back: that cuts the lineage, so every
+    later step plans a short query over Parquet.  The small derived frames in between (key
+    rankings, closings, new versions) are cached instead and released after the attempt.
+    """
 
     TABLES = frozenset({"stage_store", "stage_product", "stage_customer", "stage_sales",
                         "dim_store", "dim_product", "dim_customer", "fact_sales"})
+    WRITTEN_WORK = ("marked_", "kept_")
 
     def __init__(self, store: WarehouseStore, commit_id: int):
         self.store = store
         self.commit_id = commit_id
+        self.cached: list[DataFrame] = []
 
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.TABLES and not name.startswith(self.WRITTEN_WORK):
+            out = df.persist()
+            self.cached.append(out)
+            return out
         table = name if name in self.TABLES else f"_work/{name}"
         self.store.write_partition(table, self.commit_id, df)
         return self.store.spark.read.parquet(self.store.partition_path(table, self.commit_id))
 
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+
 
 class DailyJob:
     """Applies landed batches from the landing area at ``landing_root`` to ``warehouse_path``."""
@@ -109,8 +123,9 @@ class DailyJob:
             landed = history.landed_rows(self.area, v, accepted) if accepted else None
             if accepted:
                 prior = self.store.read_state()
+                writer = _WriteBack(self.store, commit_id)
                 run = apply_batches(self.spark, landed, prior, accepted, self.settings,
-                                    materialize=_WriteBack(self.store, commit_id))
+                                    materialize=writer)
                 self._write_run(commit_id, run, landed)
                 for r in run.counters.collect():
                     counters[r["batch_date"]] = {c: r[c] for c in COUNTER_COLUMNS}
@@ -131,6 +146,7 @@ class DailyJob:
         self.store.append_events(events)
         if accepted:
             run.release()
+            writer.release()
         v.unpersist()
         return events
 

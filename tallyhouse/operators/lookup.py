@@ -4,12 +4,13 @@ Sales concentrate on a few keys (one store can carry a third of all lines), and
 customer at all.  A plain shuffle join would send every row of a hot key, or every NULL key, to
 one task.  ``lookup`` therefore:
 
-* never shuffles NULL keys: those rows cannot match and bypass the join;
-* broadcasts the dimension only after counting it against ``broadcast_rows``;
-* otherwise salts the hot keys: fact rows of a key with at least ``hot_rows`` lines are spread over
-  ``salt_buckets`` sub-keys by a hash of their identity, and the dimension rows of those keys are
-  copied once per bucket.  Which keys are hot is found by a map-side-combined count, and that list
-  is bounded by ``total rows / hot_rows`` entries, so broadcasting it is safe.
+* broadcasts the dimension only after counting it against ``broadcast_rows``; a broadcast join
+  never shuffles the fact, so hot and NULL keys cost nothing there;
+* otherwise joins on the key plus a salt: fact rows of a key with at least ``hot_rows`` lines,
+  and rows with a NULL key, are spread over ``salt_buckets`` buckets by a hash of their identity,
+  and the dimension rows of hot keys are copied once per bucket.  The hot keys are found with a
+  map-side-combined count; there are at most ``total rows / hot_rows`` of them, so the list is
+  bounded and is broadcast as a small table.
 """
 
 from __future__ import annotations
@@ -44,8 +45,6 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     matches each fact row.
     """
     d = dim.select(F.col(dim_key).alias("_dk"), *dim_columns)
-    keyed = facts.where(F.col(fact_key).isNotNull())
-    unkeyed = facts.where(F.col(fact_key).isNull())
 
     def on(f: DataFrame, dd: DataFrame) -> Column:
         eq = f[fact_key] == dd["_dk"]
@@ -53,21 +52,25 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 
     if d.count() <= sizing.broadcast_rows:
         bd = F.broadcast(d)
-        joined = keyed.join(bd, on(keyed, bd), "left").drop("_dk")
-    else:
-        hot = (keyed.groupBy(fact_key).count()
-                    .where(F.col("count") >= sizing.hot_rows)
-                    .select(F.col(fact_key).alias("_hk"), F.lit(True).alias("_hot")))
-        n = sizing.salt_buckets
-        f = (keyed.join(F.broadcast(hot), keyed[fact_key] == hot["_hk"], "left").drop("_hk")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_of), F.lit(n)))
-                                        .otherwise(F.lit(0))).drop("_hot"))
-        dd = (d.join(F.broadcast(hot), d["_dk"] == hot["_hk"], "left").drop("_hk")
-               .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1)))
-                                              .otherwise(F.array(F.lit(0)))))
-               .drop("_hot").withColumnRenamed("_salt", "_dsalt"))
-        joined = (f.join(dd, on(f, dd) & (f["_salt"] == dd["_dsalt"]), "left")
-                   .drop("_dk", "_salt", "_dsalt"))
-    missing = unkeyed.select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c)
-                                    for c in dim_columns])
-    return joined.unionByName(missing)
+        return facts.join(bd, on(facts, bd), "left").drop("_dk")
+
+    spark = facts.sparkSession
+    key_type = facts.schema[fact_key].dataType
+    hot_keys = [r[0] for r in (facts.where(F.col(fact_key).isNotNull())
+                               .groupBy(fact_key).count()
+                               .where(F.col("count") >= sizing.hot_rows)
+                               .select(fact_key).collect())]
+    hot = spark.createDataFrame([(k,) for k in hot_keys], f"_hk {key_type.simpleString()}") \
+               .withColumn("_hot", F.lit(True))
+    n = sizing.salt_buckets
+    spread = F.pmod(F.xxhash64(*salt_of), F.lit(n))
+    f = (facts.join(F.broadcast(hot), facts[fact_key] == hot["_hk"], "left").drop("_hk")
+              .withColumn("_salt", F.when(F.col("_hot") | F.col(fact_key).isNull(), spread)
+                                    .otherwise(F.lit(0)))
+              .drop("_hot"))
+    dd = (d.join(F.broadcast(hot), d["_dk"] == hot["_hk"], "left").drop("_hk")
+           .withColumn("_dsalt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1)))
+                                           .otherwise(F.array(F.lit(0)))))
+           .drop("_hot"))
+    return (f.join(dd, on(f, dd) & (f["_salt"] == dd["_dsalt"]), "left")
+             .drop("_dk", "_salt", "_dsalt"))
