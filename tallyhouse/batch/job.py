@@ -47,7 +47,7 @@ class _WriteBack:
 
     TABLES = frozenset({"stage_store", "stage_product", "stage_customer", "stage_sales",
                         "dim_store", "dim_product", "dim_customer", "fact_sales"})
-    WRITTEN_WORK = ("marked_", "kept_")
+    WRITTEN_WORK = ("classified_", "marked_", "kept_")
 
     def __init__(self, store: WarehouseStore, commit_id: int):
         self.store = store

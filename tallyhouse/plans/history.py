@@ -15,9 +15,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS
 from tallyhouse.plans.warehouse import BatchRun, Settings, apply_batches
+from tallyhouse.session import scratch_folder
 from tallyhouse.sources import landing
 
 
+class WrittenStages:
+    """Materialises each intermediate of a build as Parquet in one scratch folder and reads it
+    back, so that every later step, and every query over the result, plans a short query."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+
 @dataclass
 class Build:
     area: landing.LandingArea
@@ -53,7 +68,10 @@ def accepted_dates(verdicts: DataFrame) -> list[dt.date]:
 
 
 def build(spark: SparkSession, root: str, settings: Settings = Settings()) -> Build:
-    """The full build over the landing area at ``root``; reused within a session."""
+    """The full build over the landing area at ``root``; reused within a session.
+
+    Intermediate tables are written under the session's checkpoint location.
+    """
     key = (id(spark), root, settings)
     if key in _BUILDS:
         return _BUILDS[key]
@@ -61,7 +79,8 @@ def build(spark: SparkSession, root: str, settings: Settings = Settings()) -> Bu
     verdicts = landing.file_verdicts(area.feed_files(), area.feeds()).cache()
     dates = accepted_dates(verdicts)
     landed = landed_rows(area, verdicts)
-    run = apply_batches(spark, landed, None, dates, settings)
+    stages = WrittenStages(spark, scratch_folder(spark, "build"))
+    run = apply_batches(spark, landed, None, dates, settings, materialize=stages)
     b = Build(area=area, verdicts=verdicts, landed=landed, dates=dates, run=run)
     _BUILDS[key] = b
     return b

@@ -99,9 +99,13 @@ def _persist(df: DataFrame, cached: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _mark_master(feed: Feed, landed: DataFrame) -> DataFrame:
-    """Landed rows with ``reject_reason`` (rules and in-batch duplicates) and ``is_first``."""
-    cls = staging.classify_rows(feed, landed)
+def _mark_master(feed: Feed, landed: DataFrame, m: Materialize) -> DataFrame:
+    """Landed rows with ``reject_reason`` (rules and in-batch duplicates) and ``is_first``.
+
+    The classified rows feed three branches (valid rows, winners, rejects), so they are
+    materialised once rather than having the rules evaluated per branch.
+    """
+    cls = m(f"classified_{feed.name}", staging.classify_rows(feed, landed))
     valid = cls.where(F.col(REASON).isNull())
     marked = dedup.mark_first(valid, ["batch_date", feed.key], staging.dedup_order(feed))
     marked = marked.withColumn(REASON, F.when(~F.col("is_first"),
@@ -220,14 +224,16 @@ def _facts(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
         "batch_date")
 
 
-def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None) -> DataFrame:
+def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None,
+                    m: Materialize) -> DataFrame:
     """Sales lines with ``reject_reason`` and ``status``: staged, ignored, rejected.
 
     A valid line is ignored when an earlier batch staged its numeric id.  Among the remaining valid
     lines of an id, the earliest batch stages the smallest line (by the text columns, then the
     line's identity); its other lines are in-batch duplicates and later batches' lines are ignored.
     """
-    cls = staging.classify_rows(SALES, landed).withColumn("_sid", staging.dedup_group(SALES))
+    cls = m("classified_sales",
+            staging.classify_rows(SALES, landed).withColumn("_sid", staging.dedup_group(SALES)))
     valid = cls.where(F.col(REASON).isNull())
     if prior_sales is not None:
         seen = prior_sales.select(F.col("sales_id").alias("_sid"), F.lit(True).alias("_seen"))
@@ -281,7 +287,7 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
     """
     persisting = Persisting()
     m = materialize or persisting
-    marked = {f.name: m(f"marked_{f.name}", _mark_master(f, landed[f.name]))
+    marked = {f.name: m(f"marked_{f.name}", _mark_master(f, landed[f.name], m))
               for f in MASTER_FEEDS}
     kept = {name: m(f"kept_{name}", staging.typed(FEEDS[name], df.where("is_first")))
             for name, df in marked.items()}
@@ -294,7 +300,7 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
             for name in kept}
 
     sales = m("marked_sales", _classify_sales(landed["sales"],
-                                              None if prior is None else prior.stage_sales))
+                                              None if prior is None else prior.stage_sales, m))
     new_sales = m("stage_sales", staging.typed(SALES, sales.where(F.col("status") == "staged")))
     stage_sales = new_sales if prior is None else prior.stage_sales.unionByName(new_sales)
 
