@@ -170,3 +170,48 @@ def mart_preview(marts: dict[str, DataFrame], n: int = 10) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("mart", "row_json")
+
+
+LATENESS_BUCKETS = (  # days between a line's sale date and the batch that staged it
+    ("same_day", None, 0), ("1-7_days", 1, 7), ("8-30_days", 8, 30), ("31+_days", 31, None))
+
+
+def late_arrival_profile(stage_sales: DataFrame) -> DataFrame:
+    """Per batch date, staged lines by how many days after their sale they arrived.
+
+    Lines dated after their batch count as ``same_day``.  ``share`` is the bucket's percentage
+    of the batch's staged lines, rounded half away from zero; the window runs over the small
+    per-batch aggregate, never over the ledger.
+    """
+    late = F.datediff(F.col("batch_date"), F.to_date("transaction_ts"))
+    bucket = None
+    for name, low, high in LATENESS_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (late >= low)
+        if high is not None:
+            cond = cond & (late <= high)
+        bucket = F.when(cond, name) if bucket is None else bucket.when(cond, name)
+    per = (stage_sales.groupBy("batch_date", bucket.alias("lateness"))
+                      .agg(F.count("*").alias("lines")))
+    total = F.sum("lines").over(Window.partitionBy("batch_date"))
+    return (per.select("batch_date", "lateness", F.col("lines").cast("bigint"),
+                       round_half_up(F.col("lines") * 100, total).cast("decimal(5,2)").alias("share"))
+               .orderBy("batch_date", "lateness"))
+
+
+def store_day_sales(fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Lines, units and net revenue per store and day; the unknown store is left out.
+
+    The fact is aggregated by (store_key, date_key) first, so a store carrying a third of all
+    lines is reduced map-side, and only the aggregate meets the store and calendar tables.
+    """
+    per = _fact_totals(fact.where(F.col("store_key") != -1), "store_key", "date_key")
+    stores = dim_store.select("store_key", "store_id", "store_name")
+    cal = dim_date.select("date_key", "full_date")
+    return (per.join(stores, "store_key").join(F.broadcast(cal), "date_key")
+               .select("store_id", "store_name", F.col("full_date").alias("sale_date"),
+                       F.col("n").cast("bigint").alias("num_transactions"),
+                       F.col("units").cast("bigint").alias("total_units_sold"),
+                       _money(F.col("net")).alias("total_net_revenue"))
+               .orderBy("sale_date", "store_id"))

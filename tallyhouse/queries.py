@@ -442,3 +442,12 @@ def streaming_catch_up(spark: SparkSession, root: str) -> DataFrame:
     job = streaming_catch_up_job.run(spark, root, wh, f"{wh}/_stream_checkpoint",
                                      dates_per_commit=DATES_PER_COMMIT)
     return job.facts()
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return marts.late_arrival_profile(_wh(spark, root).stage_sales)
+
+
+def store_day_sales(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return marts.store_day_sales(w.fact_sales, w.dim_store, _dim_date(spark))
