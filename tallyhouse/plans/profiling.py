@@ -64,16 +64,23 @@ def blank_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-NULL values per column (about 1% standard error)."""
+    """HyperLogLog estimate of distinct non-NULL values per column (about 1% standard error).
+
+    Each feed is unpivoted to (column, value) pairs and aggregated per column, so every group
+    carries one sketch and the partial aggregates shuffled are one sketch per column and task.
+    """
     parts = []
     for f in FEEDS.values():
-        out = _unpivot_counts(tables[f.table], list(f.columns),
-                              {"distinct_estimate": lambda c: F.approx_count_distinct(c, rsd)})
-        parts.append(out.withColumn("feed", F.lit(f.table)))
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                    for c in f.columns]))
+        parts.append(tables[f.table].select(pairs.alias("p")).select("p.*")
+                     .groupBy("column_name")
+                     .agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+                     .withColumn("feed", F.lit(f.table)))
     res = parts[0]
     for p in parts[1:]:
         res = res.unionByName(p)
-    return res.select("feed", "column_name", F.col("distinct_estimate").cast("double"))
+    return res.select("feed", "column_name", "distinct_estimate")
 
 
 DUPLICATE_KEYS = (("store_feed", "store_id"), ("product_feed", "product_code"),
