@@ -19,15 +19,28 @@ from tallyhouse.session import scratch_folder
 from tallyhouse.sources import landing
 
 
+# Intermediates written out and read back: the classified rows every later step branches
+# from, and the tables queries read.  Everything else is derived from these by short plans and
+# is cached instead.
+ANCHOR_PREFIXES = ("classified_", "marked_")
+ANCHOR_TABLES = frozenset({"stage_sales", "dim_store", "dim_product", "dim_customer", "fact_sales"})
+
+
 class WrittenStages:
-    """Materialises each intermediate of a build as Parquet in one scratch folder and reads it
-    back, so that every later step, and every query over the result, plans a short query."""
+    """Materialises the anchor intermediates of a build as Parquet in one scratch folder and
+    reads them back, so that every later step, and every query over the result, plans a short
+    query; the small frames between anchors are cached."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.cached: list[DataFrame] = []
 
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        if not (name.startswith(ANCHOR_PREFIXES) or name in ANCHOR_TABLES):
+            out = df.persist()
+            self.cached.append(out)
+            return out
         path = f"{self.folder}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
@@ -81,6 +94,7 @@ def build(spark: SparkSession, root: str, settings: Settings = Settings()) -> Bu
     landed = landed_rows(area, verdicts)
     stages = WrittenStages(spark, scratch_folder(spark, "build"))
     run = apply_batches(spark, landed, None, dates, settings, materialize=stages)
+    run.cached.extend(stages.cached)
     b = Build(area=area, verdicts=verdicts, landed=landed, dates=dates, run=run)
     _BUILDS[key] = b
     return b
