@@ -112,21 +112,22 @@ def _state(job):
     return {name: sorted(map(tuple, df.collect()), key=repr) for name, df in wh.tables().items()}
 
 
-def test_redelivery_changes_nothing(spark, area):
+@pytest.fixture(scope="module")
+def one_by_one(spark, area):
     job = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
-    assert job.catch_up()
-    before = _state(job)
-    ev = job.apply([dt.date(2024, 2, 1)])[0]
-    assert counters(ev)[3:] == (0, 0, 0, 0, 0, 0)
-    assert _state(job) == before
+    assert job.catch_up(dates_per_commit=1)
+    return job
+
+
+@pytest.fixture(scope="module")
+def grouped(spark, area):
+    job = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
+    assert job.catch_up(dates_per_commit=3)
+    return job
 
 
-def test_job_equals_one_plan_build(spark, area):
+def test_job_equals_one_plan_build(spark, area, one_by_one, grouped):
     """Per-date commits, grouped commits and the one-plan build give the same warehouse."""
-    one_by_one = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
-    assert one_by_one.catch_up(dates_per_commit=1)
-    grouped = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
-    assert grouped.catch_up(dates_per_commit=3)
     assert _state(one_by_one) == _state(grouped)
     history.forget()
     built = sorted(map(tuple, queries.fact_sales(spark, area).collect()), key=repr)
@@ -135,7 +136,14 @@ def test_job_equals_one_plan_build(spark, area):
         grouped.results().drop("error_message").collect()
 
 
-def test_catch_up_stops_at_first_failure_and_resumes(spark, area):
+def test_redelivery_changes_nothing(grouped):
+    before = _state(grouped)
+    ev = grouped.apply([dt.date(2024, 2, 1)])[0]
+    assert counters(ev)[3:] == (0, 0, 0, 0, 0, 0)
+    assert _state(grouped) == before
+
+
+def test_catch_up_stops_at_first_failure_and_resumes(spark, area, one_by_one):
     job = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
 
     def fail_on_feb(dates):
@@ -144,11 +152,9 @@ def test_catch_up_stops_at_first_failure_and_resumes(spark, area):
 
     assert not job.catch_up(dates_per_commit=2, before_publish=fail_on_feb)
     assert job.store.committed_dates() == [dt.date(2024, 1, 1)]
-    assert job.catch_up()
+    assert job.catch_up(dates_per_commit=3)
     assert job.store.committed_dates() == [dt.date(2024, 1, 1), dt.date(2024, 2, 1),
                                            dt.date(2024, 2, 3), dt.date(2024, 2, 4)]
-    fresh = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
-    assert fresh.catch_up()
-    assert _state(job) == _state(fresh)
+    assert _state(job) == _state(one_by_one)
     assert sorted(job.facts().columns) == sorted(FACT_COLUMNS)
     assert job.manifest().where(F.col("disposition") == "junk").count() == 1
