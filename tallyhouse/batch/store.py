@@ -27,8 +27,6 @@ AUDIT_SCHEMA = ("batch_id bigint, commit_id bigint, batch_date date, status stri
                 + ", ".join(f"{c} int" for c in COUNTER_COLUMNS)
                 + ", error_message string, event_time timestamp_ntz, event_seq int, "
                   "state_written boolean")
-AUDIT_COLUMNS = ("batch_id", "batch_date", "status", *COUNTER_COLUMNS, "error_message",
-                 "started_at", "finished_at")
 AUDIT_LOG_SCHEMA = ("batch_id bigint, batch_date date, status string, "
                     + ", ".join(f"{c} int" for c in COUNTER_COLUMNS)
                     + ", error_message string, started_at timestamp_ntz, finished_at timestamp_ntz,"

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import dimensions as dims
 
 
 def staging_dedup_check(stage_customer: DataFrame, customer_rejects: DataFrame) -> DataFrame:
@@ -69,7 +68,8 @@ def calendar_coverage(stage_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
                  .agg(F.count("*").alias("missing_sales")))
 
 
-def warehouse_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def warehouse_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Labelled row counts of the published tables."""
     parts = [df.agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(name))
              for name, df in tables.items()]
     out = parts[0]

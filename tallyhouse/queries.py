@@ -210,7 +210,7 @@ def _published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def warehouse_counts(spark: SparkSession, root: str) -> DataFrame:
-    return checks.warehouse_counts(spark, _published(spark, root))
+    return checks.warehouse_counts(_published(spark, root))
 
 
 def one_current_version(spark: SparkSession, root: str) -> DataFrame:
