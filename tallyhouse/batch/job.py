@@ -72,12 +72,15 @@ class DailyJob:
     """Applies landed batches from the landing area at ``landing_root`` to ``warehouse_path``."""
 
     def __init__(self, spark: SparkSession, landing_root: str, warehouse_path: str,
-                 settings: Settings = Settings(), clock: Callable[[], dt.datetime] = _now):
+                 settings: Settings = Settings(), clock: Callable[[], dt.datetime] = _now,
+                 fail_on_reasons: frozenset[str] = frozenset()):
         self.spark = spark
         self.area = landing.LandingArea(spark, landing_root)
         self.store = WarehouseStore(spark, warehouse_path)
         self.settings = settings
         self.clock = clock
+        # Reject reasons that fail the whole batch instead of quarantining the row (empty: none).
+        self.fail_on_reasons = frozenset(fail_on_reasons)
         self._verdicts: DataFrame | None = None
 
     # ---- inputs ---------------------------------------------------------------------------
@@ -127,6 +130,7 @@ class DailyJob:
                 run = apply_batches(self.spark, landed, prior, accepted, self.settings,
                                     materialize=writer)
                 self._write_run(commit_id, run, landed)
+                self._check_strict(run)
                 for r in run.counters.collect():
                     counters[r["batch_date"]] = {c: r[c] for c in COUNTER_COLUMNS}
             self._write_manifest(commit_id, v, landed)
@@ -150,6 +154,16 @@ class DailyJob:
         v.unpersist()
         return events
 
+    def _check_strict(self, run) -> None:
+        """Fail the attempt when a row was rejected for a reason configured as fatal."""
+        if not self.fail_on_reasons:
+            return
+        for name, rejects in run.rejects.items():
+            bad = rejects.where(F.col("reject_reason").isin(*sorted(self.fail_on_reasons))).first()
+            if bad is not None:
+                raise ValueError(f"{name} row {bad['source_file']}:{bad['line_no']} rejected "
+                                 f"as {bad['reject_reason']}")
+
     def _event(self, batch_id: int, commit_id: int, d: dt.date, status: str,
                at: dt.datetime, seq: int, counters: dict | None = None,
                error: str | None = None, state_written: bool = False) -> dict:

@@ -451,3 +451,22 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 def store_day_sales(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return marts.store_day_sales(w.fact_sales, w.dim_store, _dim_date(spark))
+
+
+PUBLISHED_VIEWS = ("monthly_sales_summary", "store_performance", "product_performance",
+                   "customer_summary", "returns_analysis", "channel_payment_mix")
+
+
+def publish_views(spark: SparkSession, root: str, job: DailyJob | None = None) -> list[str]:
+    """Expose the six reporting marts (and the batch status of ``job``) as temporary views.
+
+    Each view is a lazy query, recomputed when read, as SQL clients expect of views.
+    """
+    names = []
+    for name in PUBLISHED_VIEWS:
+        globals()[name](spark, root).createOrReplaceTempView(f"vw_{name}")
+        names.append(f"vw_{name}")
+    if job is not None:
+        job.status().createOrReplaceTempView("vw_batch_status")
+        names.append("vw_batch_status")
+    return names

@@ -158,3 +158,18 @@ def test_catch_up_stops_at_first_failure_and_resumes(spark, area, one_by_one):
     assert _state(job) == _state(one_by_one)
     assert sorted(job.facts().columns) == sorted(FACT_COLUMNS)
     assert job.manifest().where(F.col("disposition") == "junk").count() == 1
+
+
+def test_strict_reasons_fail_the_batch(spark):
+    area = write_landing(tempfile.mkdtemp(prefix="strict-"), [
+        DropFile("store", "2024-01-01", [s()]),
+        DropFile("sales", "2024-01-01", [sale(1, "C1", "2024-01-05", "100.00"),
+                                         x(sales_id="2", tax_amount="")])])
+    job = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"),
+                   fail_on_reasons=frozenset({"missing_required_field"}))
+    with pytest.raises(BatchFailed, match="missing_required_field"):
+        job.apply([dt.date(2024, 1, 1)])
+    assert job.store.committed_dates() == []
+    assert [r["status"] for r in job.audit_log().collect()] == ["FAILED"]
+    names = queries.publish_views(spark, area)
+    assert spark.sql(f"SELECT count(*) FROM {names[0]}").first()[0] == 1
