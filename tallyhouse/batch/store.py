@@ -45,6 +45,9 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # The audit table has one writer, this store, so its committed ids are re-read only
+        # after this store appends an event.
+        self._commits: list[Commit] | None = None
 
     def table_path(self, table: str) -> str:
         return f"{self.path}/{table}"
@@ -59,6 +62,7 @@ class WarehouseStore:
         data = [tuple(r.get(n) for n in names) for r in rows]
         (self.spark.createDataFrame(data, AUDIT_SCHEMA).coalesce(1)
              .write.mode("append").parquet(self.table_path("audit")))
+        self._commits = None
 
     def events(self) -> DataFrame | None:
         try:
@@ -90,9 +94,11 @@ class WarehouseStore:
 
     def commits(self) -> list[Commit]:
         """Successful attempts in batch-id order (a list bounded by the number of attempts)."""
-        log = self.audit_log().where(F.col("status") == "SUCCESS")
-        rows = log.select("commit_id", "batch_date", "state_written").orderBy("batch_id").collect()
-        return [Commit(int(r[0]), r[1], bool(r[2])) for r in rows]
+        if self._commits is None:
+            log = self.audit_log().where(F.col("status") == "SUCCESS")
+            rows = log.select("commit_id", "batch_date", "state_written").orderBy("batch_id").collect()
+            self._commits = [Commit(int(r[0]), r[1], bool(r[2])) for r in rows]
+        return list(self._commits)
 
     def committed_dates(self) -> list[dt.date]:
         return sorted({c.batch_date for c in self.commits()})

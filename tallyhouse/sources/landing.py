@@ -5,7 +5,7 @@ Feed systems drop CSV files into ``incoming/<source>/<folder>/<file>``; a folder
 (one row per delivered file, with its header line) and one table per feed holding every delivered
 row as text plus ``batch_date``, ``source_file``, ``line_no`` and ``bad_line``.
 
-This module decides which files a batch may load (header contract), lands the rows of accepted
+This module decides which files a batch may load (header check), lands the rows of accepted
 files, and lists the batch dates still waiting to be applied.
 """
 
