@@ -242,11 +242,18 @@ def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None,
         valid = valid.withColumn("_seen", F.lit(None).cast("boolean"))
     seen_flag = F.coalesce(F.col("_seen"), F.lit(False))
     candidates = valid.where(~seen_flag)
-    w = dedup.winners(candidates, ["_sid"], [F.col(c) for c in SALES.columns],
-                      extra=["batch_date"])
-    marked = valid.join(w, "_sid", "left")
-    is_winner = ((F.col("source_file") == F.col("win_source_file"))
-                 & (F.col("line_no") == F.col("win_line_no")))
+    # A hash aggregate (map-side combined) gives each id its line count and first batch; only
+    # ids with several candidate lines need the ordered comparison, a sort-based aggregate over
+    # those lines alone.
+    stats = candidates.groupBy("_sid").agg(F.count("*").alias("_n"),
+                                           F.min("batch_date").alias("win_batch_date"))
+    repeated = candidates.join(stats.where(F.col("_n") > 1).select("_sid"), "_sid", "left_semi")
+    w = dedup.winners(repeated, ["_sid"], [F.col(c) for c in SALES.columns], extra=["batch_date"])
+    marked = (valid.join(stats, "_sid", "left")
+                   .join(w.drop("win_batch_date"), "_sid", "left"))
+    is_winner = ((F.col("_n") == 1)
+                 | ((F.col("source_file") == F.col("win_source_file"))
+                    & (F.col("line_no") == F.col("win_line_no"))))
     status = (F.when(seen_flag, "ignored")
                .when(F.col("batch_date") > F.col("win_batch_date"), "ignored")
                .when(is_winner, "staged")
@@ -254,7 +261,7 @@ def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None,
     marked = (marked.withColumn("status", status)
                     .withColumn(REASON, F.when(F.col("status") == "rejected",
                                                F.lit(staging.DUPLICATE_REASON["sales"])))
-                    .drop("_seen", "win_source_file", "win_line_no", "win_batch_date"))
+                    .drop("_seen", "_n", "win_source_file", "win_line_no", "win_batch_date"))
     rejected = cls.where(F.col(REASON).isNotNull()).withColumn("status", F.lit("rejected"))
     return marked.unionByName(rejected)
 
