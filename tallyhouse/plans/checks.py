@@ -202,3 +202,15 @@ def reconciliation_report(checks: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def reject_summary(rejects: dict[str, DataFrame]) -> DataFrame:
+    """Rejected rows per batch date, feed and reason: the quarantine's daily summary."""
+    parts = [df.groupBy("batch_date", "reject_reason").agg(F.count("*").alias("rows"))
+               .withColumn("feed", F.lit(name))
+             for name, df in rejects.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return (out.select("batch_date", "feed", "reject_reason", "rows")
+               .orderBy("batch_date", "feed", "reject_reason"))

@@ -470,3 +470,7 @@ def publish_views(spark: SparkSession, root: str, job: DailyJob | None = None) -
         job.status().createOrReplaceTempView("vw_batch_status")
         names.append("vw_batch_status")
     return names
+
+
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    return checks.reject_summary(_build(spark, root).run.rejects)
