@@ -28,7 +28,6 @@ class Settings:
     beta: float = 1.0
     l1: float = 6.0
     l2: float = 0.0
-    toxic_weight: float = 3.0  #: toxic examples are rare and count for more
 
 
 def text_features(column: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +49,10 @@ def text_features(column: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(rows: list[tuple[np.ndarray, int]], settings: Settings) -> np.ndarray:
-    """Weights (the last is the bias) learnt from each row's features and label in turn."""
+    """Weights (the last is the bias) learnt from each row's features and label in turn.
+
+    The bias is set as if both labels were equally common, so that 0.5 parts them.
+    """
     n = np.zeros((1 << settings.bits) + 1)
     z = np.zeros_like(n)
 
@@ -63,10 +65,13 @@ def train(rows: list[tuple[np.ndarray, int]], settings: Settings) -> np.ndarray:
             i = np.append(features, len(n) - 1)
             w = weights(i)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
-            g *= settings.toxic_weight if label else 1
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / settings.alpha * w
             n[i] += g * g
-    return weights(np.arange(len(n))).astype(np.float32)
+    learnt = weights(np.arange(len(n))).astype(np.float32)
+    toxic = sum(label for _, label in rows)
+    if 0 < toxic < len(rows):
+        learnt[-1] += np.log((len(rows) - toxic) / toxic)
+    return learnt
 
 
 def fit(examples: DataFrame, settings: Settings = Settings()) -> np.ndarray:
