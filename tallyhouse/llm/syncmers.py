@@ -16,27 +16,29 @@ from tallyhouse.llm.frames import settle, table
 _GAPS = "[\\x20\\x09-\\x0D]+"
 
 
-def closed_syncmers(text: Column, k: int = 4) -> Column:
+def closed_syncmers(text: Column, k: int = 3) -> Column:
     """The anchors of a text: an array of (``at``, the first word's number, and ``hash``).
 
-    A text of fewer than k words is one anchor; an empty one has an empty word.
+    A text of fewer than k words is one anchor; an empty one has an empty word. So is a text whose few
+    runs all have their smallest hash inside.
     """
     return F.transform(F.array(F.transform(F.split(text, _GAPS), lambda w: F.xxhash64(w))),
                        lambda h: _chosen(h, k))[0]
 
 
 def _chosen(words: Column, k: int) -> Column:
+    """Anchors among the hashes of a text's words."""
     last = F.greatest(F.size(words) - k, F.lit(0))
     runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
         i.alias("at"), F.slice(words, i + 1, F.lit(k)).alias("run")))
     edge = F.filter(runs, lambda r: F.array_min(r["run"]) == F.least(
         r["run"][0], F.element_at(r["run"], -1)))
-    return F.when(F.size(words) < k, F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(words).alias("hash")))
-                  ).otherwise(F.transform(edge, lambda r: F.struct(r["at"].alias("at"),
-                                                                   F.xxhash64(r["run"]).alias("hash"))))
+    anchors = F.transform(edge, lambda r: F.struct(r["at"].alias("at"), F.xxhash64(r["run"]).alias("hash")))
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(words).alias("hash")))
+    return F.transform(F.array(anchors), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))[0]
 
 
-def sketch(text: Column, k: int = 4, size: int = 128) -> Column:
+def sketch(text: Column, k: int = 3, size: int = 128) -> Column:
     """The ``size`` smallest hashes of the text's anchors, in order; texts that are equal agree."""
     hashes = F.array_distinct(F.transform(closed_syncmers(text, k), lambda a: a["hash"]))
     return F.slice(F.array_sort(hashes), 1, size)

@@ -12,6 +12,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class WaveletMatrix:
         for b in range(bits - 1, -1, -1):
             ones = (values & values.dtype.type(1 << b)) != 0
             planes.append(np.packbits(ones))
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([values.compress(~ones), values.compress(ones)])
         return cls(len(values), planes)
 
     def decode(self) -> np.ndarray:
@@ -57,8 +58,8 @@ class WaveletMatrix:
         for b, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.size).view(bool)
             above = np.empty_like(values)
-            above[~ones] = values[:zeros]
-            above[ones] = values[zeros:] | kind(1 << b)
+            above[np.flatnonzero(~ones)] = values[:zeros]
+            above[np.flatnonzero(ones)] = values[zeros:] | kind(1 << b)
             values = above
         return values
 
@@ -132,15 +133,50 @@ class Encoder:
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.line, = self._ids([_LINE])[0].tolist()
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.space = self.split(" a")[0][0][0]
+        self.letters: dict[str, str] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _part(self, part: str) -> bytes:
+        """Ids of one piece as the pre-tokenizer writes it."""
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], np.uint32).tobytes()
+        return ids
+
+    def _letters(self, word: str) -> str:
+        """A word of letters as the pre-tokenizer writes it."""
+        if not word.isascii():
+            for c in set(word).difference(self.letters):
+                self.letters[c] = self.split(c)[0][0]
+            word = "".join([self.letters[c] for c in word])
+        return word
+
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, a line each; those that began a line keep its line feed."""
-        for at in range(0, len(words), 4096):
-            some = words[at : at + 4096]
+        """Encode new words.
+
+        Letters with punctuation after them, or none, are two pieces that the model encodes at once.
+        Other words are encoded together, a line each. Words that began a line keep its line feed.
+        """
+        line, rest = np.uint32(self.line).tobytes(), []
+        for word in words:
+            first = word[0] == _LINE
+            plain = word[1:] if first else word
+            letters = plain.rstrip(punctuation)
+            if letters.isalpha() and (letters.isascii() or letters.isprintable()):
+                ids = self._part(self._letters(letters) if first else self.space + self._letters(letters))
+                if len(letters) < len(plain):
+                    ids += self._part(plain[len(letters):])
+                self.known[word] = line + ids if first else ids
+            else:
+                rest.append(word)
+        for at in range(0, len(rest), 4096):
+            some = rest[at : at + 4096]
             ids = self._ids(["".join([w if w[0] == _LINE else f"\n {w}" for w in some])])[0]
             begins = np.flatnonzero(ids == self.line)
             raw, ends = ids.tobytes(), [*(4 * begins[1:]).tolist(), 4 * len(ids)]
@@ -151,6 +187,7 @@ class Encoder:
         """Each text's ids; null counts as empty."""
         if len(self.known) > self.remembered:
             self.known.clear()
+            self.parts.clear()
         split: list[list[str] | None] = []
         for text in texts:
             lines = f"\n{text or ''}".replace(_LINE, " \n")[1:]
