@@ -132,7 +132,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
                               F.xxhash64("_source", "pass_no", F.lit(seed))).alias("block"),
                      F.pmod(F.xxhash64("_source", "slot", F.lit(seed)), shards).alias("shard"),
                      F.xxhash64("slot", "_source", F.lit(seed + 1)).alias("position")))
-    mix = taken.join(stretches, ["_source", "block"])
+    # Slots come from a small table, so Spark would take them for one and broadcast them.
+    mix = taken.hint("merge").join(stretches, ["_source", "block"])
     return (known.select(F.col("_id").alias(id), "size", "source_size", "target"),
             mix.select("shard", "position", F.col("_id").alias(id), "pass_no", "from_word", "words"))
 

@@ -38,13 +38,13 @@ def _chosen(words: Column, k: int) -> Column:
     return F.transform(F.array(anchors), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))[0]
 
 
-def sketch(text: Column, k: int = 3, size: int = 128) -> Column:
+def sketch(text: Column, k: int = 3, size: int = 64) -> Column:
     """The ``size`` smallest hashes of the text's anchors, in order; texts that are equal agree."""
     hashes = F.array_distinct(F.transform(closed_syncmers(text, k), lambda a: a["hash"]))
     return F.slice(F.array_sort(hashes), 1, size)
 
 
-def likeness(a: Column, b: Column, size: int = 128) -> Column:
+def likeness(a: Column, b: Column, size: int = 64) -> Column:
     """Estimated share of anchors that two sketches' texts have in common, from 0 to 1."""
     lowest = F.slice(F.array_sort(F.array_union(a, b)), 1, size)
     return F.size(F.array_intersect(lowest, F.array_intersect(a, b))) / F.size(lowest)

@@ -126,7 +126,7 @@ class Encoder:
     it. Texts with other white space, or with what may be a special token, are encoded whole.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -208,7 +208,7 @@ def encoder(path: str) -> Encoder:
 
 
 def write_shards(documents: DataFrame, path: str, tokenizer: str, id: str = "doc_id", text: str = "text",
-                 end: int = END, bits: int = 16, shard_ids: int = 1 << 22) -> None:
+                 end: int = END, bits: int = 16, shard_ids: int = 1 << 21) -> None:
     """Encode all texts and write their ids, in ascending order of ``id``, as shards at ``path``.
 
     Each text's ids are followed by ``end``. A shard holds whole documents, about ``shard_ids`` ids,
