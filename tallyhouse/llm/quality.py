@@ -104,8 +104,10 @@ def _measured(rows: DataFrame, kept: str) -> tuple[np.ndarray, np.ndarray]:
                                              names=["style", "kept"])
 
     found = rows.select("text", F.col(kept).cast("int")).mapInArrow(run, "style array<double>, kept int").toArrow()
-    styles = np.array(found["style"].to_pylist(), float).reshape(found.num_rows, -1)
-    order = np.lexsort(styles.T) if styles.size else np.arange(0)
+    if not found.num_rows:
+        return np.zeros((0, 0)), np.zeros(0)
+    styles = np.array(found["style"].to_pylist(), float)
+    order = np.lexsort(styles.T)
     return styles[order], found["kept"].to_numpy()[order]
 
 
@@ -117,7 +119,7 @@ def fit(labelled: DataFrame, unlabelled: DataFrame, settings: Settings = Setting
     styles, marks = _measured(labelled, "label")
     others, _ = _measured(unlabelled.withColumn("one", F.lit(1)), "one")
     width = style(pa.array([""])).shape[1]
-    return train(styles[marks == 1].reshape(-1, width), others.reshape(-1, width),
+    return train(styles[marks == 1], others if len(others) else np.zeros((0, width)),
                  float(marks.mean()) if len(marks) else 0.5, settings)
 
 
