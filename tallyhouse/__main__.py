@@ -39,12 +39,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--landing", required=True, help="folder of the landing-area tables")
         p.add_argument("--warehouse", required=True, help="shared folder of the warehouse")
         if name == "catch-up":
-            p.add_argument("--dates-per-commit", type=int, default=1)
-        if name == "apply":
-            p.add_argument("--date", required=True, type=dt.date.fromisoformat)
-        if name == "stream":
-            p.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
-    q = sub.add_parser("query")
+            q = sub.add_parser("query")
     q.add_argument("name", choices=_query_names())
     q.add_argument("--landing", required=True)
     q.add_argument("--rows", type=int, default=20)
@@ -68,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         job.status().show(truncate=False)
         return 0
-    done = job.catch_up(dates_per_commit=args.dates_per_commit)
+    done = job.catch_up()
     job.status().show(truncate=False)
     return 0 if done else 1
 

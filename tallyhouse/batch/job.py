@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.batch.store import WarehouseStore
+from tallyhouse.batch.store import IGNORED_PARTITION, WarehouseStore
 from tallyhouse.feeds import FEEDS
 from tallyhouse.plans import checks, history
 from tallyhouse.plans import dimensions as dims
@@ -81,14 +81,20 @@ class DailyJob:
         self.clock = clock
         # Reject reasons that fail the whole batch instead of quarantining the row (empty: none).
         self.fail_on_reasons = frozenset(fail_on_reasons)
-        self._verdicts: DataFrame | None = None
 
     # ---- inputs ---------------------------------------------------------------------------
 
-    def verdicts(self) -> DataFrame:
-        if self._verdicts is None:
-            self._verdicts = landing.file_verdicts(self.area.feed_files(), self.area.feeds()).cache()
-        return self._verdicts
+    def verdicts(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
+        """Verdicts of the files delivered by now, of ``dates`` alone when given.
+
+        The landing area is read anew each time, so that files delivered since are seen, and only
+        the rows of the dates asked for are read.
+        """
+        files, feeds = self.area.feed_files(), self.area.feeds()
+        if dates is not None:
+            files = files.where(landing.folder_date(F.col("batch_folder")).isin(*dates))
+            feeds = {name: df.where(F.col("batch_date").isin(*dates)) for name, df in feeds.items()}
+        return landing.file_verdicts(files, feeds)
 
     def pending(self, cutoff: dt.datetime | None = None) -> list[dt.date]:
         committed = self.store.committed_dates()
@@ -114,21 +120,25 @@ class DailyJob:
         self.store.append_events([self._event(ids[d], commit_id, d, "RUNNING", start, 0)
                                   for d in dates])
         counters: dict[dt.date, dict] = {}
+        held: list[Callable[[], object]] = []
         try:
-            v = self.verdicts().where(F.col("batch_date").isin(*dates))
+            v = self.verdicts(dates)
             if files is not None:
                 v = v.join(files.select("file_path"), "file_path", "left_semi")
             v = v.cache()
-            accepted = [r[0] for r in v.where(F.col("verdict") == "accepted")
-                        .select("batch_date").distinct().collect()]
-            accepted = sorted(accepted)
+            held.append(v.unpersist)
+            accepted = sorted(r[0] for r in v.where(F.col("verdict") == "accepted")
+                              .select("batch_date").distinct().collect())
             state_written = bool(accepted)
             landed = history.landed_rows(self.area, v, accepted) if accepted else None
             if accepted:
                 prior = self.store.read_state()
+                newest = max(self.store.committed_dates(), default=accepted[0])
                 writer = _WriteBack(self.store, commit_id)
+                held.append(writer.release)
                 run = apply_batches(self.spark, landed, prior, accepted, self.settings,
-                                    materialize=writer)
+                                    materialize=writer, out_of_order=accepted[0] < newest)
+                held.append(run.release)
                 self._write_run(commit_id, run, landed)
                 self._check_strict(run)
                 for r in run.counters.collect():
@@ -138,20 +148,19 @@ class DailyJob:
                 before_publish(list(dates))
         except Exception as exc:  # the attempt fails as a whole; its audit rows record why
             end = self.clock()
-            message = f"{type(exc).__name__}: {exc}"[:4000]
+            message = f"{type(exc).__name__}: {exc}"
             self.store.append_events([
                 self._event(ids[d], commit_id, d, "FAILED", end, 1, counters.get(d), message)
                 for d in dates])
             raise BatchFailed(message) from exc
+        finally:
+            for release in held:
+                release()
         end = self.clock()
         events = [self._event(ids[d], commit_id, d, "SUCCESS", end, 1, counters.get(d),
                               None if d in counters else NO_VALID_FILES, state_written)
                   for d in dates]
         self.store.append_events(events)
-        if accepted:
-            run.release()
-            writer.release()
-        v.unpersist()
         return events
 
     def _check_strict(self, run) -> None:
@@ -209,37 +218,31 @@ class DailyJob:
         self.store.write_partition("manifest", commit_id, rows)
 
     def record_ignored(self) -> None:
-        """Manifest rows for files that belong to no batch (non-date folders, unknown names)."""
+        """Append manifest rows for new files that belong to no batch (non-date folders, unknown
+        names); files listed before are left as they are."""
+        listed = self.store.manifest()
         ign = (self.verdicts().where(F.col("verdict") == "ignored")
                .join(self.area.feed_files().select("file_path", "byte_size", "arrived_at"), "file_path")
                .select("file_path", "batch_date", F.lit("ignored").alias("disposition"), "reason",
                        F.lit(0).cast("bigint").alias("landed_rows"),
                        F.col("byte_size").cast("bigint"), F.col("arrived_at").cast("timestamp_ntz"),
                        F.lit(0).cast("bigint").alias("recorded_seq")))
-        ign.write.mode("overwrite").parquet(self.store.partition_path("manifest", 0))
+        if listed is not None:
+            ign = ign.join(listed.select("file_path"), "file_path", "left_anti")
+        ign.write.mode("append").parquet(self.store.partition_path("manifest", IGNORED_PARTITION))
 
     # ---- loops ----------------------------------------------------------------------------
 
-    def catch_up(self, cutoff: dt.datetime | None = None, dates_per_commit: int = 1,
+    def catch_up(self, cutoff: dt.datetime | None = None,
                  before_publish: Callable[[list[dt.date]], None] | None = None) -> bool:
-        """Apply every pending date oldest first; stop at the first failure.  True if all done."""
+        """Apply every pending date oldest first, each as a commit of its own; stop at the first
+        failure, so that later dates are not attempted.  True if all are done."""
         self.record_ignored()
-        todo = self.pending(cutoff)
-        i = 0
-        while i < len(todo):
-            chunk = todo[i:i + dates_per_commit]
+        for date in self.pending(cutoff):
             try:
-                self.apply(chunk, before_publish=before_publish)
+                self.apply([date], before_publish=before_publish)
             except BatchFailed:
-                if len(chunk) == 1:
-                    return False
-                # find the failing date: apply the chunk's dates one at a time
-                for d in chunk:
-                    try:
-                        self.apply([d], before_publish=before_publish)
-                    except BatchFailed:
-                        return False
-            i += len(chunk)
+                return False
         return True
 
     def initial_build(self) -> list[dict]:
@@ -295,7 +298,9 @@ class DailyJob:
     def results(self) -> DataFrame:
         """Per committed date, the audit values of its successful attempt."""
         log = self.store.audit_log().where(F.col("status") == "SUCCESS")
-        latest = F.max_by(F.struct(*[F.col(c) for c in AUDIT_OUTPUT]), F.col("batch_id"))
+        shown = [F.col(c).try_cast("int").alias(c) if c in COUNTER_COLUMNS else F.col(c)
+                 for c in AUDIT_OUTPUT]
+        latest = F.max_by(F.struct(*shown), F.col("batch_id"))
         return (log.groupBy("batch_date").agg(latest.alias("a")).select("a.*")
                    .orderBy("batch_date"))
 

@@ -24,11 +24,11 @@ SNAPSHOTS = ("stage_store", "stage_product", "stage_customer", "dim_store", "dim
              "dim_customer")
 APPENDS = ("stage_sales", "fact_sales")
 AUDIT_SCHEMA = ("batch_id bigint, commit_id bigint, batch_date date, status string, "
-                + ", ".join(f"{c} int" for c in COUNTER_COLUMNS)
+                + ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
                 + ", error_message string, event_time timestamp_ntz, event_seq int, "
                   "state_written boolean")
 AUDIT_LOG_SCHEMA = ("batch_id bigint, batch_date date, status string, "
-                    + ", ".join(f"{c} int" for c in COUNTER_COLUMNS)
+                    + ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
                     + ", error_message string, started_at timestamp_ntz, finished_at timestamp_ntz,"
                       " commit_id bigint, state_written boolean")
 IGNORED_PARTITION = 0  # manifest rows of files that belong to no batch are always visible

@@ -50,6 +50,10 @@ def null_if_empty(c: str) -> Column:
 
 
 def csv_field_count(line: Column) -> Column:
-    """Number of fields in one CSV record: commas outside double-quoted fields, plus one."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    """Number of fields in one CSV record: commas outside double-quoted fields, plus one.
+
+    Doubled quotes go first, so that what is left of a quoted field has no quote inside and a plain
+    character class matches it, however long it is.
+    """
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), '"[^"]*"', "")
     return F.size(F.split(unquoted, ",", -1))

@@ -7,6 +7,7 @@ conservation and equal control totals.  ``reconciliation_report`` gathers them i
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -214,3 +215,19 @@ def reject_summary(rejects: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return (out.select("batch_date", "feed", "reject_reason", "rows")
                .orderBy("batch_date", "feed", "reject_reason"))
+
+
+def version_changes(dim: DataFrame, key: str, surrogate: str, tracked: Sequence[str]) -> DataFrame:
+    """``key``, ``versions`` and ``changes`` of every natural key of a history dimension.
+
+    ``changes`` has a list for each version after the first, in the order in which batches opened
+    them, with the sorted names of the attributes that differ, null-safely, from the version before.
+    """
+    before = Window.partitionBy(key).orderBy("opened_batch", surrogate)
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.lag(c).over(before)), F.lit(c)) for c in sorted(tracked)]))
+    rows = dim.where(F.col(surrogate) > 0).select(
+        key, F.row_number().over(before).alias("no"), changed.alias("names"))
+    later = F.collect_list(F.when(F.col("no") > 1, F.struct("no", "names")))
+    return rows.groupBy(key).agg(F.count("*").alias("versions"),
+                                 F.transform(F.array_sort(later), lambda x: x["names"]).alias("changes"))

@@ -263,15 +263,20 @@ def kyc_length_profile(customers: DataFrame) -> DataFrame:
 
 
 def amount_identity_check(sales: DataFrame, n: int = 50) -> DataFrame:
-    """Up to ``n`` rows whose well-formed amounts break net = gross - discount + tax by > 1."""
+    """Up to ``n`` rows whose well-formed amounts break net = gross - discount + tax by > 1.
+
+    Amounts of up to 28 digits before the point are computed exactly.  A row with a longer one can't
+    be a real sale and is listed too; ``calculated_net`` is NULL where it doesn't fit its type.
+    """
     names = ("gross_amount", "discount_amount", "tax_amount", "net_amount")
     ok = F.lit(True)
     for c in names:
         ok = ok & F.coalesce(F.col(c).rlike(text.UDEC), F.lit(False))
-    g, d, t, nn = [F.col(c).try_cast("decimal(30,10)") for c in names]
-    calc = (g - d + t).cast("decimal(30,10)")
-    return (sales.where(ok).withColumn("calculated_net", calc)
-            .where(F.abs(F.col("calculated_net") - nn) > 1)
+    g, d, t, net = [F.col(c).try_cast("decimal(38,10)") for c in names]
+    calculated = F.try_add(F.try_subtract(g, d), t)
+    off = F.try_subtract(calculated, net)
+    return (sales.where(ok).where(F.coalesce(F.abs(off) > 1, F.lit(True)))
+            .withColumn("calculated_net", calculated.try_cast("decimal(30,10)"))
             .orderBy("source_file", "line_no").limit(n)
             .select("source_file", "line_no", "sales_id", *names, "calculated_net"))
 

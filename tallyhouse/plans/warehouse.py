@@ -115,7 +115,10 @@ def _mark_master(feed: Feed, landed: DataFrame, m: Materialize) -> DataFrame:
 
 
 def _upsert(prior: DataFrame | None, kept: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Latest kept row per key over the run, replacing the prior row of that key whole."""
+    """Latest kept row per key over the run, replacing the prior row of that key whole.
+
+    A prior row that a newer batch has staged stays.
+    """
     latest = (kept.groupBy(key)
                   .agg(F.max_by(F.struct(*[F.col(c) for c in kept.columns]), F.col("batch_date"))
                        .alias("_r"))
@@ -124,9 +127,35 @@ def _upsert(prior: DataFrame | None, kept: DataFrame, key: str, columns: Sequenc
                   .select(*columns))
     if prior is None:
         return latest
+    newer = prior.select(key, F.col("updated_batch").alias("_staged"))
+    latest = (latest.join(newer, key, "left")
+                    .where(F.col("_staged").isNull() | (F.col("_staged") <= F.col("updated_batch")))
+                    .select(*columns))
     return prior.select(*columns).join(latest.select(key), key, "left_anti").unionByName(latest)
 
 
+class LateChange(ValueError):
+    """A master row changes a key that a newer batch has already changed."""
+
+
+def _refuse_late_changes(prior: Warehouse, kept: dict[str, DataFrame]) -> None:
+    """Fail if a product or customer row, older than the staged one, differs from it.
+
+    Its version would have to be slipped into a history that facts already refer to.
+    """
+    for name, tracked in (("product", dims.PRODUCT_TRACKED), ("customer", dims.CUSTOMER_TRACKED)):
+        key = FEEDS[name].key
+        attributes = F.struct(*[F.col(c) for c in tracked])
+        staged = prior.stage(name).select(key, F.col("updated_batch").alias("_staged"),
+                                          attributes.alias("_attributes"))
+        late = (kept[name].join(staged, key)
+                          .where((F.col("batch_date") < F.col("_staged"))
+                                 & ~attributes.eqNullSafe(F.col("_attributes")))
+                          .select(key, "batch_date", "_staged").first())
+        if late is not None:
+            raise LateChange(f"{name} {late[0]} of {late[1]} arrives after its change of {late[2]}")
+
+
 def _max_key(prior: DataFrame | None, key: str) -> int:
     if prior is None:
         return 0
@@ -278,7 +307,7 @@ class Persisting:
 
 def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Warehouse | None,
                   dates: Sequence[dt.date], settings: Settings = Settings(),
-                  materialize: Materialize | None = None) -> BatchRun:
+                  materialize: Materialize | None = None, out_of_order: bool = False) -> BatchRun:
     """Apply the landed rows of one or more batch dates to ``prior`` (``None``: empty warehouse).
 
     ``landed`` maps feed name to landed text rows (see ``sources.landing.land``), already limited
@@ -291,6 +320,9 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
     also keeps every later plan short.  Names that are tables of the warehouse (``stage_store``,
     ``dim_customer``, ``stage_sales`` for new ledger lines, ``fact_sales`` for new facts …) are
     the tables themselves.
+
+    ``out_of_order`` says that ``prior`` holds batches newer than these: a late change of a product
+    or customer then raises ``LateChange``, and late sales lines are appended like any other.
     """
     persisting = Persisting()
     m = materialize or persisting
@@ -299,6 +331,8 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
     kept = {name: m(f"kept_{name}", staging.typed(FEEDS[name], df.where("is_first")))
             for name, df in marked.items()}
 
+    if out_of_order and prior is not None:
+        _refuse_late_changes(prior, kept)
     initial_date = min(dates) if prior is None and dates else None
 
     snap = {name: m(f"stage_{name}", _upsert(None if prior is None else prior.stage(name),
@@ -374,5 +408,5 @@ def _counters(spark: SparkSession, dates: Sequence[dt.date], kept: dict[str, Dat
     counts = (tags.groupBy("batch_date").pivot("counter", list(COUNTER_COLUMNS)).count())
     run_dates = spark.createDataFrame([(d,) for d in dates], "batch_date date")
     return (run_dates.join(counts, "batch_date", "left")
-            .select("batch_date", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
+            .select("batch_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                     for c in COUNTER_COLUMNS]))

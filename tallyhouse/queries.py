@@ -24,8 +24,6 @@ from tallyhouse.sources import landing
 from tallyhouse.streaming import catch_up as streaming_catch_up_job
 
 AS_OF = dt.date(2025, 1, 1)  # fixed as-of day of the plausibility and calendar checks
-# Catch-up groups up to a month of consecutive pending dates into one commit.
-DATES_PER_COMMIT = 31
 
 
 def _build(spark: SparkSession, root: str) -> history.Build:
@@ -118,6 +116,12 @@ def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).run.warehouse.dim_customer.select(*dims.DIM_CUSTOMER_COLUMNS)
 
 
+def customer_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the number of versions and the attributes that changed from each to the next."""
+    return checks.version_changes(_build(spark, root).run.warehouse.dim_customer, "customer_id",
+                                  "customer_key", dims.CUSTOMER_TRACKED)
+
+
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).run.warehouse.fact_sales.select(*FACT_COLUMNS)
 
@@ -378,7 +382,7 @@ def _caught_up(spark: SparkSession, root: str) -> DailyJob:
     key = (id(spark), root)
     if key not in _CAUGHT_UP:
         job = _fresh_job(spark, root, "catch-up")
-        job.catch_up(dates_per_commit=DATES_PER_COMMIT)
+        job.catch_up()
         _CAUGHT_UP[key] = job
     return _CAUGHT_UP[key]
 
@@ -418,7 +422,7 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
 def replay_idempotence_check(spark: SparkSession, root: str) -> DataFrame:
     """Re-deliver the latest committed date's files and count the rows that changed."""
     job = _fresh_job(spark, root, "replay")
-    job.catch_up(dates_per_commit=DATES_PER_COMMIT)
+    job.catch_up()
     before = job.store.read_state()
     last = job.store.committed_dates()[-1]
     job.apply([last])
@@ -439,8 +443,7 @@ def replay_idempotence_check(spark: SparkSession, root: str) -> DataFrame:
 def streaming_catch_up(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows after the stream has consumed every delivered file from an empty start."""
     wh = scratch_folder(spark, "stream")
-    job = streaming_catch_up_job.run(spark, root, wh, f"{wh}/_stream_checkpoint",
-                                     dates_per_commit=DATES_PER_COMMIT)
+    job = streaming_catch_up_job.run(spark, root, wh, f"{wh}/_stream_checkpoint")
     return job.facts()
 
 

@@ -18,12 +18,8 @@ from tallyhouse.feeds import FEEDS
 from tallyhouse.sources.landing import folder_date
 
 
-def _apply_micro_batch(job: DailyJob, listing: DataFrame, dates_per_commit: int) -> None:
-    """Apply the files of one micro-batch: dates ascending, seen files skipped.
-
-    Consecutive dates are grouped into commits of up to ``dates_per_commit`` dates; a group
-    commit gives the same tables as applying its dates one by one (see ``DailyJob.apply``).
-    """
+def _apply_micro_batch(job: DailyJob, listing: DataFrame) -> None:
+    """Apply the files of one micro-batch: dates ascending, each a commit, seen files skipped."""
     files = listing.select("file_path", "batch_folder", "file_name")
     done = job.store.manifest()
     if done is not None:
@@ -34,16 +30,16 @@ def _apply_micro_batch(job: DailyJob, listing: DataFrame, dates_per_commit: int)
                   .cache())
     # One entry per batch date present in this micro-batch: bounded by the number of days.
     dates = [r[0] for r in dated.select("batch_date").distinct().orderBy("batch_date").collect()]
-    for i in range(0, len(dates), dates_per_commit):
-        chunk = dates[i:i + dates_per_commit]
-        job.apply(chunk, files=dated.where(F.col("batch_date").isin(*chunk)).select("file_path"))
-    dated.unpersist()
+    try:
+        for date in dates:
+            job.apply([date], files=dated.where(F.col("batch_date") == date).select("file_path"))
+    finally:
+        dated.unpersist()
     job.record_ignored()
 
 
 def run(spark: SparkSession, landing_root: str, warehouse_path: str, checkpoint_path: str,
-        listing_path: str | None = None, max_files_per_trigger: int | None = None,
-        dates_per_commit: int = 1) -> DailyJob:
+        listing_path: str | None = None, max_files_per_trigger: int | None = None) -> DailyJob:
     """Consume every available listing file from the checkpointed position, then stop.
 
     ``listing_path`` is where new listing files appear (default: the landing area's
@@ -57,7 +53,7 @@ def run(spark: SparkSession, landing_root: str, warehouse_path: str, checkpoint_
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     query = (stream.writeStream
-             .foreachBatch(lambda df, epoch_id: _apply_micro_batch(job, df, dates_per_commit))
+             .foreachBatch(lambda df, epoch_id: _apply_micro_batch(job, df))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start())

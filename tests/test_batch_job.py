@@ -115,14 +115,16 @@ def _state(job):
 @pytest.fixture(scope="module")
 def one_by_one(spark, area):
     job = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
-    assert job.catch_up(dates_per_commit=1)
+    assert job.catch_up()
     return job
 
 
 @pytest.fixture(scope="module")
 def grouped(spark, area):
     job = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
-    assert job.catch_up(dates_per_commit=3)
+    dates = job.pending()
+    job.apply(dates[:3])
+    job.apply(dates[3:])
     return job
 
 
@@ -150,9 +152,11 @@ def test_catch_up_stops_at_first_failure_and_resumes(spark, area, one_by_one):
         if dt.date(2024, 2, 1) in dates:
             raise RuntimeError("injected")
 
-    assert not job.catch_up(dates_per_commit=2, before_publish=fail_on_feb)
+    assert not job.catch_up(before_publish=fail_on_feb)
     assert job.store.committed_dates() == [dt.date(2024, 1, 1)]
-    assert job.catch_up(dates_per_commit=3)
+    assert [(r["batch_date"].month, r["status"]) for r in job.audit_log().orderBy("batch_id").collect()] == [
+        (1, "SUCCESS"), (2, "FAILED")]                        # later dates were not attempted
+    assert job.catch_up()
     assert job.store.committed_dates() == [dt.date(2024, 1, 1), dt.date(2024, 2, 1),
                                            dt.date(2024, 2, 3), dt.date(2024, 2, 4)]
     assert _state(job) == _state(one_by_one)
@@ -173,3 +177,44 @@ def test_strict_reasons_fail_the_batch(spark):
     assert [r["status"] for r in job.audit_log().collect()] == ["FAILED"]
     names = queries.publish_views(spark, area)
     assert spark.sql(f"SELECT count(*) FROM {names[0]}").first()[0] == 1
+
+
+def test_drops_delivered_later_are_loaded(spark):
+    """Files that arrive after a catch-up are seen by the same job and by a new one."""
+    files = scenario_files()
+    folder = write_landing(tempfile.mkdtemp(prefix="later-"), files[:4])
+    job = DailyJob(spark, folder, tempfile.mkdtemp(prefix="wh-"))
+    assert job.catch_up() and job.facts().count() == 2
+    write_landing(folder, files[:7])
+    assert job.catch_up() and job.facts().count() == 5
+    write_landing(folder, files)
+    again = DailyJob(spark, folder, job.store.path)
+    assert again.catch_up() and again.facts().count() == 6
+
+
+def test_late_master_change_fails_and_late_sales_load(spark):
+    first = [DropFile("store", "2024-01-01", [s()]), DropFile("product", "2024-01-01", [p()]),
+             DropFile("customer", "2024-01-01", [c()]),
+             DropFile("sales", "2024-01-01", [sale(1, "C1", "2024-01-01", "10.00")]),
+             DropFile("customer", "2024-02-01", [c(loyalty_tier="GOLD")]),
+             DropFile("store", "2024-02-01", [s(store_name="Newer")])]
+    folder = write_landing(tempfile.mkdtemp(prefix="late-"), first)
+    job = DailyJob(spark, folder, tempfile.mkdtemp(prefix="wh-"))
+    assert job.catch_up()
+    late_sales = [DropFile("sales", "2024-01-10", [sale(2, "C1", "2024-01-10", "20.00")]),
+                  DropFile("store", "2024-01-10", [s(store_name="Older")])]
+    write_landing(folder, first + late_sales)
+    assert job.catch_up()
+    assert job.store.read_state().stage_store.first()["store_name"] == "Newer"
+    write_landing(folder, first + late_sales + [DropFile("customer", "2024-01-15", [c(loyalty_tier="SILVER")])])
+    assert not job.catch_up() and job.pending() == [dt.date(2024, 1, 15)]
+    assert "LateChange" in job.status().where("status = 'FAILED'").first()["error_message"]
+    facts = job.facts()
+    assert facts.count() == facts.select("sales_id").distinct().count() == 2
+
+
+def test_version_changes_name_the_attributes(spark, area):
+    history.forget()
+    rows = {r["customer_id"]: r for r in queries.customer_version_changes(spark, area).collect()}
+    assert rows["C1"]["versions"] == 2 and rows["C1"]["changes"] == [["loyalty_tier"]]
+    assert rows["C3"]["versions"] == 1 and rows["C3"]["changes"] == []

@@ -9,9 +9,12 @@ import tempfile
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import queries
+from tallyhouse.functions.text import csv_field_count
 from tallyhouse.plans import history
+from tallyhouse.plans.profiling import amount_identity_check
 
 from landing_builder import DropFile, row, write_landing
 
@@ -195,3 +198,17 @@ def test_store_rename_overwrites_dimension(spark, area):
     assert dim["S1"]["store_name"] == "Renamed"
     assert dim["UNKNOWN"]["store_key"] == -1
     assert len({r["store_key"] for r in dim.values()}) == len(dim)
+
+
+def test_long_quoted_field_is_one_field(spark):
+    line = 'a,"' + 'x, ""y"" ' * 5000 + '",b'
+    assert spark.createDataFrame([(line,)], "line string").select(csv_field_count(F.col("line"))).first()[0] == 3
+
+
+def test_amounts_of_many_digits(spark):
+    amounts = [("1", "9" * 20, "0", "9" * 20, "0"), ("2", "9" * 20, "0", "9" * 20, "5"), ("3", "9" * 40, "0", "0", "9" * 40),
+               ("4", "10.00", "1.00", "0.50", "9.50"), ("5", "9" * 25, "0", "0", "9" * 25)]
+    rows = spark.createDataFrame([("f", i, a[0], a[1], a[3], a[2], a[4]) for i, a in enumerate(amounts)],
+                                 "source_file string, line_no int, sales_id string, gross_amount string, "
+                                 "discount_amount string, tax_amount string, net_amount string")
+    assert [r["sales_id"] for r in amount_identity_check(rows).collect()] == ["2", "3"]
