@@ -1,5 +1,6 @@
 """Command line: run the daily job or show a named query.
 
+    python -m tallyhouse land --drops /data/drops --landing /data/landing
     python -m tallyhouse catch-up --landing /data/landing --warehouse /shared/warehouse
     python -m tallyhouse apply --landing ... --warehouse ... --date 2024-01-02
     python -m tallyhouse stream --landing ... --warehouse ... --checkpoint /shared/stream
@@ -21,14 +22,14 @@ from pyspark.sql import SparkSession
 from tallyhouse import queries
 from tallyhouse.batch.job import BatchFailed, DailyJob
 from tallyhouse.session import configure
+from tallyhouse.sources.csv_drops import land_csv
 from tallyhouse.streaming import catch_up as streaming
 
 
 def _query_names() -> list[str]:
     return sorted(n for n, f in vars(queries).items()
                   if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == queries.__name__
-                  and list(inspect.signature(f).parameters)[:2] == ["spark", "root"]
-                  and n != "publish_views")
+                  and list(inspect.signature(f).parameters)[:2] == ["spark", "root"])
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -38,8 +39,14 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True, help="folder of the landing-area tables")
         p.add_argument("--warehouse", required=True, help="shared folder of the warehouse")
-        if name == "catch-up":
-            q = sub.add_parser("query")
+        if name == "apply":
+            p.add_argument("--date", required=True, type=dt.date.fromisoformat)
+        if name == "stream":
+            p.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
+    p = sub.add_parser("land")
+    p.add_argument("--drops", required=True, help="folder of delivered CSV files")
+    p.add_argument("--landing", required=True, help="folder of the landing-area tables")
+    q = sub.add_parser("query")
     q.add_argument("name", choices=_query_names())
     q.add_argument("--landing", required=True)
     q.add_argument("--rows", type=int, default=20)
@@ -50,6 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "query":
         getattr(queries, args.name)(spark, args.landing).show(args.rows, truncate=False)
         return 0
+    if args.command == "land":
+        land_csv(spark, args.drops, args.landing)
+        return 0
     if args.command == "stream":
         job = streaming.run(spark, args.landing, args.warehouse, args.checkpoint)
         job.status().show(truncate=False)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.batch.store import IGNORED_PARTITION, WarehouseStore
 from tallyhouse.feeds import FEEDS
-from tallyhouse.plans import checks, history
+from tallyhouse.plans import checks, history, marts
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.warehouse import COUNTER_COLUMNS, FACT_COLUMNS, Settings, apply_batches
 from tallyhouse.sources import landing
@@ -81,6 +81,7 @@ class DailyJob:
         self.clock = clock
         # Reject reasons that fail the whole batch instead of quarantining the row (empty: none).
         self.fail_on_reasons = frozenset(fail_on_reasons)
+        self._published = False
 
     # ---- inputs ---------------------------------------------------------------------------
 
@@ -152,6 +153,7 @@ class DailyJob:
             self.store.append_events([
                 self._event(ids[d], commit_id, d, "FAILED", end, 1, counters.get(d), message)
                 for d in dates])
+            self._renew_views()
             raise BatchFailed(message) from exc
         finally:
             for release in held:
@@ -161,6 +163,7 @@ class DailyJob:
                               None if d in counters else NO_VALID_FILES, state_written)
                   for d in dates]
         self.store.append_events(events)
+        self._renew_views()
         return events
 
     def _check_strict(self, run) -> None:
@@ -304,6 +307,35 @@ class DailyJob:
         return (log.groupBy("batch_date").agg(latest.alias("a")).select("a.*")
                    .orderBy("batch_date"))
 
+    def marts(self) -> dict[str, DataFrame]:
+        """The reporting marts over what is committed now."""
+        wh = self.store.read_state()
+        if wh is None:
+            raise RuntimeError("the warehouse holds no committed batch")
+        return {
+            "monthly_sales_summary": marts.monthly_sales_summary(wh.fact_sales, dims.dim_date(self.spark)),
+            "store_performance": marts.store_performance(wh.fact_sales, wh.dim_store),
+            "product_performance": marts.product_performance(wh.fact_sales, wh.dim_product),
+            "customer_summary": marts.customer_summary(wh.dim_customer, wh.fact_sales),
+            "returns_analysis": marts.returns_analysis(wh.fact_sales, wh.dim_product),
+            "channel_payment_mix": marts.channel_payment_mix(wh.fact_sales),
+        }
+
+    def publish_views(self) -> list[str]:
+        """Expose the marts and the batch status as temporary views ``vw_<name>``.
+
+        From then on every attempt of this job renews them, so that they show each later load.
+        """
+        views = {**self.marts(), "batch_status": self.status()}
+        for name, df in views.items():
+            df.createOrReplaceTempView(f"vw_{name}")
+        self._published = True
+        return [f"vw_{name}" for name in views]
+
+    def _renew_views(self) -> None:
+        if self._published:
+            self.publish_views()
+
     def manifest(self) -> DataFrame:
         m = self.store.manifest()
         return m.select("file_path", "batch_date", "disposition", "reason", "landed_rows",

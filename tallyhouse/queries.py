@@ -370,23 +370,66 @@ def raw_profile_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the daily job ------------------------------------------------------------------------
 
-_CAUGHT_UP: dict[tuple, DailyJob] = {}
+_CAUGHT_UP: dict[tuple, tuple[DailyJob, list[DataFrame]]] = {}
+# The columns of each published mart that count sales lines and sum revenue.
+MART_TOTALS = {
+    "monthly_sales_summary": ("num_transactions", "total_net_revenue"),
+    "store_performance": ("num_transactions", "total_net_revenue"),
+    "product_performance": ("num_transactions", "total_net_revenue"),
+    "customer_summary": ("num_transactions", "lifetime_value"),
+    "returns_analysis": ("num_orders", "total_value"),
+    "channel_payment_mix": ("num_transactions", "total_net_revenue"),
+}
 
 
 def _fresh_job(spark: SparkSession, root: str, purpose: str) -> DailyJob:
     return DailyJob(spark, root, scratch_folder(spark, purpose))
 
 
-def _caught_up(spark: SparkSession, root: str) -> DailyJob:
-    """A warehouse with every pending date applied, shared by the queries that inspect it."""
+def _published_totals(spark: SparkSession, state: str) -> DataFrame:
+    """What each published mart shows now: its rows, sales lines and net revenue."""
+    out = None
+    for mart, (lines, revenue) in MART_TOTALS.items():
+        one = spark.table(f"vw_{mart}").agg(
+            F.count("*").alias("mart_rows"), F.coalesce(F.sum(lines), F.lit(0)).cast("bigint").alias("sales_lines"),
+            F.coalesce(F.sum(revenue), F.lit(0)).cast("decimal(32,2)").alias("net_revenue"))
+        one = one.select(F.lit(state).alias("state"), F.lit(mart).alias("mart"), "*")
+        out = one if out is None else out.unionByName(one)
+    path = scratch_folder(spark, "mart-totals")
+    out.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _apply_all(spark: SparkSession, root: str) -> tuple[DailyJob, list[DataFrame]]:
+    """A warehouse with every pending date applied, and its marts' totals after the first and last.
+
+    Shared by the queries that inspect it. The marts are published once, after the first date.
+    """
     key = (id(spark), root)
     if key not in _CAUGHT_UP:
-        job = _fresh_job(spark, root, "catch-up")
+        job, totals = _fresh_job(spark, root, "catch-up"), []
+        if job.pending():
+            job.initial_build()
+        if job.store.read_state() is not None:
+            job.publish_views()
+            totals.append(_published_totals(spark, "initial"))
         job.catch_up()
-        _CAUGHT_UP[key] = job
+        if totals:
+            totals.append(_published_totals(spark, "latest"))
+        _CAUGHT_UP[key] = job, totals
     return _CAUGHT_UP[key]
 
 
+def _caught_up(spark: SparkSession, root: str) -> DailyJob:
+    return _apply_all(spark, root)[0]
+
+
+def live_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of the published marts after the first load and after all later ones."""
+    first, last = _apply_all(spark, root)[1]
+    return first.unionByName(last)
+
+
 def initial_build(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows after applying the initial full load to an empty warehouse."""
     job = _fresh_job(spark, root, "initial")
@@ -456,24 +499,5 @@ def store_day_sales(spark: SparkSession, root: str) -> DataFrame:
     return marts.store_day_sales(w.fact_sales, w.dim_store, _dim_date(spark))
 
 
-PUBLISHED_VIEWS = ("monthly_sales_summary", "store_performance", "product_performance",
-                   "customer_summary", "returns_analysis", "channel_payment_mix")
-
-
-def publish_views(spark: SparkSession, root: str, job: DailyJob | None = None) -> list[str]:
-    """Expose the six reporting marts (and the batch status of ``job``) as temporary views.
-
-    Each view is a lazy query, recomputed when read, as SQL clients expect of views.
-    """
-    names = []
-    for name in PUBLISHED_VIEWS:
-        globals()[name](spark, root).createOrReplaceTempView(f"vw_{name}")
-        names.append(f"vw_{name}")
-    if job is not None:
-        job.status().createOrReplaceTempView("vw_batch_status")
-        names.append("vw_batch_status")
-    return names
-
-
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return checks.reject_summary(_build(spark, root).run.rejects)

@@ -175,8 +175,27 @@ def test_strict_reasons_fail_the_batch(spark):
         job.apply([dt.date(2024, 1, 1)])
     assert job.store.committed_dates() == []
     assert [r["status"] for r in job.audit_log().collect()] == ["FAILED"]
-    names = queries.publish_views(spark, area)
-    assert spark.sql(f"SELECT count(*) FROM {names[0]}").first()[0] == 1
+    with pytest.raises(RuntimeError, match="no committed batch"):
+        job.publish_views()
+
+
+def test_published_marts_follow_later_loads(spark):
+    files = scenario_files()
+    folder = write_landing(tempfile.mkdtemp(prefix="views-"), files[:4])
+    job = DailyJob(spark, folder, tempfile.mkdtemp(prefix="wh-"))
+    job.initial_build()
+    assert len(job.publish_views()) == 7
+
+    def shown():
+        return spark.sql("SELECT sum(num_transactions), sum(total_net_revenue) FROM vw_channel_payment_mix").first()
+
+    assert tuple(shown()) == (2, decimal.Decimal("150.00"))
+    write_landing(folder, files[:7])
+    with pytest.raises(BatchFailed):
+        job.apply([dt.date(2024, 2, 1)], before_publish=injected_failure)
+    assert shown()[0] == 2 and spark.table("vw_batch_status").first()["status"] == "FAILED"
+    job.apply([dt.date(2024, 2, 1)])
+    assert tuple(shown()) == (5, decimal.Decimal("185.00"))
 
 
 def test_drops_delivered_later_are_loaded(spark):
