@@ -237,3 +237,14 @@ def test_version_changes_name_the_attributes(spark, area):
     rows = {r["customer_id"]: r for r in queries.customer_version_changes(spark, area).collect()}
     assert rows["C1"]["versions"] == 2 and rows["C1"]["changes"] == [["loyalty_tier"]]
     assert rows["C3"]["versions"] == 1 and rows["C3"]["changes"] == []
+
+
+def test_mart_totals_after_the_first_and_last_load(spark, area):
+    totals = {(r["state"], r["mart"]): tuple(r)[2:] for r in queries.live_marts(spark, area).collect()}
+    assert len(totals) == 12
+    assert totals["initial", "channel_payment_mix"] == (1, 2, decimal.Decimal("150.00"))
+    assert totals["latest", "channel_payment_mix"] == (1, 6, decimal.Decimal("200.00"))
+    for state in ("initial", "latest"):
+        assert totals[state, "monthly_sales_summary"][1:] == totals[state, "channel_payment_mix"][1:]
+        assert totals[state, "returns_analysis"] == (0, 0, 0)
+    assert [r["status"] for r in queries.batch_audit_log(spark, area).collect()] == ["SUCCESS"] * 4
