@@ -47,7 +47,7 @@ class _WriteBack:
 
     TABLES = frozenset({"stage_store", "stage_product", "stage_customer", "stage_sales",
                         "dim_store", "dim_product", "dim_customer", "fact_sales"})
-    WRITTEN_WORK = ("classified_", "marked_", "kept_")
+    WRITTEN_WORK = ("classified_", "marked_")
 
     def __init__(self, store: WarehouseStore, commit_id: int):
         self.store = store
@@ -61,7 +61,7 @@ class _WriteBack:
             return out
         table = name if name in self.TABLES else f"_work/{name}"
         self.store.write_partition(table, self.commit_id, df)
-        return self.store.spark.read.parquet(self.store.partition_path(table, self.commit_id))
+        return self.store.spark.read.schema(df.schema).parquet(self.store.partition_path(table, self.commit_id))
 
     def release(self) -> None:
         for df in self.cached:
@@ -111,7 +111,8 @@ class DailyJob:
 
         ``files`` optionally limits the run to some delivered files (one ``file_path`` column),
         e.g. those a stream has just seen.  ``before_publish`` is called after every table is
-        written and before the commit becomes visible.
+        written and before the commit becomes visible.  What was written must then keep the
+        warehouse's key, not-null and reference rules, or the attempt fails.
         """
         dates = sorted(dates)
         first_id = self.store.next_batch_id()
@@ -147,6 +148,8 @@ class DailyJob:
             self._write_manifest(commit_id, v, landed)
             if before_publish is not None:
                 before_publish(list(dates))
+            if accepted:
+                self._check_rules(commit_id)
         except Exception as exc:  # the attempt fails as a whole; its audit rows record why
             end = self.clock()
             message = f"{type(exc).__name__}: {exc}"
@@ -176,6 +179,21 @@ class DailyJob:
                 raise ValueError(f"{name} row {bad['source_file']}:{bad['line_no']} rejected "
                                  f"as {bad['reject_reason']}")
 
+    def _check_rules(self, commit_id: int) -> None:
+        """Fail the attempt if the tables it wrote break a key, not-null or reference rule.
+
+        Of the ledger and the fact, only the lines it adds are read.
+        """
+        written = {t: self.spark.read.parquet(self.store.partition_path(t, commit_id))
+                   for t in sorted(_WriteBack.TABLES)}
+        calendar = dims.dim_date(self.spark, self.settings.calendar_first, self.settings.calendar_last)
+        rules = checks.constraint_violations(
+            {name: written[f"stage_{name}"] for name in FEEDS}, calendar, written["dim_store"],
+            written["dim_product"], written["dim_customer"], written["fact_sales"])
+        broken = [f"{r['rule']} ({r['violations']})" for r in rules.where("violations > 0").collect()]
+        if broken:
+            raise ValueError(f"rules broken by the new rows: {', '.join(sorted(broken))}")
+
     def _event(self, batch_id: int, commit_id: int, d: dt.date, status: str,
                at: dt.datetime, seq: int, counters: dict | None = None,
                error: str | None = None, state_written: bool = False) -> dict:
@@ -191,7 +209,7 @@ class DailyJob:
         the run was computed (see ``_WriteBack``)."""
         w = self.store.write_partition
         for name, df in landed.items():
-            w(f"raw_{FEEDS[name].name}", commit_id, df)
+            w(f"raw_{FEEDS[name].name}", commit_id, df, "batch_date")
         for name, df in run.rejects.items():
             w(f"{name}_rejects", commit_id, df)
         w("sales_ignored", commit_id, run.ignored_sales)
@@ -343,3 +361,20 @@ class DailyJob:
 
     def facts(self) -> DataFrame:
         return self.store.read_state().fact_sales.select(*FACT_COLUMNS)
+
+    def visible_rows(self) -> DataFrame:
+        """One row with the number of committed rows: landed, rejected, staged sales, dimensions, facts."""
+        ids = sorted({c.commit_id for c in self.store.commits()})
+        state = self.store.read_state()
+        tables = {"landed_rows": [self.store.read_committed(f"raw_{n}", ids) for n in FEEDS],
+                  "rejected_rows": [self.store.read_committed(f"{n}_rejects", ids) for n in FEEDS]}
+        for name, table in (("staged_sales", "stage_sales"), ("customer_versions", "dim_customer"),
+                            ("product_versions", "dim_product"), ("stores", "dim_store"), ("facts", "fact_sales")):
+            tables[name] = [None if state is None else getattr(state, table)]
+        tagged = self.spark.createDataFrame([], "name string, n bigint")
+        for name, parts in tables.items():
+            for df in parts:
+                if df is not None:
+                    tagged = tagged.unionByName(df.agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), "n"))
+        return tagged.agg(*[F.coalesce(F.sum(F.when(F.col("name") == c, F.col("n"))), F.lit(0)).alias(c)
+                            for c in tables])

@@ -105,8 +105,9 @@ class WarehouseStore:
 
     # ---- data -----------------------------------------------------------------------------
 
-    def write_partition(self, table: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(self.partition_path(table, batch_id))
+    def write_partition(self, table: str, batch_id: int, df: DataFrame, *by: str) -> None:
+        """What a batch adds to ``table``, in folders by the columns ``by`` if any."""
+        df.write.mode("errorifexists").partitionBy(*by).parquet(self.partition_path(table, batch_id))
 
     def read_committed(self, table: str, ids: list[int] | None = None) -> DataFrame | None:
         """Rows of ``table`` written by committed batches (partition-pruned by id)."""
@@ -137,3 +138,20 @@ class WarehouseStore:
             return None
         latest = F.max_by(F.struct(*[F.col(c) for c in m.columns]), F.col("recorded_seq"))
         return m.groupBy("file_path").agg(latest.alias("m")).select("m.*").drop("recorded_seq")
+
+    def branch(self, path: str) -> WarehouseStore:
+        """A new warehouse at ``path`` with the state, manifest and audit log committed here.
+
+        Runs tried on it leave this warehouse alone.
+        """
+        new = WarehouseStore(self.spark, path)
+        states = sorted({c.commit_id for c in self.commits() if c.state_written})
+        if states:
+            for name, df in self.read_state().tables().items():
+                new.write_partition(name, states[-1], df)
+        listed = self.read_committed("manifest", sorted({c.commit_id for c in self.commits()} | {IGNORED_PARTITION}))
+        if listed is not None:
+            new.write_partition("manifest", IGNORED_PARTITION, listed)
+        if self.events() is not None:
+            self.events().write.parquet(new.table_path("audit"))
+        return new

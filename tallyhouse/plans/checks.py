@@ -99,13 +99,14 @@ def _overlaps(df: DataFrame, name: str, key: str) -> DataFrame:
     sound dimension never pays for pairing.
     """
     v = (df.where(F.col("valid_to") >= F.col("valid_from"))
-           .select(F.col(key).alias("natural_key"), "valid_from", "valid_to"))
+           .select(F.col(key).alias("natural_key"), "valid_from", "valid_to",
+                   F.col(f"{name}_key").alias("_id")))
     w = (Window.partitionBy("natural_key").orderBy("valid_from", "valid_to")
          .rowsBetween(Window.unboundedPreceding, -1))
     bad_keys = (v.withColumn("_prev_to", F.max("valid_to").over(w))
                  .where(F.col("valid_from") <= F.col("_prev_to"))
                  .select("natural_key").distinct())
-    suspects = v.join(bad_keys, "natural_key", "left_semi").withColumn("_id", F.monotonically_increasing_id())
+    suspects = v.join(bad_keys, "natural_key", "left_semi")
     a = suspects.alias("a")
     b = suspects.alias("b")
     first_le = ((F.col("a.valid_from") < F.col("b.valid_from"))
@@ -169,9 +170,10 @@ def constraint_violations(stages: dict[str, DataFrame], dim_date: DataFrame,
                     for d in (dim_product, dim_customer)]
 
     def missing_ref(col: str, dim: DataFrame, dim_key: str) -> DataFrame:
+        # Counted per key first: a key with a third of all lines is one row in the join.
         keys = dim.select(F.col(dim_key).alias(col))
-        return (fact.select(col).join(keys, col, "left_anti")
-                    .agg(F.count("*").cast("bigint").alias("violations")))
+        return (fact.groupBy(col).agg(F.count("*").alias("n")).join(keys, col, "left_anti")
+                    .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")))
 
     rows = [
         rule("stage_key_unique", union_counts([_repeated_rows(stages[n], k) for n, k in stage_keys.items()])),

@@ -43,7 +43,7 @@ class WrittenStages:
             return out
         path = f"{self.folder}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 @dataclass
@@ -56,6 +56,7 @@ class Build:
 
 
 _BUILDS: dict[tuple, Build] = {}
+_LANDINGS: dict[tuple, tuple] = {}
 
 
 def landed_rows(area: landing.LandingArea, verdicts: DataFrame,
@@ -80,6 +81,16 @@ def accepted_dates(verdicts: DataFrame) -> list[dt.date]:
     return [r[0] for r in rows]
 
 
+def landing_of(spark: SparkSession, root: str) -> tuple[landing.LandingArea, DataFrame, dict[str, DataFrame]]:
+    """The landing area at ``root``, its files' verdicts and its accepted rows per feed."""
+    key = (id(spark), root)
+    if key not in _LANDINGS:
+        area = landing.LandingArea(spark, root)
+        verdicts = landing.file_verdicts(area.feed_files(), area.feeds()).cache()
+        _LANDINGS[key] = area, verdicts, landed_rows(area, verdicts)
+    return _LANDINGS[key]
+
+
 def build(spark: SparkSession, root: str, settings: Settings = Settings()) -> Build:
     """The full build over the landing area at ``root``; reused within a session.
 
@@ -88,10 +99,8 @@ def build(spark: SparkSession, root: str, settings: Settings = Settings()) -> Bu
     key = (id(spark), root, settings)
     if key in _BUILDS:
         return _BUILDS[key]
-    area = landing.LandingArea(spark, root)
-    verdicts = landing.file_verdicts(area.feed_files(), area.feeds()).cache()
+    area, verdicts, landed = landing_of(spark, root)
     dates = accepted_dates(verdicts)
-    landed = landed_rows(area, verdicts)
     stages = WrittenStages(spark, scratch_folder(spark, "build"))
     run = apply_batches(spark, landed, None, dates, settings, materialize=stages)
     run.cached.extend(stages.cached)
@@ -104,5 +113,7 @@ def forget() -> None:
     """Drop every cached build (and its persisted intermediates)."""
     for b in _BUILDS.values():
         b.run.release()
-        b.verdicts.unpersist()
+    for _, verdicts, _ in _LANDINGS.values():
+        verdicts.unpersist()
     _BUILDS.clear()
+    _LANDINGS.clear()

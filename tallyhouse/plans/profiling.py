@@ -288,18 +288,22 @@ def status_reason_crosstab(sales: DataFrame) -> DataFrame:
 
 
 def orphan_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Raw sales rows whose customer, product or store id matches no master row (NULL counts)."""
+    """Raw sales rows whose customer, product or store id matches no master row (NULL counts).
+
+    Rows are counted per id before the join, so an id with many rows, or none, is one row there.
+    """
     sales = tables["sales_feed"]
     parts = []
     for col, table in (("customer_id", "customer_feed"), ("product_code", "product_feed"),
                        ("store_id", "store_feed")):
         ids = tables[table].where(F.col(col).isNotNull()).select(col).distinct()
-        miss = sales.select(col).join(ids, col, "left_anti")
-        parts.append(miss.select(F.lit(col).alias("k")))
+        miss = sales.groupBy(col).agg(F.count("*").alias("n")).join(ids, col, "left_anti")
+        parts.append(miss.select(F.lit(col).alias("k"), "n"))
     tagged = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return tagged.agg(F.count_if(F.col("k") == "customer_id").alias("orphan_customers"),
-                      F.count_if(F.col("k") == "product_code").alias("orphan_products"),
-                      F.count_if(F.col("k") == "store_id").alias("orphan_stores"))
+    return tagged.agg(*[
+        F.coalesce(F.sum(F.when(F.col("k") == col, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
+        for col, name in (("customer_id", "orphan_customers"), ("product_code", "orphan_products"),
+                          ("store_id", "orphan_stores"))])
 
 
 def revision_before_launch(products: DataFrame) -> DataFrame:

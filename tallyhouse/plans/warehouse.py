@@ -328,7 +328,7 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
     m = materialize or persisting
     marked = {f.name: m(f"marked_{f.name}", _mark_master(f, landed[f.name], m))
               for f in MASTER_FEEDS}
-    kept = {name: m(f"kept_{name}", staging.typed(FEEDS[name], df.where("is_first")))
+    kept = {name: staging.typed(FEEDS[name], df.where("is_first"))
             for name, df in marked.items()}
 
     if out_of_order and prior is not None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS
-from tallyhouse.plans import checks, history, marts, profiling
+from tallyhouse.plans import analysis, checks, history, marts, profiling, rejects
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.staging import STAGE_COLUMNS
 from tallyhouse.plans.warehouse import COUNTER_COLUMNS, FACT_COLUMNS
@@ -52,8 +52,7 @@ def pending_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_landing(spark: SparkSession, root: str, feed: str = "sales") -> DataFrame:
-    b = _build(spark, root)
-    return b.landed[feed]
+    return history.landing_of(spark, root)[2][feed]
 
 
 # ---- staging and quarantine ---------------------------------------------------------------
@@ -78,6 +77,13 @@ def sales_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _rejects(spark, root, "sales")
 
 
+def widened_sales_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """All sales rejects from one stored table that gained columns after its first load."""
+    b = _build(spark, root)
+    return rejects.store_by_load(b.run.rejects["sales"], min(b.dates, default=None),
+                                 scratch_folder(spark, "sales-rejects"))
+
+
 def _stage(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return _build(spark, root).run.warehouse.stage(feed).select(*STAGE_COLUMNS[feed])
 
@@ -164,6 +170,18 @@ def channel_payment_mix(spark: SparkSession, root: str) -> DataFrame:
     return marts.channel_payment_mix(_wh(spark, root).fact_sales)
 
 
+def single_customer_view(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.single_customer_view(_wh(spark, root).stage_customer)
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.product_affinity(_wh(spark, root).fact_sales)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.cohort_retention(_wh(spark, root).fact_sales)
+
+
 def mart_preview(spark: SparkSession, root: str) -> DataFrame:
     return marts.mart_preview({
         "monthly_sales_summary": monthly_sales_summary(spark, root),
@@ -464,8 +482,8 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_idempotence_check(spark: SparkSession, root: str) -> DataFrame:
     """Re-deliver the latest committed date's files and count the rows that changed."""
-    job = _fresh_job(spark, root, "replay")
-    job.catch_up()
+    trial = _caught_up(spark, root).store.branch(scratch_folder(spark, "replay"))
+    job = DailyJob(spark, root, trial.path)
     before = job.store.read_state()
     last = job.store.committed_dates()[-1]
     job.apply([last])
