@@ -248,3 +248,6 @@ def test_mart_totals_after_the_first_and_last_load(spark, area):
         assert totals[state, "monthly_sales_summary"][1:] == totals[state, "channel_payment_mix"][1:]
         assert totals[state, "returns_analysis"] == (0, 0, 0)
     assert [r["status"] for r in queries.batch_audit_log(spark, area).collect()] == ["SUCCESS"] * 4
+    replay = queries.replay_idempotence_check(spark, area).first()
+    assert (replay["status"], replay["changed_rows"], replay["fact_rows_appended"]) == ("SUCCESS", 0, 0)
+    assert queries.batch_audit_log(spark, area).count() == 4      # the trial left no trace
