@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import pieces, settle, table
+from tallyhouse.llm.frames import pieces, table
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, hash_words
+from tallyhouse.session import settle
 
 #: Benchmark windows, and distinct benchmark words, that are broadcast at once.
 WINDOWS_AT_ONCE = 200_000

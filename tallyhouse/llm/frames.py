@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import scratch_folder
-
 _PIECE_BYTES = 8 << 20
 
 
@@ -18,17 +16,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def settle(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared scratch folder and read it back.
-
-    What follows plans a short query over the written rows, and a lost executor costs no more than
-    reading them again.
-    """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_uneven(left: DataFrame, right: DataFrame, key: str, rows: str) -> DataFrame:
     """Inner join of ``left`` with ``right``, which holds each key once, however uneven the keys.
 

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import join_uneven, settle, table
+from tallyhouse.llm.frames import join_uneven, table
+from tallyhouse.session import settle
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 #: Primes above the number of blocks that a shard-sized step can reach; at least one of them has no

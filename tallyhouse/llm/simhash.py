@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.frames import join_uneven, settle, table
+from tallyhouse.llm.frames import join_uneven, table
+from tallyhouse.operators.components import connected_components
+from tallyhouse.session import settle
 
 BITS = 64
 #: Fingerprints compared with each other in one piece of a large bucket.

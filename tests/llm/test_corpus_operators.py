@@ -15,9 +15,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import (components, decontamination, frames, hpylm, html, linededup, mixing, quality, simhash,
+from tallyhouse.llm import (decontamination, frames, hpylm, html, linededup, mixing, quality, simhash,
                             syncmers, toxicity, wavelet)
 from tallyhouse.llm.words import hash_words
+from tallyhouse.operators.components import connected_components
+from tallyhouse.session import settle
 
 
 def lower(text: str) -> str:
@@ -42,7 +44,7 @@ def test_word_hashes_tell_words_apart(texts):
 
 def test_components_join_chains(spark):
     links = [(i + 1, i) for i in range(10, 40)] + [(100, 7), (101, 100), (5, 5), (None, 3)]
-    found = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {**{i: 10 for i in range(11, 41)}, 100: 7, 101: 7}
 
 
@@ -261,8 +263,8 @@ def test_empty_tables_give_empty_results(spark, nothing):
 
 
 def test_uneven_keys_join_whole(spark):
-    left = frames.settle(spark.range(3000).select(F.when(F.col("id") < 2500, 0).otherwise(F.col("id")).alias("k"), "id"), "t")
-    right = frames.settle(left.groupBy("k").agg(F.count("*").alias("n"), F.max("id").alias("m")), "t")
+    left = settle(spark.range(3000).select(F.when(F.col("id") < 2500, 0).otherwise(F.col("id")).alias("k"), "id"), "t")
+    right = settle(left.groupBy("k").agg(F.count("*").alias("n"), F.max("id").alias("m")), "t")
     assert frames.join_uneven(left, right, "k", "n").where("m >= id").count() == 3000
 
 
