@@ -70,15 +70,19 @@ def covering_masks(radius: int, bits: int = BITS) -> list[int]:
 
 
 def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """Links that join all values within ``radius`` of each other, directly or through others."""
-    rest, links = np.unique(values), []
+    """Links that join all values within ``radius`` of each other, directly or through others.
+
+    Values are 64 bits, signed or not; links hold them signed. They are compared unsigned, since numpy
+    counts the bits of a negative number's absolute value.
+    """
+    rest, links = np.unique(values.view(np.uint64)), []
     while len(rest) > 1:
         root, rest = rest[0], rest[1:]
         front = [root]
         while front and len(rest):
             near = np.bitwise_count(rest ^ front.pop()) <= radius
             found = rest[near]
-            links += [(int(root), int(x)) for x in found]
+            links += [(int(root.view(np.int64)), x) for x in found.view(np.int64).tolist()]
             front.extend(found)
             rest = rest[~near]
     return links

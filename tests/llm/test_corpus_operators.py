@@ -79,6 +79,13 @@ def test_links_of_a_large_bucket_span_it():
     assert len(links) == len(np.unique(values)) - 1
 
 
+def test_links_count_the_sign_bit_like_any_other():
+    near = np.array([5, 5 ^ (1 << 63 | 1), 5 ^ (1 << 20 | 1 << 10)], np.uint64).view(np.int64)
+    assert {x for link in simhash.spanning_links(near, 3) for x in link} == set(near.tolist())
+    far = np.array([5, 5 ^ (15 << 60)], np.uint64).view(np.int64)
+    assert simhash.spanning_links(far, 3) == []
+
+
 def test_common_lines_leave_all_but_the_largest_id(documents, texts):
     blank = " \t\n\x0b\x0c\r"
     holders = collections.defaultdict(set)
