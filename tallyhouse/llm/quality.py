@@ -1,9 +1,10 @@
 """Text quality by positive-unlabelled learning.
 
 Only documents known to be good are trusted; the rest of the web text is unlabelled. The model is a
-logistic one over measures of style that hold in any language. It minimises the unbiased risk that
-follows from the two samples and the share of good documents, with the part of the risk that stands
-for bad documents kept from falling below zero.
+logistic one over measures of style and repetition that hold in any language, and over the shares of
+hashed words and three-byte runs in a text, which tell its wording and spelling. It minimises the
+unbiased risk that follows from the two samples and the share of good documents, with the part of the
+risk that stands for bad documents kept from falling below zero.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import fold, pieces, table
 from tallyhouse.llm.labelled import training_rows
-from tallyhouse.llm.words import hash_runs, text_bytes
+from tallyhouse.llm.words import Words, hash_runs, mix, text_bytes
 
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
@@ -31,84 +32,178 @@ _SYMBOL = np.array([32 < i < 127 and not chr(i).isalnum() and chr(i) not in ".,;
 class Settings:
     rows: int = 20_000  #: labelled, and unlabelled, documents to learn from, at most
     steps: int = 1500
+    batch: int = 128  #: documents of each sample that a step looks at
     rate: float = 0.05
     l2: float = 1e-4
 
 
-def style(column: pa.Array) -> np.ndarray:
+#: Words and runs of bytes are hashed into this many weights.
+HASHED = 1 << 16
+_RUN = 5
+
+
+@dataclass(frozen=True)
+class Features:
+    """Measures of each text, and its hashed words and byte runs with their shares."""
+
+    style: np.ndarray
+    hashed: np.ndarray  #: uint16, grouped by text
+    shares: np.ndarray
+    at: np.ndarray  #: where each text's hashed features begin; one entry more than there are texts
+
+    def part(self, first: int, last: int) -> Features:
+        low, high = self.at[first], self.at[last]
+        return Features(self.style[first:last], self.hashed[low:high], self.shares[low:high],
+                        self.at[first : last + 1] - low)
+
+
+def _repeated(keys: np.ndarray, texts: np.ndarray, n: int) -> np.ndarray:
+    """Share of each text's keys that the text holds more than once, not counting the first."""
+    kept = np.unique(mix(texts.astype(np.uint64) + np.uint64(1)) ^ keys, return_index=True)[1]
+    return 1 - np.bincount(texts[kept], minlength=n) / np.maximum(np.bincount(texts, minlength=n), 1)
+
+
+def style(raw: np.ndarray, at: np.ndarray, words: Words) -> np.ndarray:
     """Measures of each text, between 0 and 1, and their square roots.
 
     Shares of capitals, digits and unusual symbols in its bytes; of words without a letter, words
     that repeat the word before, and words that end in an unusual symbol. An empty text has zeros and
-    a measure of its own.
+    a measure of its own. Then shares of words, and of runs of five words, that came before anywhere in
+    the text, its length and that of its words.
     """
-    raw, at = text_bytes(column)
-    words = hash_runs(raw, at)
     n = len(at) - 1
     size = np.maximum(np.diff(at), 1)
+    counts = np.bincount(words.texts, minlength=n)
 
     def of_bytes(kind: np.ndarray) -> np.ndarray:
         sums = np.append(0, np.cumsum(kind[raw], dtype=np.int64))
         return (sums[at[1:]] - sums[at[:-1]]) / size
 
     def of_words(kind: np.ndarray) -> np.ndarray:
-        return np.bincount(words.texts[kind], minlength=n) / np.maximum(np.bincount(words.texts, minlength=n), 1)
+        return np.bincount(words.texts[kind], minlength=n) / np.maximum(counts, 1)
 
-    again = np.zeros(len(words.hashes), bool)
-    again[1:] = (words.hashes[1:] == words.hashes[:-1]) & (words.texts[1:] == words.texts[:-1])
+    h = words.hashes
+    again = np.zeros(len(h), bool)
+    again[1:] = (h[1:] == h[:-1]) & (words.texts[1:] == words.texts[:-1])
     last = raw[at[words.texts] + words.ends - 1] if len(again) else np.zeros(0, np.uint8)
     alone = (words.ends - words.starts == 1) & _SYMBOL[last]
+    runs = np.zeros(max(len(h) - _RUN + 1, 0), np.uint64)
+    for i in range(_RUN if len(runs) else 0):
+        runs = mix(runs + h[i : i + len(runs)])
+    whole = words.texts[: len(runs)] == words.texts[len(h) - len(runs) :]
     measures = [of_bytes(_UPPER), of_bytes(_DIGIT), of_bytes(_SYMBOL), of_words(alone), of_words(again),
-                of_words(_SYMBOL[last]), (np.bincount(words.texts, minlength=n) == 0).astype(float)]
+                of_words(_SYMBOL[last]), (counts == 0).astype(float), _repeated(h, words.texts, n),
+                _repeated(runs[whole], words.texts[: len(runs)][whole], n), np.log2(size) / 32,
+                np.log2(np.maximum(size / np.maximum(counts, 1), 1)) / 32]
     return np.column_stack([*measures, *map(np.sqrt, measures)])
 
 
+def _hashed(raw: np.ndarray, at: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every word and three-byte run of all texts, hashed, and the text of each; words come first."""
+    texts = np.repeat(np.arange(len(at) - 1, dtype=np.int32), np.diff(at))
+    whole = texts[:-2] == texts[2:]
+    b = raw.astype(np.uint32)
+    runs = (b[:-2] << np.uint32(16) | b[1:-1] << np.uint32(8) | b[2:])[whole] * np.uint32(0x9E3779B1)
+    return (np.concatenate([(words.hashes >> np.uint64(48)).astype(np.uint16), (runs >> np.uint32(16)).astype(np.uint16)]),
+            np.concatenate([words.texts.astype(np.int32), texts[:-2][whole]]))
+
+
+def features(column: pa.Array) -> Features:
+    """What the model learns from; a text's words have shares that add up to 1, and so do its byte runs."""
+    raw, at = text_bytes(column)
+    words = hash_runs(raw, at)
+    found, texts = _hashed(raw, at, words)
+    n, first = len(at) - 1, len(words.hashes)
+    share = np.concatenate([1 / np.bincount(t, minlength=n).clip(1)[t] for t in (texts[:first], texts[first:])])
+    keys, place = np.unique(texts.astype(np.int64) << 16 | found, return_inverse=True)
+    return Features(style(raw, at, words), (keys & 0xFFFF).astype(np.uint16),
+                    np.bincount(place, share, len(keys)).astype(np.float32),
+                    np.searchsorted(keys, np.arange(n + 1) << 16))
+
+
 @dataclass(frozen=True)
 class Model:
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
+    hashed: np.ndarray
     bias: float
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip((x - self.mean) / self.scale @ self.weights + self.bias, -30, 30)))
+    def scores(self, column: pa.Array) -> np.ndarray:
+        raw, at = text_bytes(column)
+        words = hash_runs(raw, at)
+        z = (style(raw, at, words) - self.mean) / self.scale @ self.weights + self.bias
+        found, texts = _hashed(raw, at, words)
+        first = len(words.hashes)
+        for part in (slice(0, first), slice(first, None)):
+            t = texts[part]
+            z += np.bincount(t, self.hashed[found[part]], len(z)) / np.bincount(t, minlength=len(z)).clip(1)
+        return _logistic(z)
+
+
+def _logistic(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, settings: Settings = Settings()) -> Model:
+def train(good: Features, unlabelled: Features, prior: float, settings: Settings = Settings()) -> Model:
     """Minimise prior * loss(good as good) + max(0, loss(unlabelled as bad) - prior * loss(good as bad)).
 
-    Where the second part would fall below zero, a step makes it larger instead.
+    Where the second part would fall below zero, a step makes it larger instead. Steps take both samples
+    in turn, a batch at a time.
     """
-    width = unlabelled.shape[1]
-    if not len(good) or not len(unlabelled):
-        return Model(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    p, u = (np.column_stack([(x - mean) / scale, np.ones(len(x))]) for x in (good, unlabelled))
-    w, first, second = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
+    width = unlabelled.style.shape[1]
+    if len(good.at) < 2 or len(unlabelled.at) < 2:
+        return Model(np.zeros(width), np.ones(width), np.zeros(width), np.zeros(HASHED), 0.0)
+    mean, scale = unlabelled.style.mean(axis=0), unlabelled.style.std(axis=0) + 1e-3
+    w, first, second = (np.zeros(width + HASHED + 1) for _ in range(3))
+
+    def batch(x: Features, step: int) -> tuple[Features, np.ndarray, np.ndarray, np.ndarray]:
+        rows = len(x.at) - 1
+        edges = np.linspace(0, rows, -(-rows // settings.batch) + 1).astype(int)
+        k = step % (len(edges) - 1)
+        x = x.part(edges[k], edges[k + 1])
+        of = np.repeat(np.arange(len(x.style)), np.diff(x.at))
+        dense = (x.style - mean) / scale
+        z = dense @ w[:width] + np.bincount(of, w[width:-1][x.hashed] * x.shares, len(dense)) + w[-1]
+        return x, of, dense, _logistic(z)
+
+    def gradient(x: Features, of: np.ndarray, dense: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        return np.concatenate([slope @ dense, np.bincount(x.hashed, slope[of] * x.shares, HASHED), [slope.sum()]]) / len(slope)
+
     for step in range(1, settings.steps + 1):
-        a, b = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (p, u))
-        as_good = prior * p.T @ (a - 1) / len(p)
-        bad = u.T @ b / len(u) - prior * p.T @ a / len(p)
+        *p, a = batch(good, step)
+        *u, b = batch(unlabelled, step)
         risk = -np.log(1 - b + 1e-12).mean() + prior * np.log(1 - a + 1e-12).mean()
-        g = (as_good + bad if risk >= 0 else -bad) + settings.l2 * np.append(w[:-1], 0)
+        if risk >= 0:
+            g = gradient(*u, b) - prior * gradient(*p, np.ones(len(a)))
+        else:
+            g = prior * gradient(*p, a) - gradient(*u, b)
+        g[:-1] += settings.l2 * w[:-1]
         first, second = 0.9 * first + 0.1 * g, 0.999 * second + 0.001 * g * g
         w = w - settings.rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return Model(mean, scale, w[:-1], float(w[-1]))
+    return Model(mean, scale, w[:width], w[width:-1], float(w[-1]))
 
 
-def _measured(rows: DataFrame, kept: str) -> tuple[np.ndarray, np.ndarray]:
-    """Style and the ``kept`` column of a bounded number of rows, measured on the executors."""
+def _measured(rows: DataFrame, kept: str) -> tuple[Features, np.ndarray]:
+    """Features and the ``kept`` column of a bounded number of rows, measured on the executors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 0):
-            yield pa.RecordBatch.from_arrays([pa.array(list(style(batch.column(0)))), batch.column(1)],
-                                             names=["style", "kept"])
-
-    found = rows.select("text", F.col(kept).cast("int")).mapInArrow(run, "style array<double>, kept int").toArrow()
+            x = features(batch.column(0))
+            at = pa.array(x.at, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(x.style), pa.list_(pa.float64())), pa.ListArray.from_arrays(at, pa.array(x.hashed.view(np.int16))),
+                 pa.ListArray.from_arrays(at, pa.array(x.shares)), batch.column(1), batch.column(2)],
+                names=["style", "hashed", "shares", "kept", "at"])
+
+    found = (rows.select("text", F.col(kept).cast("int"), F.xxhash64("text"))
+                 .mapInArrow(run, "style array<double>, hashed array<short>, shares array<float>, kept int, at long")
+                 .toArrow().sort_by([("at", "ascending"), ("kept", "ascending")]).combine_chunks())
     if not found.num_rows:
-        return np.zeros((0, 0)), np.zeros(0)
-    styles = np.array(found["style"].to_pylist(), float)
-    order = np.lexsort(styles.T)
-    return styles[order], found["kept"].to_numpy()[order]
+        return features(pa.array([], pa.string())), np.zeros(0)
+    style, hashed, shares = (found[c].combine_chunks() for c in ("style", "hashed", "shares"))
+    at = np.append(0, np.cumsum(hashed.value_lengths().to_numpy()))
+    return (Features(style.flatten().to_numpy().reshape(found.num_rows, -1), hashed.flatten().to_numpy().view(np.uint16),
+                     shares.flatten().to_numpy(), at), found["kept"].to_numpy())
 
 
 def fit(labelled: DataFrame, unlabelled: DataFrame, settings: Settings = Settings()) -> Model:
@@ -116,11 +211,10 @@ def fit(labelled: DataFrame, unlabelled: DataFrame, settings: Settings = Setting
 
     The labels' mean estimates the share of good documents. Rows marked 0 serve for nothing else.
     """
-    styles, marks = _measured(labelled, "label")
+    share = labelled.agg(F.avg("label")).first()[0]
+    good, _ = _measured(labelled.where("label = 1"), "label")
     others, _ = _measured(unlabelled.withColumn("one", F.lit(1)), "one")
-    width = style(pa.array([""])).shape[1]
-    return train(styles[marks == 1], others if len(others) else np.zeros((0, width)),
-                 float(marks.mean()) if len(marks) else 0.5, settings)
+    return train(good, others, 0.5 if share is None else float(share), settings)
 
 
 def quality(documents: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -129,7 +223,7 @@ def quality(documents: DataFrame, model: Model, id: str = "doc_id", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(style(batch.column(1))))],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1)))],
                                              names=[id, "score"])
 
     return documents.select(id, text).mapInArrow(run, schema)

@@ -237,6 +237,24 @@ def test_classifiers_learn_from_labels(spark):
     assert len(found) == 601 and all((found[i] >= 0.3) == bool(y) for i, (_, y) in enumerate(rows) if i % 3 == 1)
 
 
+def test_quality_tells_wording_and_repetition(spark):
+    r = random.Random(9)
+    plain = [f"{a}{b}" for a in ("stone", "river", "lamp", "walk") for b in ("", "s", "ing", "er", "ed", "less")]
+
+    def text(i: int) -> str:
+        chosen = [r.choice(plain) for _ in range(60)]
+        # Made-up low quality: one sentence over and over, random letters, search terms.
+        bad = {0: chosen[:10] * 6, 4: ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in chosen],
+               8: r.choices("cheap buy best price online deal discount shop".split(), k=60)}
+        return " ".join(bad.get(i % 12, chosen))
+
+    table = spark.createDataFrame([(i, text(i), int(i % 4 != 0)) for i in range(900)], "doc_id long, text string, label int")
+    learn = table.where("doc_id % 5 != 1")
+    found = {x["doc_id"]: x["score"] for x in quality.quality(table, quality.fit(learn, learn.select("text"))).collect()}
+    right = [(found[i] >= 0.3) == (i % 4 != 0) for i in range(1, 900, 5)]
+    assert sum(right) >= 0.97 * len(right)
+
+
 def test_main_text_of_pages(spark):
     notice = "We use cookies on this site to make it work and to count visits every day"
     pages = [
