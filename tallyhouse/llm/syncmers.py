@@ -39,18 +39,18 @@ def _chosen(words: Column, k: int) -> Column:
     return F.transform(F.array(anchors), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))[0]
 
 
-def sketch(text: Column, k: int = 3, size: int = 64) -> Column:
-    """The ``size`` smallest hashes of the text's anchors, in order; texts that are equal agree."""
-    hashes = F.array_distinct(F.transform(closed_syncmers(text, k), lambda a: a["hash"]))
-    return F.slice(F.array_sort(hashes), 1, size)
+def likeness(a: Column, b: Column) -> Column:
+    """Share of neighbouring anchors that two texts have in common at the same distance, from 0 to 1.
 
-
-def likeness(a: Column, b: Column, size: int = 64) -> Column:
-    """Estimated share of anchors that two sketches' texts have in common, from 0 to 1."""
-    lowest = F.slice(F.array_sort(F.array_union(a, b)), 1, size)
-    return F.size(F.array_intersect(lowest, F.array_intersect(a, b))) / F.size(lowest)
+    a, b: anchors as ``closed_syncmers`` returns them. A text's only anchor counts as a pair by itself.
+    """
+    return F.transform(F.array(F.struct(_pairs(a).alias("a"), _pairs(b).alias("b"))), lambda x: F.size(
+        F.array_intersect(x["a"], x["b"])) / F.size(F.array_union(x["a"], x["b"])))[0]
 
 
-def as_text(sketched: Column) -> Column:
-    """A sketch as a string of 16 hexadecimal digits per hash."""
-    return F.array_join(F.transform(sketched, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+def _pairs(anchors: Column) -> Column:
+    """A hash of each anchor, the next one and the words between their beginnings."""
+    following = F.slice(anchors, F.lit(2), F.greatest(F.size(anchors) - 1, F.lit(0)))
+    pairs = F.zip_with(anchors, following, lambda x, y: F.when(
+        y.isNotNull(), F.xxhash64(x["hash"], y["hash"], y["at"] - x["at"])))
+    return F.when(F.size(anchors) > 1, F.array_compact(pairs)).otherwise(F.transform(anchors, lambda x: x["hash"]))

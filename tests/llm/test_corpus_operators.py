@@ -268,13 +268,23 @@ def test_main_text_of_pages(spark):
 
 
 def test_fingerprints_follow_shared_text(spark, documents, texts):
-    rows = {r["doc_id"]: r["s"] for r in documents.select("doc_id", syncmers.sketch(F.coalesce("text", F.lit(""))).alias("s")).collect()}
+    rows = {r["doc_id"]: r["s"] for r in documents.select("doc_id", syncmers.closed_syncmers(F.coalesce("text", F.lit(""))).alias("s")).collect()}
     assert all(rows.values()) and rows[1004] == rows[1005] and rows[1000] == rows[1001]
-    pair = spark.createDataFrame([(rows[1004], rows[1006]), (rows[1004], rows[1003])], "a array<long>, b array<long>")
+    pair = spark.createDataFrame([(rows[1004], rows[1006]), (rows[1004], rows[1003])], "a array<struct<at:int,hash:long>>, b array<struct<at:int,hash:long>>")
     close, far = [r[0] for r in pair.select(syncmers.likeness(F.col("a"), F.col("b"))).collect()]
     assert close > 0.8 and far == 0
 
 
+def test_fingerprints_show_short_passages_of_long_texts(spark):
+    long = [" ".join(f"{c}{i}" for i in range(20000)) for c in "ab"]
+    passage = " ".join(long[0].split()[7000:7100])
+    rows = [(*long, f"{long[1]} {passage}")]
+    a, b, c = (syncmers.closed_syncmers(F.col(x)) for x in "abc")
+    apart, shared = spark.createDataFrame(rows, "a string, b string, c string").select(
+        syncmers.likeness(a, b), syncmers.likeness(a, c)).first()
+    assert apart == 0 and shared > 0.001
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert not simhash.near_duplicates(nothing).count()
