@@ -267,6 +267,12 @@ def test_main_text_of_pages(spark):
     assert rows == {1: "Ti&tle One two three", 2: "", 3: "", 4: "", **{10 + i: f"Tale{i} is about é{i}" for i in range(4)}}
 
 
+def test_elements_without_end_tags_end_at_the_next():
+    page = ("<article><p class='ad'>Buy<p>One<ul><li class='share'>Send<li>two<ul><li>in</ul></ul><p class='ad'>Buy<hr>three"
+            "<table><tr><td class='ad'>Buy<td>four<tr><td>five</table><dl><dt class='ad'>Buy<dd>six</dl></article>")
+    assert html.page_blocks(page) == (True, ["One", "two", "in", "three", "four", "five", "six"])
+
+
 def test_fingerprints_follow_shared_text(spark, documents, texts):
     rows = {r["doc_id"]: r["s"] for r in documents.select("doc_id", syncmers.closed_syncmers(F.coalesce("text", F.lit(""))).alias("s")).collect()}
     assert all(rows.values()) and rows[1004] == rows[1005] and rows[1000] == rows[1001]
