@@ -25,24 +25,25 @@ def drop_common_lines(documents: DataFrame, id: str = "doc_id", text: str = "tex
     the other lines in their order, joined by line feeds. Keys shorter than ``min_chars`` code
     points never count. The document with the largest id keeps its lines. A null or empty text is
     one empty line. ``id`` names a document: rows that repeat an id count as one document, and each
-    row comes back. Lines are compared by 128 bits of hash; only hashes are shuffled, and the text
+    row comes back without its own common lines. Lines are compared by 128 bits of hash; only hashes are shuffled, and the text
     moves once, to meet the positions of the lines it loses.
     """
     docs = documents.select(F.col(id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    docs = docs.withColumn("_digest", F.xxhash64("_text"))
     keys = F.transform(F.split("_text", "\n", -1), line_key)
     line = F.transform(keys, lambda k, i: F.struct(
         i.alias("at"), F.when(F.length(k) >= min_chars, F.xxhash64(k)).alias("h"),
         F.xxhash64(k, F.lit(1)).alias("g")))
-    lines = settle(docs.select("_id", F.explode(F.filter(line, lambda x: x["h"].isNotNull())).alias("x"))
-                       .select("_id", "x.at", F.struct("x.h", "x.g").alias("line")), "lines")
+    lines = settle(docs.select("_id", "_digest", F.explode(F.filter(line, lambda x: x["h"].isNotNull())).alias("x"))
+                       .select("_id", "_digest", "x.at", F.struct("x.h", "x.g").alias("line")), "lines")
     common = (lines.groupBy("line", "_id").agg(F.count("*").alias("n"))
                    .groupBy("line").agg(F.count("*").alias("documents"), F.sum("n").alias("n"),
                                         F.max("_id").alias("keeper"))
                    .where(F.col("documents") >= min_documents).select("line", "n", "keeper"))
     losses = (join_uneven(lines, settle(common, "lines"), "line", "n")
               .where(F.col("_id") != F.col("keeper"))
-              .groupBy("_id").agg(F.collect_set("at").alias("lost")))
-    whole = docs.join(losses, "_id", "left").withColumn("_lines", F.split("_text", "\n", -1))
+              .groupBy("_id", "_digest").agg(F.collect_set("at").alias("lost")))
+    whole = docs.join(losses, ["_id", "_digest"], "left").withColumn("_lines", F.split("_text", "\n", -1))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("lost"))
     kept = F.when(F.col("lost").isNull(), F.col("_text")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n"))

@@ -102,6 +102,13 @@ def test_common_lines_leave_all_but_the_largest_id(documents, texts):
             len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    common = "a line that many documents share"
+    rows = [(1, f"{common}\nfirst"), (1, f"second\n{common}"), (2, common), (3, common)]
+    found = linededup.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["kept"]) for r in found) == [(1, "first"), (1, "second"), (2, ""), (3, common)]
+
+
 def test_mix_meets_targets_and_repeats_nothing_thrice(documents, texts):
     known, mix = mixing.mix_sources(documents, block_words=8)
     rows = {r["doc_id"]: r for r in known.collect()}
