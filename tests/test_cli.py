@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tallyhouse.__main__ import main
 
-from conftest import landing_root
+from landing_areas import landing_root
 
 
 def test_query_command_prints_the_result(spark, capsys):

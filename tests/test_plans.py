@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import queries
 
-from conftest import landing_root
+from landing_areas import landing_root
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
 

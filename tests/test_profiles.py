@@ -8,7 +8,7 @@ import duckdb
 
 from tallyhouse import queries
 
-from conftest import landing_root
+from landing_areas import landing_root
 
 
 def test_distinct_estimates_within_five_percent(spark):
