@@ -123,7 +123,7 @@ class Encoder:
 
     The vocabulary's pre-tokenizer starts a new token at a space before a visible character and at a
     single line feed, so a text's ids are those of its words, each with the space or line feed before
-    it. Texts with other white space, or with what may be a special token, are encoded whole.
+    it. Texts with any other white space, or with what may be a special token, are encoded whole.
     """
 
     def __init__(self, path: str, remembered: int = 250_000):
@@ -192,8 +192,10 @@ class Encoder:
         for text in texts:
             lines = f"\n{text or ''}".replace(_LINE, " \n")[1:]
             words = lines.split(" ")
-            plain = not ("  " in lines or "\n " in lines or lines[-1] in " \n" or "<|" in lines)
-            split.append(words if plain and len(words) == len(lines.split()) else None)
+            visible = lines.split()
+            plain = (len(words) == len(visible) and "<|" not in lines
+                     and sum(map(len, visible)) + len(words) - 1 + lines.count(_LINE) == len(lines))
+            split.append(words if plain else None)
         whole = iter(self._ids([t or "" for t, words in zip(texts, split) if words is None]))
         self._learn(list(set().union(*filter(None, split)).difference(self.known)))
         known = self.known

@@ -190,6 +190,15 @@ def test_odd_texts_are_encoded_as_by_the_library():
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_any_white_space_is_encoded_as_by_the_library():
+    r = random.Random(12)
+    pool = [*"abX09.,!'- \n\t\xa0\u3000\u2009\x1c\x85\r", " ", " ", "\n", "  ", "é", "ß", "ª", "²", "中文", "\u0301", "\u200b", "<|endoftext|>", "'s"]
+    made = ["\xa0\xa0Indented start", *("".join(r.choices(pool, k=r.randrange(9))) for _ in range(20000))]
+    encoder = wavelet.Encoder(wavelet.default_tokenizer())
+    whole = encoder.tokenizer.encode_batch_fast(made, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder(made)] == [e.ids for e in whole]
+
+
 def test_language_model_counts_and_improves(spark):
     r = random.Random(4)
     tongues = [[f"{c}{i}" for i in range(300)] + [c] * 60 for c in ("le", "der")]
