@@ -36,12 +36,12 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows whose text column holds a few megabytes.
+def pieces(batches: Iterator[pa.RecordBatch], text: int, size: int = _PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows whose text column holds about ``size`` bytes.
 
     A longer single text comes alone. This bounds the memory of numpy work on each piece.
     """
     for batch in batches:
-        rows = max(1, int(_PIECE_BYTES * batch.num_rows / max(1, batch.column(text).nbytes)))
+        rows = max(1, int(size * batch.num_rows / max(1, batch.column(text).nbytes)))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)

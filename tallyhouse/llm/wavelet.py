@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from string import punctuation
@@ -116,6 +117,21 @@ class WaveletMatrix:
 
 
 _LINE = "\n"
+#: Characters encoded at once. No token reaches from one word over a space into the next.
+AT_ONCE = 1 << 20
+_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+
+
+def text_parts(text: str) -> Iterator[str]:
+    """The text in parts that end between words; joined by spaces they are the text.
+
+    A text without a space between letters or digits stays whole.
+    """
+    at = 0
+    while len(text) - at > AT_ONCE and (cut := _BETWEEN_WORDS.search(text, at + AT_ONCE)):
+        yield text[at : cut.start()]
+        at = cut.end()
+    yield text[at:]
 
 
 class Encoder:
@@ -124,13 +140,15 @@ class Encoder:
     The vocabulary's pre-tokenizer starts a new token at a space before a visible character and at a
     single line feed, so a text's ids are those of its words, each with the space or line feed before
     it. Texts with any other white space, or with what may be a special token, are encoded whole.
+    With ``plain`` the names of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 250_000, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.tokenizer.encode_special_tokens = plain
         self.line, = self._ids([_LINE])[0].tolist()
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -183,30 +201,39 @@ class Encoder:
             for word, begin, end in zip(some, (4 * begins).tolist(), ends, strict=True):
                 self.known[word] = raw[begin if word[0] == _LINE else begin + 4 : end]
 
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Each text's ids; null counts as empty."""
+    def __call__(self, texts: list[str | None], lead: str = "") -> list[np.ndarray]:
+        """Each text's ids; null counts as empty. ``lead``, a space or nothing, comes before each text."""
+        if any(len(t or "") > AT_ONCE for t in texts):
+            return [self._long(t, lead) if len(t or "") > AT_ONCE else self._short([t], lead)[0] for t in texts]
+        return self._short(texts, lead)
+
+    def _long(self, text: str, lead: str) -> np.ndarray:
+        """Ids of a text that is encoded part by part."""
+        return np.concatenate([self._short([part], " " if i else lead)[0] for i, part in enumerate(text_parts(text))])
+
+    def _short(self, texts: list[str | None], lead: str) -> list[np.ndarray]:
         if len(self.known) > self.remembered:
             self.known.clear()
             self.parts.clear()
         split: list[list[str] | None] = []
         for text in texts:
-            lines = f"\n{text or ''}".replace(_LINE, " \n")[1:]
+            lines = (text or "").replace(_LINE, " \n") if lead else f"\n{text or ''}".replace(_LINE, " \n")[1:]
             words = lines.split(" ")
             visible = lines.split()
             plain = (len(words) == len(visible) and "<|" not in lines
                      and sum(map(len, visible)) + len(words) - 1 + lines.count(_LINE) == len(lines))
             split.append(words if plain else None)
-        whole = iter(self._ids([t or "" for t, words in zip(texts, split) if words is None]))
+        whole = iter(self._ids([lead + (t or "") for t, words in zip(texts, split) if words is None]))
         self._learn(list(set().union(*filter(None, split)).difference(self.known)))
-        known = self.known
+        known, first = self.known, 0 if lead else 1
         return [next(whole) if words is None
-                else np.frombuffer(b"".join([known[w] for w in words]), np.uint32)[1:] for words in split]
+                else np.frombuffer(b"".join([known[w] for w in words]), np.uint32)[first:] for words in split]
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The process's encoder for a tokenizer file."""
-    return Encoder(path)
+    return Encoder(path, plain=plain)
 
 
 def write_shards(documents: DataFrame, path: str, tokenizer: str, id: str = "doc_id", text: str = "text",
