@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import pieces, table
-from tallyhouse.llm.wavelet import default_tokenizer, encoder, text_parts
+from tallyhouse.llm.wavelet import Encoder, default_tokenizer, text_parts
 from tallyhouse.session import settle
 
 #: Id pairs whose counts are sent to every task, at most; they take about 16 bytes each.
@@ -60,7 +60,7 @@ class PieceEncoder:
     one space between them have ids of their own; other texts are encoded whole.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 100_000):
         from sentencepiece import SentencePieceProcessor
 
         self.model, self.remembered = SentencePieceProcessor(model_file=path), remembered
@@ -89,8 +89,8 @@ class Aligner:
     links (each A id * size of B + B id) and the text that it spells, null if the two spell different ones.
     """
 
-    def __init__(self, path_a: str, path_b: str, remembered: int = 250_000):
-        self.encode_a, self.encode_b = encoder(path_a, plain=True), PieceEncoder(path_b)
+    def __init__(self, path_a: str, path_b: str, remembered: int = 100_000):
+        self.encode_a, self.encode_b = Encoder(path_a, remembered, plain=True), PieceEncoder(path_b, remembered)
         tokenizer, model = self.encode_a.tokenizer, self.encode_b.model
         special = tokenizer.get_added_tokens_decoder()
         self.size_a, self.size_b = tokenizer.get_vocab_size(), model.vocab_size()
@@ -208,7 +208,7 @@ def align(documents: DataFrame, path_a: str, path_b: str, id: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = aligner(path_a, path_b)
-        for batch in pieces(batches, 1, 2 << 20):
+        for batch in pieces(batches, 1, 1 << 20):
             rows = work(batch.column(1).to_pylist())
             links = np.frombuffer(b"".join([r.links for r in rows]), work.number)
             at = np.cumsum([0, *(len(r.links) // links.itemsize for r in rows)])
