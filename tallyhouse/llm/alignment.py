@@ -10,6 +10,7 @@ carry embeddings from one vocabulary to the other.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import pieces, table
-from tallyhouse.llm.wavelet import Encoder, default_tokenizer, text_parts
+from tallyhouse.llm.wavelet import default_tokenizer, text_parts
 from tallyhouse.session import settle
 
 #: Id pairs whose counts are sent to every task, at most; they take about 16 bytes each.
@@ -43,6 +44,39 @@ def _bytes_of_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+#: Where a byte-level vocabulary may cut a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class ByteEncoder:
+    """Token ids by a byte-level BPE file in which ids follow the order of the merges.
+
+    Such a file can be run by rank, which is several times faster than by its list of merges. The names of
+    special tokens are ordinary text.
+    """
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        vocabulary, special = content["model"]["vocab"], {t["content"] for t in content["added_tokens"]}
+        merges = [m if isinstance(m, list) else m.split(" ") for m in content["model"]["merges"]]
+        order = [vocabulary["".join(m)] for m in merges]
+        if order != sorted(order):
+            raise ValueError(f"{path}: ids do not follow the order of the merges")
+        self.size = max(vocabulary.values()) + 1
+        self.spelt = [b""] * self.size
+        for token, i in vocabulary.items():
+            if token not in special:
+                self.spelt[i] = byte_level(token)
+        self.encoding = Encoding("file", pat_str=_SPLIT, special_tokens={},
+                                 mergeable_ranks={token: i for i, token in enumerate(self.spelt) if token})
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(self.encoding.encode_ordinary(t), np.uint32) for t in texts]
+
+
 @dataclass(frozen=True)
 class Aligned:
     """One text's tokens and how they meet; a text without tokens has zeros and nothing else."""
@@ -60,7 +94,7 @@ class PieceEncoder:
     one space between them have ids of their own; other texts are encoded whole.
     """
 
-    def __init__(self, path: str, remembered: int = 100_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
         self.model, self.remembered = SentencePieceProcessor(model_file=path), remembered
@@ -89,14 +123,12 @@ class Aligner:
     links (each A id * size of B + B id) and the text that it spells, null if the two spell different ones.
     """
 
-    def __init__(self, path_a: str, path_b: str, remembered: int = 100_000):
-        self.encode_a, self.encode_b = Encoder(path_a, remembered, plain=True), PieceEncoder(path_b, remembered)
-        tokenizer, model = self.encode_a.tokenizer, self.encode_b.model
-        special = tokenizer.get_added_tokens_decoder()
-        self.size_a, self.size_b = tokenizer.get_vocab_size(), model.vocab_size()
-        self.spelt = [b"" if i in special else byte_level(tokenizer.id_to_token(i)) for i in range(self.size_a)]
-        self.spelt += [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
-                       for i, piece in enumerate(self.encode_b.pieces)]
+    def __init__(self, path_a: str, path_b: str, remembered: int = 200_000):
+        self.encode_a, self.encode_b = ByteEncoder(path_a), PieceEncoder(path_b, remembered)
+        model = self.encode_b.model
+        self.size_a, self.size_b = self.encode_a.size, model.vocab_size()
+        self.spelt = self.encode_a.spelt + [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
+                                            for i, piece in enumerate(self.encode_b.pieces)]
         self.lengths = np.array([len(t) for t in self.spelt])
         self.spaced = np.array([t[:1] == b" " for t in self.spelt])
         self.written = [f"{i}{end}" for size in (self.size_a, self.size_b) for i in range(size) for end in ",|;\n"]
@@ -110,7 +142,7 @@ class Aligner:
         found = [Aligned()] * len(texts)
         if not parts:
             return found
-        both = [self.encode_a([p for _, p in parts], lead=" "),
+        both = [self.encode_a([f" {p}" for _, p in parts]),
                 [ids + np.uint32(self.size_a) for ids in self.encode_b([p for _, p in parts])]]
         raw = [f" {p}".encode() for _, p in parts]
         # Parts of another length are altered; without them, both vocabularies' tokens keep in step.

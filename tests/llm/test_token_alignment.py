@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tallyhouse.llm import alignment, wavelet
 from tallyhouse.llm.wavelet import default_tokenizer
@@ -15,7 +16,10 @@ from tallyhouse.session import settle
 
 @pytest.fixture(scope="module")
 def aligner():
-    return alignment.aligner(default_tokenizer(), alignment.default_pieces())
+    found = alignment.aligner(default_tokenizer(), alignment.default_pieces())
+    found.library = Tokenizer.from_file(default_tokenizer())
+    found.library.encode_special_tokens = True
+    return found
 
 
 def plainly(aligner, text: str | None) -> tuple[int, int, str, list[int]]:
@@ -23,7 +27,7 @@ def plainly(aligner, text: str | None) -> tuple[int, int, str, list[int]]:
     if not text:
         return 0, 0, "", []
     sides = []
-    for ids, size in ((aligner.encode_a.tokenizer.encode(f" {text}", add_special_tokens=False).ids, 0),
+    for ids, size in ((aligner.library.encode(f" {text}", add_special_tokens=False).ids, 0),
                       (aligner.encode_b.model.encode(text), aligner.size_a)):
         at, tokens = 0, []
         for i in ids:
@@ -44,7 +48,8 @@ def plainly(aligner, text: str | None) -> tuple[int, int, str, list[int]]:
 def odd_texts() -> list[str | None]:
     r = random.Random(3)
     pool = [*"abXYZ019.,!'- \n\t\xa0▁　", "  ", " ", " ", " ", "é", "ß", "中文", "🙂", "<|endoftext|>", "<s>", "<0x41>", "'s",
-            "re", "ing", "the", " unbelievable", "\x00", "﻿", "ａ"]
+            "re", "ing", "the", " unbelievable", "\x00", "﻿", "ａ",
+            "ǅ", "ª", "²", "\u0301", "\u200b", "\x1c", "\x85", "\u2009", "ा", "𝒳", "\ua7f6"]
     return [None, "", "the same", "the same", *("".join(r.choices(pool, k=r.randrange(14))) for _ in range(3000))]
 
 
