@@ -40,6 +40,8 @@ class Settings:
 #: Words and runs of bytes are hashed into this many weights.
 HASHED = 1 << 16
 _RUN = 5
+#: Bytes, or words, whose hashes are held at once. A text takes about 20 bytes of memory per byte beside them.
+_BLOCK = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,8 @@ def style(raw: np.ndarray, at: np.ndarray, words: Words) -> np.ndarray:
     counts = np.bincount(words.texts, minlength=n)
 
     def of_bytes(kind: np.ndarray) -> np.ndarray:
-        sums = np.append(0, np.cumsum(kind[raw], dtype=np.int64))
-        return (sums[at[1:]] - sums[at[:-1]]) / size
+        sums = np.add.reduceat(np.append(kind[raw], False), at[:-1], dtype=np.int64) if n else np.zeros(0)
+        return np.where(np.diff(at) > 0, sums, 0) / size
 
     def of_words(kind: np.ndarray) -> np.ndarray:
         return np.bincount(words.texts[kind], minlength=n) / np.maximum(counts, 1)
@@ -98,27 +100,38 @@ def style(raw: np.ndarray, at: np.ndarray, words: Words) -> np.ndarray:
     return np.column_stack([*measures, *map(np.sqrt, measures)])
 
 
-def _hashed(raw: np.ndarray, at: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every word and three-byte run of all texts, hashed, and the text of each; words come first."""
-    texts = np.repeat(np.arange(len(at) - 1, dtype=np.int32), np.diff(at))
-    whole = texts[:-2] == texts[2:]
-    b = raw.astype(np.uint32)
-    runs = (b[:-2] << np.uint32(16) | b[1:-1] << np.uint32(8) | b[2:])[whole] * np.uint32(0x9E3779B1)
-    return (np.concatenate([(words.hashes >> np.uint64(48)).astype(np.uint16), (runs >> np.uint32(16)).astype(np.uint16)]),
-            np.concatenate([words.texts.astype(np.int32), texts[:-2][whole]]))
+def _hashed(raw: np.ndarray, at: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of every word and of every three-byte run of all texts, a block at a time.
+
+    With each block come the text of each of its hashes, and how much one counts in each text: the words of a
+    text together count 1, and so do its runs.
+    """
+    n = len(at) - 1
+    share = 1 / np.bincount(words.texts, minlength=n).clip(1)
+    for low in range(0, len(words.hashes), _BLOCK):
+        part = slice(low, low + _BLOCK)
+        yield (words.hashes[part] >> np.uint64(48)).astype(np.uint16), words.texts[part], share
+    share = 1 / (np.diff(at) - 2).clip(1)
+    for low in range(0, len(raw) - 2, _BLOCK):
+        b = raw[low : low + _BLOCK + 2].astype(np.uint32)
+        texts = np.repeat(np.arange(n), np.diff(at.clip(low, low + len(b))))
+        whole = texts[:-2] == texts[2:]
+        runs = (b[:-2] << np.uint32(16) | b[1:-1] << np.uint32(8) | b[2:])[whole] * np.uint32(0x9E3779B1)
+        yield (runs >> np.uint32(16)).astype(np.uint16), texts[:-2][whole], share
 
 
 def features(column: pa.Array) -> Features:
     """What the model learns from; a text's words have shares that add up to 1, and so do its byte runs."""
     raw, at = text_bytes(column)
     words = hash_runs(raw, at)
-    found, texts = _hashed(raw, at, words)
-    n, first = len(at) - 1, len(words.hashes)
-    share = np.concatenate([1 / np.bincount(t, minlength=n).clip(1)[t] for t in (texts[:first], texts[first:])])
-    keys, place = np.unique(texts.astype(np.int64) << 16 | found, return_inverse=True)
+    found = [(np.zeros(0, np.int64), np.zeros(0))]
+    for hashes, texts, share in _hashed(raw, at, words):
+        keys, count = np.unique(texts.astype(np.int64) << 16 | hashes, return_counts=True)
+        found.append((keys, count * share[keys >> 16]))
+    keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
     return Features(style(raw, at, words), (keys & 0xFFFF).astype(np.uint16),
-                    np.bincount(place, share, len(keys)).astype(np.float32),
-                    np.searchsorted(keys, np.arange(n + 1) << 16))
+                    np.bincount(place, np.concatenate([x for _, x in found]), len(keys)).astype(np.float32),
+                    np.searchsorted(keys, np.arange(len(at)) << 16))
 
 
 @dataclass(frozen=True)
@@ -133,11 +146,8 @@ class Model:
         raw, at = text_bytes(column)
         words = hash_runs(raw, at)
         z = (style(raw, at, words) - self.mean) / self.scale @ self.weights + self.bias
-        found, texts = _hashed(raw, at, words)
-        first = len(words.hashes)
-        for part in (slice(0, first), slice(first, None)):
-            t = texts[part]
-            z += np.bincount(t, self.hashed[found[part]], len(z)) / np.bincount(t, minlength=len(z)).clip(1)
+        for hashes, texts, share in _hashed(raw, at, words):
+            z += np.bincount(texts, self.hashed[hashes], len(z)) * share
         return _logistic(z)
 
 
@@ -187,7 +197,7 @@ def train(good: Features, unlabelled: Features, prior: float, settings: Settings
 def _measured(rows: DataFrame, kept: str) -> tuple[Features, np.ndarray]:
     """Features and the ``kept`` column of a bounded number of rows, measured on the executors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 0):
+        for batch in pieces(batches, 0, 2 << 20):
             x = features(batch.column(0))
             at = pa.array(x.at, pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -222,7 +232,7 @@ def quality(documents: DataFrame, model: Model, id: str = "doc_id", text: str =
     schema = documents.select(id).withColumn("score", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 1):
+        for batch in pieces(batches, 1, 2 << 20):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1)))],
                                              names=[id, "score"])
 
