@@ -12,7 +12,8 @@ The driver only ever holds batch dates, file verdict counts and one row of count
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tallyhouse.feeds import FEEDS
 from tallyhouse.plans import checks, history, marts
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.warehouse import COUNTER_COLUMNS, FACT_COLUMNS, Settings, apply_batches
+from tallyhouse.session import together
 from tallyhouse.sources import landing
 
 NO_VALID_FILES = "No valid files found"
@@ -97,11 +99,13 @@ class DailyJob:
             feeds = {name: df.where(F.col("batch_date").isin(*dates)) for name, df in feeds.items()}
         return landing.file_verdicts(files, feeds)
 
+    def pending_files(self, cutoff: dt.datetime | None = None) -> DataFrame:
+        """Feed files delivered by ``cutoff`` that no committed batch has applied, whatever their date."""
+        return landing.delivered_files(self.area.feed_files(), cutoff, self.store.applied_files())
+
     def pending(self, cutoff: dt.datetime | None = None) -> list[dt.date]:
-        committed = self.store.committed_dates()
-        committed_df = self.spark.createDataFrame([(d,) for d in committed], "batch_date date")
-        rows = landing.pending_batches(self.area.feed_files(), cutoff, committed_df).collect()
-        return [r["batch_date"] for r in rows]
+        """Batch dates with such files, oldest first."""
+        return [r["batch_date"] for r in landing.pending_batches(self.pending_files(cutoff)).collect()]
 
     # ---- one commit -----------------------------------------------------------------------
 
@@ -135,11 +139,11 @@ class DailyJob:
             landed = history.landed_rows(self.area, v, accepted) if accepted else None
             if accepted:
                 prior = self.store.read_state()
-                newest = max(self.store.committed_dates(), default=accepted[0])
+                committed = self.store.committed_dates()
                 writer = _WriteBack(self.store, commit_id)
                 held.append(writer.release)
                 run = apply_batches(self.spark, landed, prior, accepted, self.settings,
-                                    materialize=writer, out_of_order=accepted[0] < newest)
+                                    materialize=writer, out_of_order=bool(committed) and accepted[0] <= committed[-1])
                 held.append(run.release)
                 self._write_run(commit_id, run, landed)
                 self._check_strict(run)
@@ -208,11 +212,10 @@ class DailyJob:
         """Raw landings, rejects and ignored lines; the warehouse tables were written while
         the run was computed (see ``_WriteBack``)."""
         w = self.store.write_partition
-        for name, df in landed.items():
-            w(f"raw_{FEEDS[name].name}", commit_id, df, "batch_date")
-        for name, df in run.rejects.items():
-            w(f"{name}_rejects", commit_id, df)
-        w("sales_ignored", commit_id, run.ignored_sales)
+        together({"sales_ignored": partial(w, "sales_ignored", commit_id, run.ignored_sales),
+                  **{f"raw_{name}": partial(w, f"raw_{name}", commit_id, df, "batch_date") for name, df in landed.items()},
+                  **{f"{name}_rejects": partial(w, f"{name}_rejects", commit_id, df) for name, df in run.rejects.items()},
+                  **{f"{name}_late": partial(w, f"{name}_late", commit_id, df) for name, df in run.late_changes.items()}})
 
     def _write_manifest(self, commit_id: int, verdicts: DataFrame,
                         landed: dict[str, DataFrame] | None) -> None:
@@ -259,13 +262,23 @@ class DailyJob:
         """Apply every pending date oldest first, each as a commit of its own; stop at the first
         failure, so that later dates are not attempted.  True if all are done."""
         self.record_ignored()
-        for date in self.pending(cutoff):
-            try:
-                self.apply([date], before_publish=before_publish)
-            except BatchFailed:
-                return False
+        try:
+            for _ in self.run_pending(cutoff, before_publish):
+                pass
+        except BatchFailed:
+            return False
         return True
 
+    def run_pending(self, cutoff: dt.datetime | None = None,
+                    before_publish: Callable[[list[dt.date]], None] | None = None) -> Iterator[dict]:
+        """Apply the files that wait, date by date, and yield each date's audit row.
+
+        Only files that no batch has applied are taken, so files that reach a loaded date later are added to it.
+        """
+        for date in self.pending(cutoff):
+            files = self.pending_files(cutoff).where(F.col("batch_date") == F.lit(date))
+            yield from self.apply([date], files.select("file_path"), before_publish)
+
     def initial_build(self) -> list[dict]:
         """Apply the earliest pending date to an empty warehouse and reconcile the result."""
         if self.store.commits():
@@ -305,15 +318,16 @@ class DailyJob:
 
     def audit_log(self) -> DataFrame:
         return self.store.audit_log().select(
-            "batch_id", "batch_date", "status", *COUNTER_COLUMNS, "error_message",
-            "started_at", "finished_at")
+            "batch_id", "batch_date", "status", *[F.col(c).try_cast("int").alias(c) for c in COUNTER_COLUMNS],
+            "error_message", "started_at", "finished_at")
 
     def status(self) -> DataFrame:
         """Every attempt, newest batch date and start first, with its duration."""
         log = self.store.audit_log()
         return (log.select("batch_date", "status", "started_at", "finished_at",
                            (F.col("finished_at") - F.col("started_at")).alias("duration"),
-                           "sales_rows_appended", "fact_rows_appended", "error_message")
+                           *[F.col(c).try_cast("int").alias(c) for c in ("sales_rows_appended", "fact_rows_appended")],
+                           "error_message")
                    .orderBy(F.col("batch_date").desc(), F.col("started_at").desc()))
 
     def results(self) -> DataFrame:
@@ -354,6 +368,19 @@ class DailyJob:
         if self._published:
             self.publish_views()
 
+    def late_changes(self, feed: str) -> DataFrame | None:
+        """Product or customer rows that came after a newer change of the same key, for review.
+
+        They are not in the history; None if no batch came late.  Rows of a replayed batch, whose versions the
+        history holds, are left out.
+        """
+        rows, state = self.store.read_committed(f"{feed}_late"), self.store.read_state()
+        if rows is None or state is None:
+            return None
+        key = FEEDS[feed].key
+        known = getattr(state, f"dim_{feed}").select(key, F.col("opened_batch").alias("batch_date"))
+        return rows.join(known, [key, "batch_date"], "left_anti")
+
     def manifest(self) -> DataFrame:
         m = self.store.manifest()
         return m.select("file_path", "batch_date", "disposition", "reason", "landed_rows",

@@ -131,6 +131,12 @@ class WarehouseStore:
         appends = {t: self.read_committed(t, sorted(set(with_state))) for t in APPENDS}
         return Warehouse(**snaps, **appends)
 
+    def applied_files(self) -> DataFrame:
+        """``file_path`` of every file that a committed batch has applied, and that batch's ``recorded_seq``."""
+        listed = self.read_committed("manifest")
+        return (self.spark.createDataFrame([], "file_path string, recorded_seq bigint") if listed is None
+                else listed.select("file_path", "recorded_seq"))
+
     def manifest(self) -> DataFrame | None:
         ids = sorted({c.commit_id for c in self.commits()} | {IGNORED_PARTITION})
         m = self.read_committed("manifest", ids)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS
-from tallyhouse.plans.warehouse import BatchRun, Settings, apply_batches
+from tallyhouse.plans.warehouse import BatchRun, Settings, Staged, apply_batches, stage_master, stage_sales
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources import landing
 
@@ -57,6 +57,7 @@ class Build:
 
 _BUILDS: dict[tuple, Build] = {}
 _LANDINGS: dict[tuple, tuple] = {}
+_STAGED: dict[tuple, tuple[Staged, list[DataFrame]]] = {}
 
 
 def landed_rows(area: landing.LandingArea, verdicts: DataFrame,
@@ -91,6 +92,17 @@ def landing_of(spark: SparkSession, root: str) -> tuple[landing.LandingArea, Dat
     return _LANDINGS[key]
 
 
+def staged(spark: SparkSession, root: str, feed: str) -> Staged:
+    """One feed of the landing area at ``root`` after the staging rules, without the rest of the warehouse."""
+    key = (id(spark), root, feed)
+    if key not in _STAGED:
+        landed = landing_of(spark, root)[2][feed]
+        m = WrittenStages(spark, scratch_folder(spark, f"staged-{feed}"))
+        done = stage_sales(landed, None, m) if feed == "sales" else stage_master(FEEDS[feed], landed, None, m)
+        _STAGED[key] = done, m.cached
+    return _STAGED[key][0]
+
+
 def build(spark: SparkSession, root: str, settings: Settings = Settings()) -> Build:
     """The full build over the landing area at ``root``; reused within a session.
 
@@ -102,7 +114,8 @@ def build(spark: SparkSession, root: str, settings: Settings = Settings()) -> Bu
     area, verdicts, landed = landing_of(spark, root)
     dates = accepted_dates(verdicts)
     stages = WrittenStages(spark, scratch_folder(spark, "build"))
-    run = apply_batches(spark, landed, None, dates, settings, materialize=stages)
+    ready = {feed: _STAGED[id(spark), root, feed][0] for feed in FEEDS if (id(spark), root, feed) in _STAGED}
+    run = apply_batches(spark, landed, None, dates, settings, materialize=stages, staged=ready)
     run.cached.extend(stages.cached)
     b = Build(area=area, verdicts=verdicts, landed=landed, dates=dates, run=run)
     _BUILDS[key] = b
@@ -115,5 +128,9 @@ def forget() -> None:
         b.run.release()
     for _, verdicts, _ in _LANDINGS.values():
         verdicts.unpersist()
+    for _, cached in _STAGED.values():
+        for df in cached:
+            df.unpersist()
+    _STAGED.clear()
     _BUILDS.clear()
     _LANDINGS.clear()

@@ -8,6 +8,7 @@ aggregation (or one unpivot) so a feed is scanned once per check, never once per
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -265,17 +266,27 @@ def kyc_length_profile(customers: DataFrame) -> DataFrame:
 def amount_identity_check(sales: DataFrame, n: int = 50) -> DataFrame:
     """Up to ``n`` rows whose well-formed amounts break net = gross - discount + tax by > 1.
 
-    Amounts of up to 28 digits before the point are computed exactly.  A row with a longer one can't
-    be a real sale and is listed too; ``calculated_net`` is NULL where it doesn't fit its type.
+    Whole and fractional parts are summed apart, which is exact for amounts of up to 36 digits before the
+    point and 28 after it.  A row with a longer one can't be a real sale and is listed too;
+    ``calculated_net`` is NULL where it doesn't fit its type.
     """
     names = ("gross_amount", "discount_amount", "tax_amount", "net_amount")
     ok = F.lit(True)
     for c in names:
         ok = ok & F.coalesce(F.col(c).rlike(text.UDEC), F.lit(False))
-    g, d, t, net = [F.col(c).try_cast("decimal(38,10)") for c in names]
-    calculated = F.try_add(F.try_subtract(g, d), t)
-    off = F.try_subtract(calculated, net)
-    return (sales.where(ok).where(F.coalesce(F.abs(off) > 1, F.lit(True)))
+
+    def total(part: Callable[[str], Column]) -> tuple[Column, Column]:
+        """gross - discount + tax, and what net leaves of it."""
+        g, d, t, net = map(part, names)
+        calculated = g - d + t
+        return calculated, calculated - net
+
+    whole, off = total(lambda c: F.get(F.split(c, r"\."), F.lit(0)).try_cast("decimal(36,0)"))
+    rest, off_rest = total(lambda c: F.concat(F.lit("0."), F.coalesce(F.get(F.split(c, r"\."), F.lit(1)), F.lit("0")))
+                           .try_cast("decimal(29,28)"))
+    far = (F.abs(off) > 4) | (F.abs(off.try_cast("decimal(2,0)") + off_rest) > 1)
+    calculated = whole.try_cast("decimal(26,0)") + rest.cast("decimal(12,10)")
+    return (sales.where(ok).where(F.coalesce(far, F.lit(True)))
             .withColumn("calculated_net", calculated.try_cast("decimal(30,10)"))
             .orderBy("source_file", "line_no").limit(n)
             .select("source_file", "line_no", "sales_id", *names, "calculated_net"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from tallyhouse.operators.lookup import DEFAULT_SIZING, JoinSizing, lookup
 from tallyhouse.operators.quarantine import REASON
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans import staging
+from tallyhouse.session import together
 
 MASTER_FEEDS: tuple[Feed, ...] = (STORE, PRODUCT, CUSTOMER)
 Materialize = Callable[[str, DataFrame], DataFrame]
@@ -79,6 +81,7 @@ class BatchRun:
     dim_deltas: dict[str, DataFrame]    # new versions / keys per dimension
     counters: DataFrame                 # one row per batch date with landed rows
     ignored_sales: DataFrame            # valid lines ignored because their id was already staged
+    late_changes: dict[str, DataFrame]  # product and customer rows set aside, if batches are out of order
     cached: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
@@ -134,26 +137,54 @@ def _upsert(prior: DataFrame | None, kept: DataFrame, key: str, columns: Sequenc
     return prior.select(*columns).join(latest.select(key), key, "left_anti").unionByName(latest)
 
 
-class LateChange(ValueError):
-    """A master row changes a key that a newer batch has already changed."""
+TRACKED = {"product": dims.PRODUCT_TRACKED, "customer": dims.CUSTOMER_TRACKED}
 
 
-def _refuse_late_changes(prior: Warehouse, kept: dict[str, DataFrame]) -> None:
-    """Fail if a product or customer row, older than the staged one, differs from it.
+def _late(kept: DataFrame, prior: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """``kept`` with ``_late``: whether a batch at least as new has already staged the key differently.
 
-    Its version would have to be slipped into a history that facts already refer to.
+    Such a row's version would have to be slipped into a history that facts already refer to.
     """
-    for name, tracked in (("product", dims.PRODUCT_TRACKED), ("customer", dims.CUSTOMER_TRACKED)):
-        key = FEEDS[name].key
-        attributes = F.struct(*[F.col(c) for c in tracked])
-        staged = prior.stage(name).select(key, F.col("updated_batch").alias("_staged"),
-                                          attributes.alias("_attributes"))
-        late = (kept[name].join(staged, key)
-                          .where((F.col("batch_date") < F.col("_staged"))
-                                 & ~attributes.eqNullSafe(F.col("_attributes")))
-                          .select(key, "batch_date", "_staged").first())
-        if late is not None:
-            raise LateChange(f"{name} {late[0]} of {late[1]} arrives after its change of {late[2]}")
+    attributes = F.struct(*[F.col(c) for c in tracked])
+    staged = prior.select(key, F.col("updated_batch").alias("_staged"), attributes.alias("_attributes"))
+    differs = (F.col("batch_date") <= F.col("_staged")) & ~attributes.eqNullSafe(F.col("_attributes"))
+    return (kept.join(staged, key, "left").withColumn("_late", F.coalesce(differs, F.lit(False)))
+                .drop("_staged", "_attributes"))
+
+
+@dataclass
+class Staged:
+    """One feed's rows after the staging rules."""
+
+    marked: DataFrame                # every landed row with its reject reason, if any
+    kept: DataFrame                  # typed rows that the run stages
+    table: DataFrame                 # the staged table after the run
+    late: DataFrame | None = None    # typed rows set aside because a newer batch came first
+
+
+def stage_master(feed: Feed, landed: DataFrame, prior: DataFrame | None, m: Materialize,
+                 out_of_order: bool = False) -> Staged:
+    """Stage one master feed on top of ``prior``, its staged table before the run."""
+    marked = m(f"marked_{feed.name}", _mark_master(feed, landed, m))
+    kept, late = staging.typed(feed, marked.where("is_first")), None
+    if out_of_order and prior is not None and feed.name in TRACKED:
+        judged = m(f"judged_{feed.name}", _late(kept, prior, feed.key, TRACKED[feed.name]))
+        kept, late = judged.where("NOT _late").drop("_late"), judged.where("_late").drop("_late")
+    table = m(f"stage_{feed.name}", _upsert(prior, kept, feed.key, staging.STAGE_COLUMNS[feed.name]))
+    return Staged(marked, kept, table, late)
+
+
+def stage_sales(landed: DataFrame, prior: DataFrame | None, m: Materialize) -> Staged:
+    """Stage the sales lines that ``prior``, the ledger before the run, doesn't hold."""
+    marked = m("marked_sales", _classify_sales(landed, prior, m))
+    new = m("stage_sales", staging.typed(SALES, marked.where(F.col("status") == "staged")))
+    return Staged(marked, new, new if prior is None else prior.unionByName(new))
+
+
+def feed_rejects(feed: Feed, staged: Staged) -> DataFrame:
+    """The rows of one feed that staging rejected, with their reasons."""
+    rejected = F.col("status") == "rejected" if feed is SALES else F.col(REASON).isNotNull()
+    return staging.reject_projection(feed, staged.marked.where(rejected))
 
 
 def _max_key(prior: DataFrame | None, key: str) -> int:
@@ -307,7 +338,8 @@ class Persisting:
 
 def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Warehouse | None,
                   dates: Sequence[dt.date], settings: Settings = Settings(),
-                  materialize: Materialize | None = None, out_of_order: bool = False) -> BatchRun:
+                  materialize: Materialize | None = None, out_of_order: bool = False,
+                  staged: dict[str, Staged] | None = None) -> BatchRun:
     """Apply the landed rows of one or more batch dates to ``prior`` (``None``: empty warehouse).
 
     ``landed`` maps feed name to landed text rows (see ``sources.landing.land``), already limited
@@ -321,62 +353,58 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
     ``dim_customer``, ``stage_sales`` for new ledger lines, ``fact_sales`` for new facts …) are
     the tables themselves.
 
-    ``out_of_order`` says that ``prior`` holds batches newer than these: a late change of a product
-    or customer then raises ``LateChange``, and late sales lines are appended like any other.
+    ``out_of_order`` says that ``prior`` holds batches as new as these: a change of a product or
+    customer that comes after a newer one is then set aside, so that it holds up nothing else, and late
+    sales lines are appended like any other.  ``staged`` has feeds that were staged before this call.
     """
     persisting = Persisting()
     m = materialize or persisting
-    marked = {f.name: m(f"marked_{f.name}", _mark_master(f, landed[f.name], m))
-              for f in MASTER_FEEDS}
-    kept = {name: staging.typed(FEEDS[name], df.where("is_first"))
-            for name, df in marked.items()}
-
-    if out_of_order and prior is not None:
-        _refuse_late_changes(prior, kept)
     initial_date = min(dates) if prior is None and dates else None
-
-    snap = {name: m(f"stage_{name}", _upsert(None if prior is None else prior.stage(name),
-                                              kept[name], FEEDS[name].key,
-                                              staging.STAGE_COLUMNS[name]))
-            for name in kept}
-
-    sales = m("marked_sales", _classify_sales(landed["sales"],
-                                              None if prior is None else prior.stage_sales, m))
-    new_sales = m("stage_sales", staging.typed(SALES, sales.where(F.col("status") == "staged")))
-    stage_sales = new_sales if prior is None else prior.stage_sales.unionByName(new_sales)
-
-    dim_store, new_store_keys = _dim_store(spark, None if prior is None else prior.dim_store,
-                                           snap["store"], kept["store"], m)
-    dim_product, p_open, p_close = _dim_history(
-        spark, "product", None if prior is None else prior.dim_product, kept["product"],
-        "product_code", "product_key", dims.PRODUCT_TRACKED, "launch_date", initial_date,
-        dims.DIM_PRODUCT_COLUMNS, m)
-    dim_customer, c_open, c_close = _dim_history(
-        spark, "customer", None if prior is None else prior.dim_customer, kept["customer"],
-        "customer_id", "customer_key", dims.CUSTOMER_TRACKED, "onboard_date", initial_date,
-        dims.DIM_CUSTOMER_COLUMNS, m)
+    ready = dict(staged or {})
+
+    def stage(feed: Feed) -> Staged:
+        before = None if prior is None else prior.stage(feed.name)
+        if feed.name not in ready:
+            ready[feed.name] = (stage_sales(landed["sales"], before, m) if feed is SALES
+                                else stage_master(feed, landed[feed.name], before, m, out_of_order))
+        return ready[feed.name]
+
+    def store() -> tuple[DataFrame, DataFrame]:
+        done = stage(STORE)
+        return _dim_store(spark, None if prior is None else prior.dim_store, done.table, done.kept, m)
+
+    def history(feed: Feed, surrogate: str, initial_from: str, columns: Sequence[str]) -> tuple:
+        return _dim_history(spark, feed.name, None if prior is None else getattr(prior, f"dim_{feed.name}"),
+                            stage(feed).kept, feed.key, surrogate, TRACKED[feed.name], initial_from,
+                            initial_date, columns, m)
+
+    done = together({
+        "sales": partial(stage, SALES), "store": store,
+        "product": partial(history, PRODUCT, "product_key", "launch_date", dims.DIM_PRODUCT_COLUMNS),
+        "customer": partial(history, CUSTOMER, "customer_key", "onboard_date", dims.DIM_CUSTOMER_COLUMNS)})
+    new_sales, kept = ready["sales"].kept, {f.name: ready[f.name].kept for f in MASTER_FEEDS}
+    dim_store, new_store_keys = done["store"]
+    (dim_product, p_open, p_close), (dim_customer, c_open, c_close) = done["product"], done["customer"]
 
     new_facts = m("fact_sales", _facts(new_sales, dim_customer, dim_product, dim_store, settings))
     fact_sales = new_facts if prior is None else prior.fact_sales.unionByName(new_facts)
 
     warehouse = Warehouse(
-        stage_store=snap["store"], stage_product=snap["product"],
-        stage_customer=snap["customer"], stage_sales=stage_sales,
+        **{f"stage_{name}": feed.table for name, feed in ready.items()},
         dim_store=dim_store, dim_product=dim_product, dim_customer=dim_customer,
         fact_sales=fact_sales)
 
-    rejects = {name: staging.reject_projection(FEEDS[name], df.where(F.col(REASON).isNotNull()))
-               for name, df in marked.items()}
-    rejects["sales"] = staging.reject_projection(SALES, sales.where(F.col("status") == "rejected"))
+    rejects = {name: feed_rejects(FEEDS[name], feed) for name, feed in ready.items()}
 
     counters = _counters(spark, dates, kept, new_sales, new_facts,
                          {"product": (p_open, p_close), "customer": (c_open, c_close)})
-    ignored = (sales.where(F.col("status") == "ignored")
+    ignored = (ready["sales"].marked.where(F.col("status") == "ignored")
                     .select("batch_date", "source_file", "line_no", F.col("_sid").alias("sales_id")))
     return BatchRun(warehouse=warehouse, rejects=rejects, new_sales=new_sales,
                     new_facts=new_facts,
                     dim_deltas={"store": new_store_keys, "product": p_open, "customer": c_open},
-                    counters=counters, ignored_sales=ignored, cached=persisting.cached)
+                    counters=counters, ignored_sales=ignored, cached=persisting.cached,
+                    late_changes={name: feed.late for name, feed in ready.items() if feed.late is not None})
 
 
 def _counters(spark: SparkSession, dates: Sequence[dt.date], kept: dict[str, DataFrame],

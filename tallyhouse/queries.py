@@ -17,7 +17,8 @@ from tallyhouse.feeds import FEEDS
 from tallyhouse.plans import analysis, checks, history, marts, profiling, rejects
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.staging import STAGE_COLUMNS
-from tallyhouse.plans.warehouse import COUNTER_COLUMNS, FACT_COLUMNS
+from tallyhouse.plans.warehouse import COUNTER_COLUMNS, FACT_COLUMNS, feed_rejects
+from tallyhouse.batch.arrivals import replay_arrivals
 from tallyhouse.batch.job import DailyJob
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources import landing
@@ -48,7 +49,7 @@ def file_header_validation(spark: SparkSession, root: str) -> DataFrame:
 def pending_batches(spark: SparkSession, root: str) -> DataFrame:
     """With nothing committed and every file visible: every date holding a feed file."""
     area = landing.LandingArea(spark, root)
-    return landing.pending_batches(area.feed_files())
+    return landing.pending_batches(landing.delivered_files(area.feed_files()))
 
 
 def batch_landing(spark: SparkSession, root: str, feed: str = "sales") -> DataFrame:
@@ -58,7 +59,7 @@ def batch_landing(spark: SparkSession, root: str, feed: str = "sales") -> DataFr
 # ---- staging and quarantine ---------------------------------------------------------------
 
 def _rejects(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return _build(spark, root).run.rejects[feed]
+    return feed_rejects(FEEDS[feed], history.staged(spark, root, feed))
 
 
 def store_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +86,7 @@ def widened_sales_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return _build(spark, root).run.warehouse.stage(feed).select(*STAGE_COLUMNS[feed])
+    return history.staged(spark, root, feed).table.select(*STAGE_COLUMNS[feed])
 
 
 def stage_stores(spark: SparkSession, root: str) -> DataFrame:
@@ -379,7 +380,7 @@ def dob_plausibility(spark: SparkSession, root: str) -> DataFrame:
 
 def sale_date_plausibility(spark: SparkSession, root: str) -> DataFrame:
     return profiling.sale_date_plausibility(_raw(spark, root)["sales_feed"],
-                                            _wh(spark, root).stage_store, AS_OF)
+                                            history.staged(spark, root, "store").table, AS_OF)
 
 
 def raw_profile_report(spark: SparkSession, root: str) -> DataFrame:
@@ -497,10 +498,15 @@ def replay_idempotence_check(spark: SparkSession, root: str) -> DataFrame:
     log = job.store.audit_log()
     newest = log.agg(F.max("batch_id")).first()[0]
     return (log.where(F.col("batch_id") == newest)
-               .select("batch_date", "status", *COUNTER_COLUMNS, "error_message",
+               .select("batch_date", "status", *[F.col(c).cast("int") for c in COUNTER_COLUMNS], "error_message",
                        F.lit(changed).cast("bigint").alias("changed_rows")))
 
 
+def runs_by_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """One run of the daily job after each day on which files arrived, with what it loaded per batch date."""
+    return replay_arrivals(_fresh_job(spark, root, "arrivals"))
+
+
 def streaming_catch_up(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows after the stream has consumed every delivered file from an empty start."""
     wh = scratch_folder(spark, "stream")

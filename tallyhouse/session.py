@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock, adaptive execution (runtime broadcast of small
@@ -74,3 +78,13 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def together(tasks: dict[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run tasks that start Spark jobs at the same time and return their results by name.
+
+    Small jobs leave most of a cluster idle; those that don't need each other's tables can share it.
+    """
+    with ThreadPoolExecutor(max(1, len(tasks))) as pool:
+        running = {name: pool.submit(inheritable_thread_target(SparkSession.active())(task)) for name, task in tasks.items()}
+        return {name: run.result() for name, run in running.items()}

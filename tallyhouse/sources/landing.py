@@ -128,13 +128,12 @@ def accepted_paths(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("verdict") == "accepted").select("file_path", "batch_date")
 
 
-def pending_batches(feed_files: DataFrame, cutoff: dt.datetime | None = None,
-                    committed: DataFrame | None = None) -> DataFrame:
-    """Batch dates still holding delivered feed files, oldest first: the daily job's work queue.
+def delivered_files(feed_files: DataFrame, cutoff: dt.datetime | None = None,
+                    done: DataFrame | None = None) -> DataFrame:
+    """Feed files in date folders, with their ``batch_date``, that still wait to be applied.
 
-    Files that arrived after ``cutoff`` are not visible yet.  ``committed`` is a one-column
-    (``batch_date``) DataFrame of dates already applied.  Junk files count too: they wait for
-    their batch to run.  Folders that are not real dates never appear.
+    Files that arrived after ``cutoff`` are not visible yet.  ``done`` has the ``file_path`` of files
+    already applied.  Junk files count too: they wait for their batch to run.
     """
     files = feed_files
     if cutoff is not None:
@@ -142,8 +141,11 @@ def pending_batches(feed_files: DataFrame, cutoff: dt.datetime | None = None,
     files = (files.where(F.col("file_name").isin(*[f.file_name for f in FEEDS.values()]))
                   .withColumn("batch_date", folder_date(F.col("batch_folder")))
                   .where(F.col("batch_date").isNotNull()))
-    out = files.groupBy("batch_date").agg(F.count("*").alias("files"),
-                                          F.max("arrived_at").cast("timestamp_ntz").alias("latest_arrival"))
-    if committed is not None:
-        out = out.join(committed.select("batch_date"), "batch_date", "left_anti")
-    return out.orderBy("batch_date")
+    return files if done is None else files.join(done.select("file_path"), "file_path", "left_anti")
+
+
+def pending_batches(files: DataFrame) -> DataFrame:
+    """Batch dates of waiting files (see ``delivered_files``), oldest first: the daily job's work queue."""
+    return (files.groupBy("batch_date")
+                 .agg(F.count("*").alias("files"), F.max("arrived_at").cast("timestamp_ntz").alias("latest_arrival"))
+                 .orderBy("batch_date"))

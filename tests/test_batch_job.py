@@ -211,7 +211,7 @@ def test_drops_delivered_later_are_loaded(spark):
     assert again.catch_up() and again.facts().count() == 6
 
 
-def test_late_master_change_fails_and_late_sales_load(spark):
+def test_late_master_changes_are_set_aside_and_late_sales_load(spark):
     first = [DropFile("store", "2024-01-01", [s()]), DropFile("product", "2024-01-01", [p()]),
              DropFile("customer", "2024-01-01", [c()]),
              DropFile("sales", "2024-01-01", [sale(1, "C1", "2024-01-01", "10.00")]),
@@ -219,17 +219,43 @@ def test_late_master_change_fails_and_late_sales_load(spark):
              DropFile("store", "2024-02-01", [s(store_name="Newer")])]
     folder = write_landing(tempfile.mkdtemp(prefix="late-"), first)
     job = DailyJob(spark, folder, tempfile.mkdtemp(prefix="wh-"))
-    assert job.catch_up()
-    late_sales = [DropFile("sales", "2024-01-10", [sale(2, "C1", "2024-01-10", "20.00")]),
-                  DropFile("store", "2024-01-10", [s(store_name="Older")])]
-    write_landing(folder, first + late_sales)
-    assert job.catch_up()
-    assert job.store.read_state().stage_store.first()["store_name"] == "Newer"
-    write_landing(folder, first + late_sales + [DropFile("customer", "2024-01-15", [c(loyalty_tier="SILVER")])])
-    assert not job.catch_up() and job.pending() == [dt.date(2024, 1, 15)]
-    assert "LateChange" in job.status().where("status = 'FAILED'").first()["error_message"]
-    facts = job.facts()
-    assert facts.count() == facts.select("sales_id").distinct().count() == 2
+    assert job.catch_up() and job.late_changes("customer") is None
+    # A date of its own, and files that reach a loaded date: an old change, a new customer and sales.
+    late = [DropFile("customer", "2024-01-15", [c(loyalty_tier="SILVER", city="Mumbai"), c(customer_sk="9", customer_id="C9")]),
+            DropFile("sales", "2024-01-10", [sale(2, "C1", "2024-01-10", "20.00")]),
+            DropFile("store", "2024-01-10", [s(store_name="Older")]),
+            DropFile("sales", "2024-02-01", [sale(3, "C1", "2024-02-01", "30.00"), sale(1, "C1", "2024-01-01", "99.00")], source="t01")]
+    write_landing(folder, first + late)
+    assert job.pending() == [dt.date(2024, 1, 10), dt.date(2024, 1, 15), dt.date(2024, 2, 1)]
+    assert job.catch_up() and job.pending() == []
+    state = job.store.read_state()
+    assert state.stage_store.first()["store_name"] == "Newer"
+    assert [(r["customer_id"], r["city"]) for r in job.late_changes("customer").collect()] == [("C1", "Mumbai")]
+    assert {r["customer_id"]: r["loyalty_tier"] for r in state.stage_customer.collect()} == {"C1": "GOLD", "C9": "SILVER"}
+    facts = {r["sales_id"]: r["net_amount"] for r in job.facts().collect()}
+    assert facts == {1: decimal.Decimal("10.00"), 2: decimal.Decimal("20.00"), 3: decimal.Decimal("30.00")}
+    job.apply([dt.date(2024, 1, 1)])                           # a replay is no late change
+    assert job.late_changes("customer").count() == 1 and job.facts().count() == 3
+
+
+def test_runs_follow_the_arrival_of_files(spark):
+    """The second date's sales arrive with the first date's late ones; the third date holds a junk file."""
+    def at(day: int) -> dt.datetime:
+        return dt.datetime(2024, 3, day, 23, 59, 59)
+
+    folder = write_landing(tempfile.mkdtemp(prefix="arrivals-"), [
+        DropFile("customer", "2024-01-01", [c()], arrived_at=at(1)),
+        DropFile("sales", "2024-01-01", [sale(1, "C1", "2024-01-01", "10.00")], arrived_at=at(1)),
+        DropFile("sales", "2024-01-01", [sale(1, "C1", "2024-01-01", "11.00"), sale(2, "C1", "2024-01-01", "12.00")],
+                 source="t01", arrived_at=at(3)),
+        DropFile("sales", "2024-01-02", [sale(3, "C1", "2036-01-02", "13.00")], arrived_at=at(3)),
+        DropFile("sales", "2024-01-03", [], empty=True, arrived_at=at(2)),
+        DropFile("sales", "not a date", [], arrived_at=at(4))])
+    rows = queries.runs_by_arrival(spark, folder)
+    assert dict(rows.dtypes) == {"run_date": "date", "batch_date": "date", "status": "string", "files": "bigint",
+                                 "sales_rows_appended": "int", "fact_rows_appended": "int"}
+    assert sorted((r[0].day, r[1].day, *r[2:]) for r in rows.collect()) == [
+        (1, 1, "SUCCESS", 2, 1, 1), (2, 3, "SUCCESS", 1, None, None), (3, 1, "SUCCESS", 1, 1, 1), (3, 2, "SUCCESS", 1, 1, 0)]
 
 
 def test_version_changes_name_the_attributes(spark, area):
