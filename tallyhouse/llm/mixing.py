@@ -78,17 +78,18 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
                 ) -> tuple[DataFrame, DataFrame]:
     """Which words of which documents make up the mix.
 
-    Returns two tables. The first has one row per document: ``id``, ``size`` (its words),
+    Returns two tables. The first has one row per document: ``id``, ``row``, ``size`` (its words),
     ``source_size`` and ``target`` of its source, in words. The second is the mix itself: ``shard``,
-    ``position`` in the shard, ``id``, ``pass_no`` (which pass over the source), ``from_word`` and
+    ``position`` in the shard, ``id``, ``row``, ``pass_no`` (which pass over the source), ``from_word`` and
     ``words``, one row per stretch of a document in a slot. No word comes more than ``most`` times.
 
-    Null ids, sources and texts are allowed: a null source is a source of its own, the last one, and
-    a null text has no words. Documents without words are in the first table only. Ids must be
-    unique for the two tables to be joined. The same input gives the same mix.
+    ``row`` numbers the rows of ``documents`` and joins the two tables, as ids may be null or repeated. A
+    null source is a source of its own, the last one, and a null text has no words. Documents without words
+    are in the first table only. The same input gives the same mix.
     """
     sized = settle(documents.select(
-        F.col(id).alias("_id"), F.col(source).alias("source_key"),
+        F.col(id).alias("_id"), F.monotonically_increasing_id().alias("_row"), F.xxhash64(text).alias("_text"),
+        F.col(source).alias("source_key"),
         F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("_source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     sources = (sized.groupBy("_source").agg(F.first("source_key").alias("source_key"),
@@ -109,14 +110,14 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     begins = (placed.groupBy("_source", "_bucket").agg(F.sum("size").alias("_sum"))
                     .withColumn("_begin", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum"))
-    inside = (Window.partitionBy("_source", "_bucket").orderBy("_id")
+    inside = (Window.partitionBy("_source", "_bucket").orderBy("_id", "_text", "_row")
                     .rowsBetween(Window.unboundedPreceding, -1))
     first = F.col("_begin") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     low, high = F.col("block") * block_words, (F.col("block") + 1) * block_words
     stretches = (placed.join(begins, ["_source", "_bucket"]).withColumn("_first", first)
                  .withColumn("block", F.explode(F.expr(
                      f"sequence(_first div {block_words}, (_first + size - 1) div {block_words})")))
-                 .select("_source", "block", "_id",
+                 .select("_source", "block", "_id", "_row",
                          F.greatest(low - F.col("_first"), F.lit(0)).alias("from_word"),
                          (F.least(high, F.col("_first") + F.col("size"))
                           - F.greatest(low, F.col("_first"))).alias("words")))
@@ -135,8 +136,9 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
                      F.xxhash64("slot", "_source", F.lit(seed + 1)).alias("position")))
     # Slots come from a small table, so Spark would take them for one and broadcast them.
     mix = taken.hint("merge").join(stretches, ["_source", "block"])
-    return (known.select(F.col("_id").alias(id), "size", "source_size", "target"),
-            mix.select("shard", "position", F.col("_id").alias(id), "pass_no", "from_word", "words"))
+    names = F.col("_id").alias(id), F.col("_row").alias("row")
+    return (known.select(*names, "size", "source_size", "target"),
+            mix.select("shard", "position", *names, "pass_no", "from_word", "words"))
 
 
 def mixed_documents(documents: DataFrame, id: str = "doc_id", text: str = "text",
@@ -146,20 +148,22 @@ def mixed_documents(documents: DataFrame, id: str = "doc_id", text: str = "text"
     A document's text becomes the stretches that the mix takes, pass by pass, each pass on lines of
     its own. Documents of which nothing is taken are left out. Settings as for ``mix_sources``.
     """
+    documents = settle(documents, "documents")  # their rows must have the same numbers each time
     _, mix = mix_sources(documents, id=id, text=text, source=source, **settings)
-    runs = (mix.groupBy(F.col(id).alias("_mixed"))
+    runs = (mix.groupBy(F.col("row").alias("_row"))
                .agg(F.array_sort(F.collect_list(F.struct("pass_no", "from_word", "words"))).alias("_runs")))
-    words = F.regexp_extract_all(text, F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), F.lit(1))
+    words = F.regexp_extract_all("_text", F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), F.lit(1))
     joined = F.transform("_runs", lambda r: F.concat(
         F.array_join(F.slice("_words", (r["from_word"] + 1).cast("int"), r["words"].cast("int")), ""),
         F.when(r["from_word"] + r["words"] == F.size("_words"), "\n").otherwise("")))
-    return (documents.join(runs, documents[id] == runs["_mixed"]).withColumn("_words", words)
-                     .withColumn(text, F.rtrim(F.array_join(joined, ""), F.lit(" \t\n\x0b\x0c\r")))
-                     .select(*documents.columns))
+    rows = documents.select(F.struct("*").alias("_document"), F.col(text).alias("_text"), F.monotonically_increasing_id().alias("_row"))
+    return (rows.join(runs, "_row").withColumn("_words", words)
+                .withColumn("_mixed", F.rtrim(F.array_join(joined, ""), F.lit(" \t\n\x0b\x0c\r")))
+                .select(*[F.col("_mixed" if c == text else f"_document.`{c}`").alias(c) for c in documents.columns]))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all documents takes from each: weights 5, 2, 1, 150% of the corpus."""
     known, mix = mix_sources(table(spark, folder, "documents"))
-    taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return known.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    return known.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0))).drop("row")

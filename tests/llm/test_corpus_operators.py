@@ -126,6 +126,16 @@ def test_mix_meets_targets_and_repeats_nothing_thrice(documents, texts):
     assert {i: len(words(t)) for i, t in mixed.items()} == {i: n for i, n in taken.items() if n}
 
 
+def test_rows_with_repeated_and_null_ids_are_mixed_apart(spark):
+    """Columns with the names of intermediates, and text that differs under one id."""
+    rows = [(1, "a b c d", "x"), (1, "e f g h", "y"), (1, "e f g h", "y"), (None, "i j", "z"), (None, None, "z")]
+    table = settle(spark.createDataFrame([(i, t, "s", c, c) for i, t, c in rows],
+                                         "doc_id long, text string, source string, _words string, _row string"), "t")
+    mixed = mixing.mixed_documents(table, block_words=2).collect()
+    assert mixed and all(set(r["text"].split()) <= set(dict((c, t) for _, t, c in rows[:4])[r["_words"]].split()) for r in mixed)
+    assert all(len(r["text"].split()) <= 8 and r["_words"] == r["_row"] for r in mixed)
+
+
 def test_permutation_reaches_every_index(spark):
     for size in (1, 2, 7, 64, 1000, 1000003):
         rows = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size).cast("long"), F.lit(9)).alias("x"))
@@ -330,3 +340,18 @@ def test_pipeline_stages_on_given_tables(spark):
 
     rows = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert rows.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and rows.count() > 0
+
+
+def test_pipeline_stages_keep_rows_apart(spark, tmp_path):
+    """Rows without an id stay, one of several repeated rows stays, and one id's texts are judged apart."""
+    import corpus_pipeline
+
+    item = "one two three four five six seven eight nine ten"
+    rows = [(None, "a text without an id", "x"), (7, "rain on the river stone", "x"), (7, "rain on the river stone", "x"),
+            (7, f"so {item} ends", "x"), (None, f"and {item}", "x")]
+    docs = settle(spark.createDataFrame(rows, "doc_id long, text string, source string"), "t")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    first = corpus_pipeline.keep_first_of_copies(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, first.collect()), key=repr) == sorted(set(rows), key=repr)
+    clean = corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=repr) == sorted(rows[:3], key=repr)
