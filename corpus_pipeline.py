@@ -3,6 +3,7 @@
 Each stage takes what the stage before kept, as written to Parquet, and hands on whole documents:
 low-quality texts go, one document stays of each group of near duplicates, documents with benchmark
 passages go, the sources are mixed to their target weights, and the mix is encoded to token files.
+Each row is judged by itself: ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -15,23 +16,30 @@ from tallyhouse.llm.frames import table
 from tallyhouse.session import settle
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows of a written table with ``_row``: their id, and a number that is the same on each reading."""
+    return docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("no")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier scores 0.3 or higher."""
     model = quality.fit_on_tables(docs, table(spark, sf_dir, "labels"))
-    good = quality.quality(docs, model).where("score >= 0.3").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return quality.quality(whole, model, id="document").where("score >= 0.3").select("document.*")
 
 
 def keep_first_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest id of each group of near duplicates, a null id being the smallest."""
+    docs = _numbered(docs)
+    groups = simhash.near_duplicates(docs, id="_row", shingle_words=3, radius=3)
+    return docs.join(groups.where("_row = component_id").select("_row"), "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = decontamination.find_passages(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(F.size("items") > 0).select("doc_id"), "doc_id", "left_anti")
+    docs = _numbered(docs)
+    found = decontamination.find_passages(docs, table(spark, sf_dir, "benchmark"), id="_row")
+    return docs.join(found.where(F.size("items") > 0).select("_row"), "_row", "left_anti").drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
