@@ -207,7 +207,7 @@ def _measured(rows: DataFrame, kept: str) -> tuple[Features, np.ndarray]:
 
     found = (rows.select("text", F.col(kept).cast("int"), F.xxhash64("text"))
                  .mapInArrow(run, "style array<double>, hashed array<short>, shares array<float>, kept int, at long")
-                 .toArrow().sort_by([("at", "ascending"), ("kept", "ascending")]).combine_chunks())
+                 .orderBy("at", "kept").toArrow())
     if not found.num_rows:
         return features(pa.array([], pa.string())), np.zeros(0)
     style, hashed, shares = (found[c].combine_chunks() for c in ("style", "hashed", "shares"))
@@ -243,8 +243,10 @@ def fit_on_tables(documents: DataFrame, labels: DataFrame, settings: Settings =
     """Learn from labels and documents outside the held-out fifth of ids."""
     learn = fold(F.col("_id"), 5) != 0
     web = documents.select(F.col("doc_id").alias("_id"), "text").where(learn)
-    some = F.pmod(F.xxhash64("_id"), F.lit(max(1, documents.count() // settings.rows))) == 0
-    return fit(training_rows(documents, labels, "quality", learn, settings.rows), web.where(some), settings)
+    # About as many rows as may be taken, and of them those with the smallest hashes.
+    some = web.where(F.pmod(F.xxhash64("_id"), F.lit(max(1, -(-documents.count() // settings.rows)))) == 0)
+    some = some.select("text", F.xxhash64("_id", F.lit(1)).alias("_at")).orderBy("_at").limit(settings.rows)
+    return fit(training_rows(documents, labels, "quality", learn, settings.rows), some, settings)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
