@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.batch import compaction
 from tallyhouse.batch.store import IGNORED_PARTITION, WarehouseStore
 from tallyhouse.feeds import FEEDS
 from tallyhouse.plans import checks, history, marts
@@ -293,12 +294,11 @@ class DailyJob:
         """Conservation, dedup, one current version and control totals of the stored warehouse."""
         st = self.store
         wh = st.read_state()
-        ids = [c.commit_id for c in st.commits()]
-        landed = st.read_committed("raw_sales", ids)
-        rejects_sales = st.read_committed("sales_rejects", ids)
-        rejects_customer = st.read_committed("customer_rejects", ids)
+        landed = st.read_committed("raw_sales")
+        rejects_sales = st.read_committed("sales_rejects")
+        rejects_customer = st.read_committed("customer_rejects")
         staged = wh.stage_sales
-        ignored = st.read_committed("sales_ignored", ids)
+        ignored = st.read_committed("sales_ignored")
         report = checks.reconciliation_report({
             "row_conservation": checks.row_conservation(landed, staged, rejects_sales, ignored)
                                 .agg(F.count("*").alias("batches"),
@@ -314,6 +314,12 @@ class DailyJob:
         st.write_partition("reconciliation", commit_id, report)
         return report
 
+    def compact(self) -> DataFrame:
+        """Merge the small files that many batches have left, and tell what each table was and is."""
+        found = compaction.compact(self.store, self.clock)
+        self._renew_views()
+        return found
+
     # ---- views ----------------------------------------------------------------------------
 
     def audit_log(self) -> DataFrame:
@@ -391,10 +397,9 @@ class DailyJob:
 
     def visible_rows(self) -> DataFrame:
         """One row with the number of committed rows: landed, rejected, staged sales, dimensions, facts."""
-        ids = sorted({c.commit_id for c in self.store.commits()})
         state = self.store.read_state()
-        tables = {"landed_rows": [self.store.read_committed(f"raw_{n}", ids) for n in FEEDS],
-                  "rejected_rows": [self.store.read_committed(f"{n}_rejects", ids) for n in FEEDS]}
+        tables = {"landed_rows": [self.store.read_committed(f"raw_{n}") for n in FEEDS],
+                  "rejected_rows": [self.store.read_committed(f"{n}_rejects") for n in FEEDS]}
         for name, table in (("staged_sales", "stage_sales"), ("customer_versions", "dim_customer"),
                             ("product_versions", "dim_product"), ("stores", "dim_store"), ("facts", "fact_sales")):
             tables[name] = [None if state is None else getattr(state, table)]

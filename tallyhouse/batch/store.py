@@ -26,7 +26,7 @@ APPENDS = ("stage_sales", "fact_sales")
 AUDIT_SCHEMA = ("batch_id bigint, commit_id bigint, batch_date date, status string, "
                 + ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
                 + ", error_message string, event_time timestamp_ntz, event_seq int, "
-                  "state_written boolean")
+                  "state_written boolean, replaced array<string>")
 AUDIT_LOG_SCHEMA = ("batch_id bigint, batch_date date, status string, "
                     + ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
                     + ", error_message string, started_at timestamp_ntz, finished_at timestamp_ntz,"
@@ -37,8 +37,9 @@ IGNORED_PARTITION = 0  # manifest rows of files that belong to no batch are alwa
 @dataclass(frozen=True)
 class Commit:
     commit_id: int
-    batch_date: dt.date
+    batch_date: dt.date | None  # none for a rewrite of stored rows
     state_written: bool
+    replaced: frozenset[str] = frozenset()  # partitions, as <table>/<batch id>, whose rows this commit holds anew
 
 
 class WarehouseStore:
@@ -78,8 +79,10 @@ class WarehouseStore:
         return int(top or 0) + 1
 
     def audit_log(self) -> DataFrame:
-        """One row per attempt: its latest event, with start and finish times."""
+        """One row per attempt at a batch: its latest event, with start and finish times."""
         ev = self.events()
+        if ev is not None:
+            ev = ev.where(F.col("batch_date").isNotNull())
         if ev is None:
             return self.spark.createDataFrame([], AUDIT_LOG_SCHEMA)
         last = F.max_by(F.struct(*[F.col(c) for c in ev.columns]), F.col("event_seq"))
@@ -95,13 +98,15 @@ class WarehouseStore:
     def commits(self) -> list[Commit]:
         """Successful attempts in batch-id order (a list bounded by the number of attempts)."""
         if self._commits is None:
-            log = self.audit_log().where(F.col("status") == "SUCCESS")
-            rows = log.select("commit_id", "batch_date", "state_written").orderBy("batch_id").collect()
-            self._commits = [Commit(int(r[0]), r[1], bool(r[2])) for r in rows]
+            ev = self.events()
+            rows = [] if ev is None else (
+                ev.where(F.col("status") == "SUCCESS").orderBy("batch_id")
+                  .select("commit_id", "batch_date", "state_written", "replaced").collect())
+            self._commits = [Commit(int(r[0]), r[1], bool(r[2]), frozenset(r[3] or ())) for r in rows]
         return list(self._commits)
 
     def committed_dates(self) -> list[dt.date]:
-        return sorted({c.batch_date for c in self.commits()})
+        return sorted({c.batch_date for c in self.commits() if c.batch_date is not None})
 
     # ---- data -----------------------------------------------------------------------------
 
@@ -109,9 +114,40 @@ class WarehouseStore:
         """What a batch adds to ``table``, in folders by the columns ``by`` if any."""
         df.write.mode("errorifexists").partitionBy(*by).parquet(self.partition_path(table, batch_id))
 
-    def read_committed(self, table: str, ids: list[int] | None = None) -> DataFrame | None:
-        """Rows of ``table`` written by committed batches (partition-pruned by id)."""
-        ids = sorted({c.commit_id for c in self.commits()}) if ids is None else ids
+    def visible(self, table: str) -> list[int]:
+        """Ids of the partitions of ``table`` that readers see: committed, and not replaced since."""
+        commits = self.commits()
+        replaced = frozenset().union(*(c.replaced for c in commits))
+        return sorted({c.commit_id for c in commits if f"{table}/{c.commit_id}" not in replaced})
+
+    def replace(self, rewritten: dict[str, tuple[list[int], DataFrame]], at: dt.datetime) -> None:
+        """Hold the rows of some partitions anew: per table, the ids of its partitions and their new rows.
+
+        One event switches all of them, so readers see the old partitions or the new one.  The old files stay
+        for readers that still use them.
+        """
+        commit_id = self.next_batch_id()
+        for table, (_, rows) in rewritten.items():
+            self.write_partition(table, commit_id, rows)
+        self.append_events([{"batch_id": commit_id, "commit_id": commit_id, "status": "SUCCESS", "event_time": at,
+                             "event_seq": 1, "state_written": False,
+                             "replaced": [f"{table}/{i}" for table, (ids, _) in rewritten.items() for i in ids]}])
+
+    def files(self, table: str) -> DataFrame:
+        """``batch_id`` and ``length`` of every data file that a full read of ``table`` opens."""
+        try:
+            listed = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                          .load(self.table_path(table)))
+        except AnalysisException:
+            return self.spark.createDataFrame([], "batch_id int, length bigint")
+        return listed.where(F.col("batch_id").isin(*self.visible(table))).select("batch_id", "length")
+
+    def read_committed(self, table: str, also: tuple[int, ...] = ()) -> DataFrame | None:
+        """Rows of ``table`` written by committed batches, and by the partitions ``also`` (pruned by id)."""
+        return self.read_partitions(table, [*self.visible(table), *also])
+
+    def read_partitions(self, table: str, ids: list[int]) -> DataFrame | None:
+        """Rows of some partitions of ``table``; None if there are no ids or no such table."""
         if not ids:
             return None
         try:
@@ -128,7 +164,7 @@ class WarehouseStore:
             return None
         latest = max(with_state)
         snaps = {t: self.spark.read.parquet(self.partition_path(t, latest)) for t in SNAPSHOTS}
-        appends = {t: self.read_committed(t, sorted(set(with_state))) for t in APPENDS}
+        appends = {t: self.read_committed(t) for t in APPENDS}
         return Warehouse(**snaps, **appends)
 
     def applied_files(self) -> DataFrame:
@@ -138,8 +174,7 @@ class WarehouseStore:
                 else listed.select("file_path", "recorded_seq"))
 
     def manifest(self) -> DataFrame | None:
-        ids = sorted({c.commit_id for c in self.commits()} | {IGNORED_PARTITION})
-        m = self.read_committed("manifest", ids)
+        m = self.read_committed("manifest", (IGNORED_PARTITION,))
         if m is None:
             return None
         latest = F.max_by(F.struct(*[F.col(c) for c in m.columns]), F.col("recorded_seq"))
@@ -155,7 +190,7 @@ class WarehouseStore:
         if states:
             for name, df in self.read_state().tables().items():
                 new.write_partition(name, states[-1], df)
-        listed = self.read_committed("manifest", sorted({c.commit_id for c in self.commits()} | {IGNORED_PARTITION}))
+        listed = self.read_committed("manifest", (IGNORED_PARTITION,))
         if listed is not None:
             new.write_partition("manifest", IGNORED_PARTITION, listed)
         if self.events() is not None:

@@ -502,6 +502,11 @@ def replay_idempotence_check(spark: SparkSession, root: str) -> DataFrame:
                        F.lit(changed).cast("bigint").alias("changed_rows")))
 
 
+def storage_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Files of the tables that grow with each batch, before and after small ones are merged."""
+    return _caught_up(spark, root).compact()
+
+
 def runs_by_arrival(spark: SparkSession, root: str) -> DataFrame:
     """One run of the daily job after each day on which files arrived, with what it loaded per batch date."""
     return replay_arrivals(_fresh_job(spark, root, "arrivals"))

@@ -138,6 +138,24 @@ def test_job_equals_one_plan_build(spark, area, one_by_one, grouped):
         grouped.results().drop("error_message").collect()
 
 
+def test_small_files_are_merged_and_later_batches_follow(spark):
+    files = scenario_files()
+    folder = write_landing(tempfile.mkdtemp(prefix="compact-"), files[:7])
+    job = DailyJob(spark, folder, tempfile.mkdtemp(prefix="wh-"))
+    assert job.catch_up()
+    before = _state(job)
+    found = {r["table_name"]: r for r in job.compact().collect()}
+    assert found["fact_sales"]["row_count"] == 5 and found["fact_sales"]["files_before"] > 1
+    assert all(r["files_after"] == 1 and r["bytes_after"] > 0 for r in found.values())
+    assert _state(job) == before and job.audit_log().count() == 2
+    commits = len(job.store.commits())
+    assert {r["table_name"]: r["files_after"] for r in job.compact().collect()} == dict.fromkeys(found, 1)
+    assert len(job.store.commits()) == commits                # nothing was left to merge
+    write_landing(folder, files)
+    assert DailyJob(spark, folder, job.store.path).catch_up()
+    assert DailyJob(spark, folder, job.store.path).facts().count() == 6
+
+
 def test_redelivery_changes_nothing(grouped):
     before = _state(grouped)
     ev = grouped.apply([dt.date(2024, 2, 1)])[0]
