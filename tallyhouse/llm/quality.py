@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import fold, pieces, table
 from tallyhouse.llm.labelled import training_rows
 from tallyhouse.llm.words import Words, hash_runs, mix, text_bytes
+from tallyhouse.session import settle
 
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
@@ -40,6 +41,8 @@ class Settings:
 #: Words and runs of bytes are hashed into this many weights.
 HASHED = 1 << 16
 _RUN = 5
+#: The features of the sample reach the driver in so many parts.
+_FETCHES = 8
 #: Bytes, or words, whose hashes are held at once. A text takes about 20 bytes of memory per byte beside them.
 _BLOCK = 1 << 19
 
@@ -205,15 +208,18 @@ def _measured(rows: DataFrame, kept: str) -> tuple[Features, np.ndarray]:
                  pa.ListArray.from_arrays(at, pa.array(x.shares)), batch.column(1), batch.column(2)],
                 names=["style", "hashed", "shares", "kept", "at"])
 
-    found = (rows.select("text", F.col(kept).cast("int"), F.xxhash64("text"))
-                 .mapInArrow(run, "style array<double>, hashed array<short>, shares array<float>, kept int, at long")
-                 .orderBy("at", "kept").toArrow())
-    if not found.num_rows:
+    found = settle(rows.select("text", F.col(kept).cast("int"), F.xxhash64("text")).mapInArrow(
+        run, "style array<double>, hashed array<short>, shares array<float>, kept int, at long"), "features")
+    parts: list[tuple[np.ndarray, ...]] = []
+    for k in range(_FETCHES):
+        part = found.where(F.pmod("at", F.lit(_FETCHES)) == k).orderBy("at", "kept").toArrow()
+        parts += [(b["style"].flatten().to_numpy(), b["hashed"].flatten().to_numpy().view(np.uint16),
+                   b["shares"].flatten().to_numpy(), b["hashed"].value_lengths().to_numpy(), b["kept"].to_numpy())
+                  for b in part.to_batches() if b.num_rows]
+    if not parts:
         return features(pa.array([], pa.string())), np.zeros(0)
-    style, hashed, shares = (found[c].combine_chunks() for c in ("style", "hashed", "shares"))
-    at = np.append(0, np.cumsum(hashed.value_lengths().to_numpy()))
-    return (Features(style.flatten().to_numpy().reshape(found.num_rows, -1), hashed.flatten().to_numpy().view(np.uint16),
-                     shares.flatten().to_numpy(), at), found["kept"].to_numpy())
+    style, hashed, shares, lengths, marks = map(np.concatenate, zip(*parts))
+    return Features(style.reshape(len(lengths), -1), hashed, shares, np.append(0, np.cumsum(lengths))), marks
 
 
 def fit(labelled: DataFrame, unlabelled: DataFrame, settings: Settings = Settings()) -> Model:
