@@ -212,7 +212,7 @@ def _measured(rows: DataFrame, kept: str) -> tuple[Features, np.ndarray]:
         run, "style array<double>, hashed array<short>, shares array<float>, kept int, at long"), "features")
     parts: list[tuple[np.ndarray, ...]] = []
     for k in range(_FETCHES):
-        part = found.where(F.pmod("at", F.lit(_FETCHES)) == k).orderBy("at", "kept").toArrow()
+        part = found.where(F.pmod("at", F.lit(_FETCHES)) == k).toArrow().sort_by([("at", "ascending"), ("kept", "ascending")])
         parts += [(b["style"].flatten().to_numpy(), b["hashed"].flatten().to_numpy().view(np.uint16),
                    b["shares"].flatten().to_numpy(), b["hashed"].value_lengths().to_numpy(), b["kept"].to_numpy())
                   for b in part.to_batches() if b.num_rows]
