@@ -3,6 +3,7 @@
     python -m tallyhouse land --drops /data/drops --landing /data/landing
     python -m tallyhouse catch-up --landing /data/landing --warehouse /shared/warehouse
     python -m tallyhouse apply --landing ... --warehouse ... --date 2024-01-02
+    python -m tallyhouse reload --landing ... --warehouse ...
     python -m tallyhouse stream --landing ... --warehouse ... --checkpoint /shared/stream
     python -m tallyhouse query monthly_sales_summary --landing /data/landing [--rows 50]
 
@@ -35,7 +36,7 @@ def _query_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("catch-up", "apply", "stream"):
+    for name in ("catch-up", "apply", "reload", "stream"):
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True, help="folder of the landing-area tables")
         p.add_argument("--warehouse", required=True, help="shared folder of the warehouse")
@@ -73,6 +74,9 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         job.status().show(truncate=False)
         return 0
+    if args.command == "reload":
+        print(f"{job.reload_corrected_sales()} corrected sales files reloaded")
+        return 0
     done = job.catch_up()
     job.status().show(truncate=False)
     return 0 if done else 1

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.batch import compaction
 from tallyhouse.batch.store import IGNORED_PARTITION, WarehouseStore
-from tallyhouse.feeds import FEEDS
-from tallyhouse.plans import checks, history, marts
+from tallyhouse.feeds import FEEDS, SALES
+from tallyhouse.plans import checks, history, marts, staging
 from tallyhouse.plans import dimensions as dims
-from tallyhouse.plans.warehouse import COUNTER_COLUMNS, FACT_COLUMNS, Settings, apply_batches
-from tallyhouse.session import together
+from tallyhouse.plans.warehouse import (COUNTER_COLUMNS, FACT_COLUMNS, Settings, apply_batches, fact_lines, feed_rejects,
+                                        ignored_lines, stage_sales)
+from tallyhouse.session import settle, together
 from tallyhouse.sources import landing
 
 NO_VALID_FILES = "No valid files found"
@@ -108,6 +109,16 @@ class DailyJob:
         """Batch dates with such files, oldest first."""
         return [r["batch_date"] for r in landing.pending_batches(self.pending_files(cutoff)).collect()]
 
+    def corrected_files(self) -> DataFrame:
+        """Feed files delivered again, with other content, since a committed batch applied them."""
+        files = landing.delivered_files(self.area.feed_files())
+        applied = self.store.manifest()
+        if applied is None:
+            return files.limit(0)
+        seen = applied.select("file_path", F.struct("byte_size", "arrived_at").alias("seen"))
+        now = F.struct(F.col("byte_size").cast("bigint"), F.col("arrived_at").cast("timestamp_ntz"))
+        return files.join(seen, "file_path").where(~now.eqNullSafe(F.col("seen"))).drop("seen")
+
     # ---- one commit -----------------------------------------------------------------------
 
     def apply(self, dates: Sequence[dt.date], files: DataFrame | None = None,
@@ -150,7 +161,7 @@ class DailyJob:
                 self._check_strict(run)
                 for r in run.counters.collect():
                     counters[r["batch_date"]] = {c: r[c] for c in COUNTER_COLUMNS}
-            self._write_manifest(commit_id, v, landed)
+            self.store.write_partition("manifest", commit_id, self._manifest_rows(commit_id, v, landed))
             if before_publish is not None:
                 before_publish(list(dates))
             if accepted:
@@ -214,12 +225,12 @@ class DailyJob:
         the run was computed (see ``_WriteBack``)."""
         w = self.store.write_partition
         together({"sales_ignored": partial(w, "sales_ignored", commit_id, run.ignored_sales),
-                  **{f"raw_{name}": partial(w, f"raw_{name}", commit_id, df, "batch_date") for name, df in landed.items()},
+                  **{f"raw_{name}": partial(w, f"raw_{name}", commit_id, df) for name, df in landed.items()},
                   **{f"{name}_rejects": partial(w, f"{name}_rejects", commit_id, df) for name, df in run.rejects.items()},
                   **{f"{name}_late": partial(w, f"{name}_late", commit_id, df) for name, df in run.late_changes.items()}})
 
-    def _write_manifest(self, commit_id: int, verdicts: DataFrame,
-                        landed: dict[str, DataFrame] | None) -> None:
+    def _manifest_rows(self, commit_id: int, verdicts: DataFrame,
+                       landed: dict[str, DataFrame] | None) -> DataFrame:
         """One manifest row per file of the run: processed (with landed rows) or junk."""
         counts = None
         if landed:
@@ -232,7 +243,7 @@ class DailyJob:
             files = files.join(counts, "file_path", "left")
         else:
             files = files.withColumn("n", F.lit(None).cast("bigint"))
-        rows = files.select(
+        return files.select(
             "file_path", "batch_date",
             F.when(F.col("verdict") == "accepted", "processed").otherwise(F.col("verdict")).alias("disposition"),
             "reason",
@@ -240,7 +251,6 @@ class DailyJob:
              .otherwise(F.lit(0)).cast("bigint").alias("landed_rows"),
             F.col("byte_size").cast("bigint"), F.col("arrived_at").cast("timestamp_ntz"),
             F.lit(commit_id).cast("bigint").alias("recorded_seq"))
-        self.store.write_partition("manifest", commit_id, rows)
 
     def record_ignored(self) -> None:
         """Append manifest rows for new files that belong to no batch (non-date folders, unknown
@@ -314,6 +324,51 @@ class DailyJob:
         st.write_partition("reconciliation", commit_id, report)
         return report
 
+    def reload_corrected_sales(self) -> int:
+        """Bring the warehouse in line with sales files delivered again; returns how many there were.
+
+        The corrected rows take the place of all that a file delivered before: landed rows, rejects, staged
+        lines and facts are switched by one event.  Only the ``sales_id`` values that the file held or holds
+        are staged anew, from every landed line that has them, the earliest batch date first: an id that the
+        file has lost goes to the next batch that sent it.  Facts keep the versions valid for their batch.
+        Stores, products and customers of corrected files stay as they were applied; see ``corrected_files``.
+        """
+        store = self.store
+        files = self.corrected_files().where(F.col("file_name") == SALES.file_name)
+        changed = settle(files.select("file_path", "batch_date"), "corrected-files")
+        dates = [r[0] for r in changed.select("batch_date").distinct().collect()]
+        state = store.read_state()
+        if not dates or state is None:
+            return 0
+        verdicts = self.verdicts(dates).join(changed.select("file_path"), "file_path", "left_semi")
+        new = history.landed_rows(self.area, verdicts, dates)["sales"]
+        paths = changed.select(F.col("file_path").alias("source_file"))
+
+        landed = store.read_committed("raw_sales")
+        sales_id = staging.dedup_group(SALES)
+        before = landed.join(paths, "source_file", "left_semi")
+        ids = settle(before.unionByName(new).select(sales_id.alias("sales_id")).where("sales_id IS NOT NULL")
+                           .distinct(), "corrected-ids")
+        others = (landed.join(paths, "source_file", "left_anti").withColumn("_id", sales_id)
+                        .join(ids.withColumnRenamed("sales_id", "_id"), "_id", "left_semi").drop("_id"))
+        # A batch applied twice has landed its lines twice.
+        lines = settle(others.unionByName(new).dropDuplicates(["source_file", "line_no"]), "corrected-lines")
+        sales = stage_sales(lines, None, lambda name, df: settle(df, name))
+        facts = fact_lines(sales.kept, state.dim_customer, state.dim_product, state.dim_store, self.settings)
+
+        place = ["source_file", "line_no"]
+        touched = settle(lines.select(*place).unionByName(before.select(*place)).distinct(), "corrected-places")
+        manifest = self._manifest_rows(store.next_batch_id(), verdicts, {"sales": new})
+        store.replace({
+            "raw_sales": store.exchanged("raw_sales", paths, new),
+            "sales_rejects": store.exchanged("sales_rejects", touched, feed_rejects(SALES, sales)),
+            "sales_ignored": store.exchanged("sales_ignored", touched, ignored_lines(sales)),
+            "stage_sales": store.exchanged("stage_sales", ids, sales.kept),
+            "fact_sales": store.exchanged("fact_sales", ids, facts),
+            "manifest": ([], manifest)}, self.clock())
+        self._renew_views()
+        return changed.count()
+
     def compact(self) -> DataFrame:
         """Merge the small files that many batches have left, and tell what each table was and is."""
         found = compaction.compact(self.store, self.clock)

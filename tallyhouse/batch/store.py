@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tallyhouse.feeds import FEEDS
 from tallyhouse.plans.warehouse import COUNTER_COLUMNS, Warehouse
 
 SNAPSHOTS = ("stage_store", "stage_product", "stage_customer", "dim_store", "dim_product",
              "dim_customer")
 APPENDS = ("stage_sales", "fact_sales")
+BY_DATE = frozenset(f"raw_{name}" for name in FEEDS)  # tables kept in folders by batch date
 AUDIT_SCHEMA = ("batch_id bigint, commit_id bigint, batch_date date, status string, "
                 + ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
                 + ", error_message string, event_time timestamp_ntz, event_seq int, "
@@ -110,8 +112,9 @@ class WarehouseStore:
 
     # ---- data -----------------------------------------------------------------------------
 
-    def write_partition(self, table: str, batch_id: int, df: DataFrame, *by: str) -> None:
-        """What a batch adds to ``table``, in folders by the columns ``by`` if any."""
+    def write_partition(self, table: str, batch_id: int, df: DataFrame) -> None:
+        """What a batch adds to ``table``."""
+        by = ("batch_date",) if table in BY_DATE else ()
         df.write.mode("errorifexists").partitionBy(*by).parquet(self.partition_path(table, batch_id))
 
     def visible(self, table: str) -> list[int]:
@@ -127,10 +130,12 @@ class WarehouseStore:
         for readers that still use them.
         """
         commit_id = self.next_batch_id()
+        event = {"batch_id": commit_id, "commit_id": commit_id, "event_time": at, "state_written": False}
+        # A rewrite that fails leaves files behind, so its id must not be given out again.
+        self.append_events([{**event, "status": "RUNNING", "event_seq": 0}])
         for table, (_, rows) in rewritten.items():
             self.write_partition(table, commit_id, rows)
-        self.append_events([{"batch_id": commit_id, "commit_id": commit_id, "status": "SUCCESS", "event_time": at,
-                             "event_seq": 1, "state_written": False,
+        self.append_events([{**event, "status": "SUCCESS", "event_seq": 1,
                              "replaced": [f"{table}/{i}" for table, (ids, _) in rewritten.items() for i in ids]}])
 
     def files(self, table: str) -> DataFrame:
@@ -148,6 +153,10 @@ class WarehouseStore:
 
     def read_partitions(self, table: str, ids: list[int]) -> DataFrame | None:
         """Rows of some partitions of ``table``; None if there are no ids or no such table."""
+        rows = self._partitions(table, ids)
+        return None if rows is None else rows.drop("batch_id")
+
+    def _partitions(self, table: str, ids: list[int]) -> DataFrame | None:
         if not ids:
             return None
         try:
@@ -155,7 +164,20 @@ class WarehouseStore:
                 self.table_path(table))
         except AnalysisException:
             return None
-        return df.where(F.col("batch_id").isin(*ids)).drop("batch_id")
+        return df.where(F.col("batch_id").isin(*ids))
+
+    def exchanged(self, table: str, gone: DataFrame, new: DataFrame) -> tuple[list[int], DataFrame]:
+        """What ``replace`` needs to put the rows ``new`` in the place of the rows that match ``gone``.
+
+        ``gone`` holds values of some of the table's columns.  Only partitions with such rows are rewritten.
+        """
+        stored = self._partitions(table, self.visible(table))
+        if stored is None:
+            return [], new
+        hit = stored.join(gone, gone.columns, "left_semi").select("batch_id").distinct()
+        ids = [r[0] for r in hit.collect()]  # at most one per batch
+        kept = self.read_partitions(table, ids)
+        return ids, new if kept is None else kept.join(gone, gone.columns, "left_anti").unionByName(new)
 
     def read_state(self) -> Warehouse | None:
         commits = self.commits()

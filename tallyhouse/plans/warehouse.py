@@ -187,6 +187,12 @@ def feed_rejects(feed: Feed, staged: Staged) -> DataFrame:
     return staging.reject_projection(feed, staged.marked.where(rejected))
 
 
+def ignored_lines(sales: Staged) -> DataFrame:
+    """Valid sales lines that staging left out because an earlier batch had their id."""
+    return (sales.marked.where(F.col("status") == "ignored")
+                 .select("batch_date", "source_file", "line_no", F.col("_sid").alias("sales_id")))
+
+
 def _max_key(prior: DataFrame | None, key: str) -> int:
     if prior is None:
         return 0
@@ -232,7 +238,7 @@ def _dim_history(spark: SparkSession, name: str, prior: DataFrame | None, kept:
     return m(f"dim_{name}", dim.unionByName(unknown)), opened, closings
 
 
-def _facts(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+def fact_lines(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
            dim_store: DataFrame, settings: Settings) -> DataFrame:
     """Fact lines for staged sales dated inside the calendar, keyed as of their own batch."""
     day = F.to_date(F.col("transaction_ts"))
@@ -386,7 +392,7 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
     dim_store, new_store_keys = done["store"]
     (dim_product, p_open, p_close), (dim_customer, c_open, c_close) = done["product"], done["customer"]
 
-    new_facts = m("fact_sales", _facts(new_sales, dim_customer, dim_product, dim_store, settings))
+    new_facts = m("fact_sales", fact_lines(new_sales, dim_customer, dim_product, dim_store, settings))
     fact_sales = new_facts if prior is None else prior.fact_sales.unionByName(new_facts)
 
     warehouse = Warehouse(
@@ -398,12 +404,10 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
 
     counters = _counters(spark, dates, kept, new_sales, new_facts,
                          {"product": (p_open, p_close), "customer": (c_open, c_close)})
-    ignored = (ready["sales"].marked.where(F.col("status") == "ignored")
-                    .select("batch_date", "source_file", "line_no", F.col("_sid").alias("sales_id")))
     return BatchRun(warehouse=warehouse, rejects=rejects, new_sales=new_sales,
                     new_facts=new_facts,
                     dim_deltas={"store": new_store_keys, "product": p_open, "customer": c_open},
-                    counters=counters, ignored_sales=ignored, cached=persisting.cached,
+                    counters=counters, ignored_sales=ignored_lines(ready["sales"]), cached=persisting.cached,
                     late_changes={name: feed.late for name, feed in ready.items() if feed.late is not None})
 
 

@@ -11,13 +11,16 @@ unquoted value is plain text, as is a backslash.  Empty lines between records ar
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyhouse.feeds import BAD_LINE, FEED_BY_FILE, FEED_FILES_TABLE, FEEDS, Feed
-from tallyhouse.session import scratch_folder
-from tallyhouse.sources.landing import BOM, folder_date
+from tallyhouse.session import scratch_folder, settle
+from tallyhouse.sources.landing import BOM, DELIVERY, LANDED_AT, LandingArea, folder_date
 
 _SPLIT = ("file", "split")
 
@@ -121,13 +124,13 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
                     .select(_relative("file").alias("source_file"), F.col("line_no").cast("int"), "record"))
 
 
-def _new_rows(rows: DataFrame, table: str, key: str) -> DataFrame:
-    """Rows of files that the written ``table`` doesn't hold yet."""
+def _new_rows(rows: DataFrame, written: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Rows of deliveries that a ``written`` table, if there is one, doesn't hold yet."""
     try:
-        known = rows.sparkSession.read.parquet(table).select(key).distinct()
+        known = written()
     except AnalysisException:
         return rows
-    return rows.join(known, key, "left_anti")
+    return rows.join(known.select(path, DELIVERY).distinct(), [path, DELIVERY], "left_anti")
 
 
 def _feed_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -139,7 +142,7 @@ def _feed_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     day = folder_date(F.element_at(F.split("source_file", "/"), -2))
     return (rows.where(F.element_at(F.split("source_file", "/"), -1) == feed.file_name)
                 .where(day.isNotNull() & (F.col("line_no") > 1))
-                .select(*map(value, feed.columns), day.alias("batch_date"), "source_file", "line_no",
+                .select(*map(value, feed.columns), day.alias("batch_date"), "source_file", "line_no", DELIVERY,
                         F.when(F.size("values") != F.size("header"), F.col("record")).alias(BAD_LINE)))
 
 
@@ -147,21 +150,24 @@ def land_csv(spark: SparkSession, drops: str, landing_root: str) -> None:
     """Append the CSV files below ``drops`` to the landing tables at ``landing_root``.
 
     Files lie at ``incoming/<source>/<folder>/<file>``.  Every file is listed, with its header's
-    names joined by commas; the rows of feed files in date folders go to their feed's table.  Files
-    that a table already holds are left out, so landing a folder again, also after a failure,
-    repeats nothing.  The listing is written last: what it names has landed.  An empty file counts as
-    arrived when it is landed.
+    names joined by commas; the rows of feed files in date folders go to their feed's table.  What a
+    table already holds is left out, so landing a folder again, also after a failure, repeats nothing.
+    A file whose records have changed is landed beside its earlier delivery.  The listing is written
+    last: what it names has landed, and its latest row of a file says which delivery counts.  An empty
+    file counts as arrived when it is landed.
     """
     root = landing_root.rstrip("/")
     scratch = scratch_folder(spark, "csv-records")
     records(spark, drops).write.parquet(scratch)
     found = spark.read.parquet(scratch)
     mark = F.regexp_replace("record", f"^{BOM}", "")
-    headers = found.where("line_no = 1").select("source_file", record_values(mark).alias("header"))
+    content = found.groupBy("source_file").agg(F.bit_xor(F.xxhash64("line_no", "record")).alias(DELIVERY))
+    headers = (found.where("line_no = 1").select("source_file", record_values(mark).alias("header"))
+                    .join(content, "source_file"))
     rows = found.join(headers, "source_file").withColumn("values", record_values(F.col("record")))
     for feed in FEEDS.values():
         table = f"{root}/{feed.table}.parquet"
-        _new_rows(_feed_rows(rows, feed), table, "source_file").write.mode("append").parquet(table)
+        _new_rows(_feed_rows(rows, feed), partial(spark.read.parquet, table), "source_file").write.mode("append").parquet(table)
 
     delivered = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(drops)
     filled = delivered.select(_relative("_metadata.file_path").alias("file_path"), "length", "modificationTime")
@@ -178,16 +184,18 @@ def land_csv(spark: SparkSession, drops: str, landing_root: str) -> None:
                             F.coalesce("n", F.lit(0)).cast("int").alias("line_count"),
                             F.coalesce("length", F.lit(0)).cast("bigint").alias("byte_size"),
                             F.coalesce("modificationTime", F.current_timestamp()).cast("timestamp_ntz")
-                             .alias("arrived_at")))
-    table = f"{root}/{FEED_FILES_TABLE}.parquet"
-    _new_rows(listing, table, "file_path").write.mode("append").parquet(table)
+                             .alias("arrived_at"),
+                            F.coalesce(DELIVERY, F.lit(0)).alias(DELIVERY),
+                            F.current_timestamp().cast("timestamp_ntz").alias(LANDED_AT)))
+    new = settle(_new_rows(listing, LandingArea(spark, root).deliveries, "file_path"), "listing")
+    new.write.mode("append").parquet(f"{root}/{FEED_FILES_TABLE}.parquet")
 
 
 def landed_lines(spark: SparkSession, landing_root: str) -> DataFrame:
     """All landed rows of the four feeds in one form, values in the order of their feed's columns."""
     out = None
     for feed in FEED_BY_FILE.values():
-        rows = spark.read.parquet(f"{landing_root.rstrip('/')}/{feed.table}.parquet").select(
+        rows = LandingArea(spark, landing_root).feed(feed).select(
             "source_file", "line_no", "batch_date", F.lit(feed.name).alias("feed"),
             F.array(*feed.columns).alias("fields"), BAD_LINE)
         out = rows if out is None else out.unionByName(rows)

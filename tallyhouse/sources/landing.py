@@ -22,12 +22,19 @@ from tallyhouse.functions import text
 
 VERDICT_COLUMNS = ("file_path", "batch_date", "file_name", "verdict", "reason",
                    "missing_columns", "extra_columns")
+#: What tells the deliveries of one file apart: a hash of its records, and when it landed.
+DELIVERY, LANDED_AT = "delivery", "landed_at"
 BOM = "\ufeff"  # byte-order mark some systems write before the first header name
 
 
 @dataclass(frozen=True)
 class LandingArea:
-    """Parquet tables of a landing area rooted at ``root`` (one ``<table>.parquet`` each)."""
+    """Parquet tables of a landing area rooted at ``root`` (one ``<table>.parquet`` each).
+
+    A file may be delivered again under its old path. Its rows are then those of the delivery that the
+    listing names last, so one new row of the listing switches them all. Tables without the columns that
+    tell deliveries apart hold one delivery of each file.
+    """
 
     spark: SparkSession
     root: str
@@ -35,12 +42,24 @@ class LandingArea:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
+    def deliveries(self) -> DataFrame:
+        """The listing's latest row of every file."""
+        listed = self.table(FEED_FILES_TABLE)
+        if DELIVERY not in listed.columns:
+            return listed
+        latest = F.max_by(F.struct("*"), F.struct(LANDED_AT, DELIVERY))
+        return listed.groupBy("file_path").agg(latest.alias("latest")).select("latest.*")
+
     def feed_files(self) -> DataFrame:
-        return self.table(FEED_FILES_TABLE)
+        return self.deliveries().drop(DELIVERY, LANDED_AT)
 
     def feed(self, feed: Feed | str) -> DataFrame:
         f = FEEDS[feed] if isinstance(feed, str) else feed
-        return self.table(f.table)
+        rows = self.table(f.table)
+        if DELIVERY not in rows.columns:
+            return rows
+        current = self.deliveries().select(F.col("file_path").alias("source_file"), DELIVERY)
+        return rows.join(current, ["source_file", DELIVERY], "left_semi").select(*f.columns, *ORIGIN_COLUMNS, BAD_LINE)
 
     def feeds(self) -> dict[str, DataFrame]:
         return {name: self.feed(f) for name, f in FEEDS.items()}
