@@ -2,33 +2,33 @@
 
 A run of k words is a closed syncmer if the smallest of its words' hashes is at its first or last
 place. Whether a run is chosen depends on the run alone, so a passage keeps its anchors wherever it
-is copied to. A fingerprint is the smallest of the anchors' hashes; two fingerprints are compared as
-bottom-k sketches.
+is copied to. About two of k runs are chosen, and never more than k - 1 words lie between the
+beginnings of two that follow each other.
+
+A fingerprint is the text's anchors in order, parted by spaces: eight hex digits of the run's hash, then
+the distance in words from the anchor before. It grows with the text, so that a short passage shows in a
+long one, and two fingerprints are compared by neighbouring anchors at the same distance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import table
-from tallyhouse.session import settle
-
 _GAPS = "[\\x20\\x09-\\x0D]+"
 
 
-def closed_syncmers(text: Column, k: int = 3) -> Column:
-    """The anchors of a text: an array of (``at``, the first word's number, and ``hash``).
+def fingerprint(text: Column, k: int = 5) -> Column:
+    """The fingerprint of a text; null for null.
 
-    A text of fewer than k words is one anchor; an empty one has an empty word. So is a text whose few
-    runs all have their smallest hash inside.
+    A text of fewer than k words, an empty one included, is one anchor.
     """
-    return F.transform(F.array(F.transform(F.split(text, _GAPS), lambda w: F.xxhash64(w))),
-                       lambda h: _chosen(h, k))[0]
+    hashes = F.transform(F.split(text, _GAPS), lambda w: F.xxhash64(w))
+    return F.transform(F.array(hashes), lambda h: F.when(h.isNotNull(), _written(_chosen(h, k))))[0]
 
 
 def _chosen(words: Column, k: int) -> Column:
-    """Anchors among the hashes of a text's words."""
+    """Anchors among the hashes of a text's words: ``at``, the first word's number, and ``hash``."""
     last = F.greatest(F.size(words) - k, F.lit(0))
     runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
         i.alias("at"), F.slice(words, i + 1, F.lit(k)).alias("run")))
@@ -39,18 +39,31 @@ def _chosen(words: Column, k: int) -> Column:
     return F.transform(F.array(anchors), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))[0]
 
 
+def _written(anchors: Column) -> Column:
+    """Anchors as text."""
+    def entry(anchor: Column, before: Column) -> Column:
+        distance = anchor["at"] - F.coalesce(before["at"], F.lit(0))
+        return F.concat(F.right(F.lpad(F.hex(anchor["hash"]), 16, "0"), F.lit(8)), distance.cast("string"))
+
+    before = F.concat(F.array(F.lit(None)), F.slice(anchors, F.lit(1), F.size(anchors) - 1))
+    return F.transform(F.array(anchors), lambda a: F.lower(F.array_join(F.zip_with(a, before, entry), " ")))[0]
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Share of neighbouring anchors that two texts have in common at the same distance, from 0 to 1.
+    """Share of neighbouring anchors that two fingerprints have in common at the same distance, from 0 to 1.
 
-    a, b: anchors as ``closed_syncmers`` returns them. A text's only anchor counts as a pair by itself.
+    A text's only anchor counts as a pair by itself.
     """
     return F.transform(F.array(F.struct(_pairs(a).alias("a"), _pairs(b).alias("b"))), lambda x: F.size(
         F.array_intersect(x["a"], x["b"])) / F.size(F.array_union(x["a"], x["b"])))[0]
 
 
-def _pairs(anchors: Column) -> Column:
+def _pairs(fingerprint: Column) -> Column:
     """A hash of each anchor, the next one and the words between their beginnings."""
-    following = F.slice(anchors, F.lit(2), F.greatest(F.size(anchors) - 1, F.lit(0)))
-    pairs = F.zip_with(anchors, following, lambda x, y: F.when(
-        y.isNotNull(), F.xxhash64(x["hash"], y["hash"], y["at"] - x["at"])))
-    return F.when(F.size(anchors) > 1, F.array_compact(pairs)).otherwise(F.transform(anchors, lambda x: x["hash"]))
+    def pairs(anchors: Column) -> Column:
+        following = F.slice(anchors, F.lit(2), F.size(anchors) - 1)
+        found = F.zip_with(anchors, following, lambda x, y: F.when(
+            y.isNotNull(), F.xxhash64(F.substring(x, 1, 8), y)))
+        return F.when(F.size(anchors) > 1, F.array_compact(found)).otherwise(F.transform(anchors, lambda x: F.xxhash64(x)))
+
+    return F.transform(F.array(F.split(fingerprint, " ")), pairs)[0]

@@ -299,22 +299,48 @@ def test_elements_without_end_tags_end_at_the_next():
     assert html.page_blocks(page) == (True, ["One", "two", "in", "three", "four", "five", "six"])
 
 
-def test_fingerprints_follow_shared_text(spark, documents, texts):
-    rows = {r["doc_id"]: r["s"] for r in documents.select("doc_id", syncmers.closed_syncmers(F.coalesce("text", F.lit(""))).alias("s")).collect()}
-    assert all(rows.values()) and rows[1004] == rows[1005] and rows[1000] == rows[1001]
-    pair = spark.createDataFrame([(rows[1004], rows[1006]), (rows[1004], rows[1003])], "a array<struct<at:int,hash:long>>, b array<struct<at:int,hash:long>>")
-    close, far = [r[0] for r in pair.select(syncmers.likeness(F.col("a"), F.col("b"))).collect()]
-    assert close > 0.8 and far == 0
+def plain_fingerprint(text: str, k: int = 5) -> str:
+    def run_hash(run: list[int]) -> int:
+        seed = 42
+        for h in run:
+            seed = xxhash.xxh64_intdigest(h.to_bytes(8, "little", signed=True), seed)
+        return seed
+
+    hashes = [int.from_bytes(xxhash.xxh64_digest(w, 42), "big", signed=True) for w in re.split("[\x20\x09-\x0D]+", text)]
+    runs = [(i, hashes[i:i + k]) for i in range(max(1, len(hashes) - k + 1))]
+    chosen = [(i, run) for i, run in runs if min(run) in (run[0], run[-1])] or [(0, hashes)]
+    before = [0, *(i for i, _ in chosen)]
+    return " ".join(f"{run_hash(run) & 0xffffffff:08x}{i - at}" for (i, run), at in zip(chosen, before))
+
+
+def plain_likeness(a: str, b: str) -> float:
+    def pairs(anchors: list[str]) -> set[tuple[str, ...]]:
+        return {(x[:8], y) for x, y in zip(anchors, anchors[1:])} or {tuple(anchors)}
+
+    a, b = pairs(a.split(" ")), pairs(b.split(" "))
+    return len(a & b) / len(a | b)
+
+
+def test_fingerprints_match_brute_force(spark, documents, texts):
+    print_ = syncmers.fingerprint(F.coalesce("text", F.lit("")))
+    rows = {r["doc_id"]: r["s"] for r in documents.select("doc_id", print_.alias("s")).collect()}
+    assert rows == {i: plain_fingerprint(t or "") for i, t in texts.items()}
+    ids = sorted(rows)
+    pairs = [(rows[a], rows[b]) for a, b in [*zip(ids, ids[1:]), (1004, 1006), (1000, 1001)]]
+    found = spark.createDataFrame(pairs, "a string, b string").select("a", "b", syncmers.likeness(F.col("a"), F.col("b"))).collect()
+    assert all(like == pytest.approx(plain_likeness(a, b)) for a, b, like in found)
+    assert found[-2][2] > 0.7 and found[-1][2] == 1
 
 
 def test_fingerprints_show_short_passages_of_long_texts(spark):
     long = [" ".join(f"{c}{i}" for i in range(20000)) for c in "ab"]
     passage = " ".join(long[0].split()[7000:7100])
-    rows = [(*long, f"{long[1]} {passage}")]
-    a, b, c = (syncmers.closed_syncmers(F.col(x)) for x in "abc")
-    apart, shared = spark.createDataFrame(rows, "a string, b string, c string").select(
-        syncmers.likeness(a, b), syncmers.likeness(a, c)).first()
-    assert apart == 0 and shared > 0.001
+    rows = spark.createDataFrame([(*long, f"{long[1]} {passage}")], "a string, b string, c string")
+    a, b, c = prints = rows.select(*(syncmers.fingerprint(F.col(x)) for x in "abc")).first()
+    apart, shared = spark.createDataFrame([(a, b), (a, c)], "a string, b string").select(
+        syncmers.likeness(F.col("a"), F.col("b"))).collect()
+    assert apart[0] == 0 and shared[0] > 0.001
+    assert all(len(p) < len(t) for p, t in zip(prints, long))
 
 
 def test_empty_tables_give_empty_results(spark, nothing):
