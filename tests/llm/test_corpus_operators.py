@@ -293,6 +293,15 @@ def test_main_text_of_pages(spark):
     assert rows == {1: "Ti&tle One two three", 2: "", 3: "", 4: "", **{10 + i: f"Tale{i} is about é{i}" for i in range(4)}}
 
 
+def test_listed_words_within_other_names_keep_their_text():
+    page = ("<div class='site-footer'>No</div><article class='post social'><div class='header'><h1>One</h1></div>"
+            "<section id='form-of-government'>two</section><p class='social-history lead'>three</p><p class='alert_system'>four</p>"
+            "<div class='share-buttons wide'>No</div><div id='ad-slot-300x250'>No</div><p class='intro ad'>No</p></article>"
+            "<div class='comment-list'>No</div>")
+    assert html.page_blocks(page) == (True, ["One", "two", "three", "four"])
+    assert html.page_blocks("<div role='main'>One</div><div role='search'>No</div>two") == (True, ["One"])
+
+
 def test_elements_without_end_tags_end_at_the_next():
     page = ("<article><p class='ad'>Buy<p>One<ul><li class='share'>Send<li>two<ul><li>in</ul></ul><p class='ad'>Buy<hr>three"
             "<table><tr><td class='ad'>Buy<td>four<tr><td>five</table><dl><dt class='ad'>Buy<dd>six</dl></article>")
