@@ -12,41 +12,52 @@ long one, and two fingerprints are compared by neighbouring anchors at the same
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LARGEST = (1 << 63) - 1
 _GAPS = "[\\x20\\x09-\\x0D]+"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fingerprint(text: Column, k: int = 5) -> Column:
     """The fingerprint of a text; null for null.
 
-    A text of fewer than k words, an empty one included, is one anchor.
+    A text of fewer than k words, an empty one included, is one anchor. k is at least 3.
     """
     hashes = F.transform(F.split(text, _GAPS), lambda w: F.xxhash64(w))
-    return F.transform(F.array(hashes), lambda h: F.when(h.isNotNull(), _written(_chosen(h, k))))[0]
+    return _let(_let(hashes, lambda words: F.when(words.isNotNull(), _chosen(words, k))), _written)
 
 
 def _chosen(words: Column, k: int) -> Column:
     """Anchors among the hashes of a text's words: ``at``, the first word's number, and ``hash``."""
-    last = F.greatest(F.size(words) - k, F.lit(0))
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
-        i.alias("at"), F.slice(words, i + 1, F.lit(k)).alias("run")))
-    edge = F.filter(runs, lambda r: F.array_min(r["run"]) == F.least(
-        r["run"][0], F.element_at(r["run"], -1)))
-    anchors = F.transform(edge, lambda r: F.struct(r["at"].alias("at"), F.xxhash64(r["run"]).alias("hash")))
+    def run(i: Column) -> list[Column]:
+        return [F.get(words, i + j) for j in range(k)]
+
+    def is_closed(i: Column) -> Column:
+        first, *inner, last = run(i)
+        return F.least(first, last) <= F.least(*inner, F.lit(_LARGEST))
+
+    places = F.filter(F.sequence(F.lit(0), F.greatest(F.size(words) - k, F.lit(0))), is_closed)
+    anchors = F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(*run(i)).alias("hash")))
     whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(words).alias("hash")))
-    return F.transform(F.array(anchors), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))[0]
+    return _let(anchors, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
 
 def _written(anchors: Column) -> Column:
     """Anchors as text."""
     def entry(anchor: Column, before: Column) -> Column:
-        distance = anchor["at"] - F.coalesce(before["at"], F.lit(0))
-        return F.concat(F.right(F.lpad(F.hex(anchor["hash"]), 16, "0"), F.lit(8)), distance.cast("string"))
+        digits = F.hex(anchor["hash"].bitwiseAND(F.lit(0xFFFFFFFF)) + F.lit(1 << 32))  # a one, then eight digits
+        return F.concat(F.substring(digits, 2, 8), (anchor["at"] - F.coalesce(before["at"], F.lit(0))).cast("string"))
 
     before = F.concat(F.array(F.lit(None)), F.slice(anchors, F.lit(1), F.size(anchors) - 1))
-    return F.transform(F.array(anchors), lambda a: F.lower(F.array_join(F.zip_with(a, before, entry), " ")))[0]
+    return F.lower(F.array_join(F.zip_with(anchors, before, entry), " "))
 
 
 def likeness(a: Column, b: Column) -> Column:
