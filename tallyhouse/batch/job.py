@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.batch import compaction
 from tallyhouse.batch.store import IGNORED_PARTITION, WarehouseStore
 from tallyhouse.feeds import FEEDS, SALES
-from tallyhouse.plans import checks, history, marts, staging
+from tallyhouse.plans import checks, history, marts, profiling, staging
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.warehouse import (COUNTER_COLUMNS, FACT_COLUMNS, Settings, apply_batches, fact_lines, feed_rejects,
                                         ignored_lines, stage_sales)
@@ -291,15 +291,25 @@ class DailyJob:
             yield from self.apply([date], files.select("file_path"), before_publish)
 
     def initial_build(self) -> list[dict]:
-        """Apply the earliest pending date to an empty warehouse and reconcile the result."""
+        """Apply the earliest pending date to an empty warehouse and reconcile the result.
+
+        The profile of its raw rows (``feed_profile``) and the calendar (``dim_date``) become visible with it.
+        """
         if self.store.commits():
             raise RuntimeError("the warehouse already holds committed batches")
         self.record_ignored()
         first = self.pending()[:1]
-        events = self.apply(first)
+        events = self.apply(first, before_publish=self._write_profile_and_calendar)
         self.reconcile(events[0]["commit_id"])
         return events
 
+    def _write_profile_and_calendar(self, dates: list[dt.date]) -> None:
+        commit_id = self.store.next_batch_id() - 1  # the running attempt's
+        rows = {name: df.where(F.col("batch_date").isin(*dates)) for name, df in profiling.feed_tables(self.area).items()}
+        calendar = dims.dim_date(self.spark, self.settings.calendar_first, self.settings.calendar_last)
+        self.store.write_partition("feed_profile", commit_id, profiling.raw_profile_report(rows))
+        self.store.write_partition("dim_date", commit_id, calendar)
+
     def reconcile(self, commit_id: int) -> DataFrame:
         """Conservation, dedup, one current version and control totals of the stored warehouse."""
         st = self.store

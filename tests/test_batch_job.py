@@ -57,6 +57,16 @@ def area():
     return write_landing(tempfile.mkdtemp(prefix="scenario-"), scenario_files())
 
 
+def test_initial_build_keeps_its_profile_and_the_calendar(spark, area):
+    job = DailyJob(spark, area, tempfile.mkdtemp(prefix="initial-"))
+    job.initial_build()
+    days = job.store.read_committed("dim_date").agg(F.min("full_date"), F.max("full_date"), F.count("*")).first()
+    assert tuple(days) == (dt.date(1970, 1, 1), dt.date(2035, 12, 31), 24106)
+    profile = {(r["check"], r["measure"]): r["findings"] for r in job.store.read_committed("feed_profile").collect()}
+    assert profile["blank_profile", "sales_feed.return_reason"] == 2  # of the first date alone
+    assert profile["duplicate_keys", "rows"] == 0
+
+
 def counters(ev):
     return tuple(ev[k] for k in ("store_rows_upserted", "product_rows_upserted",
                                  "customer_rows_upserted", "sales_rows_appended",
