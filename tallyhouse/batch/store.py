@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tallyhouse.feeds import FEEDS
 from tallyhouse.plans.warehouse import COUNTER_COLUMNS, Warehouse
+from tallyhouse.session import together
 
 SNAPSHOTS = ("stage_store", "stage_product", "stage_customer", "dim_store", "dim_product",
              "dim_customer")
@@ -123,18 +125,21 @@ class WarehouseStore:
         replaced = frozenset().union(*(c.replaced for c in commits))
         return sorted({c.commit_id for c in commits if f"{table}/{c.commit_id}" not in replaced})
 
-    def replace(self, rewritten: dict[str, tuple[list[int], DataFrame]], at: dt.datetime) -> None:
+    def replace(self, rewritten: dict[str, tuple[list[int], DataFrame]], at: dt.datetime,
+                snapshots: dict[str, DataFrame] | None = None) -> None:
         """Hold the rows of some partitions anew: per table, the ids of its partitions and their new rows.
 
-        One event switches all of them, so readers see the old partitions or the new one.  The old files stay
-        for readers that still use them.
+        ``snapshots`` has all the masters and dimensions, if any of them changes too.  One event switches
+        everything, so readers see the old partitions or the new one.  The old files stay for readers that
+        still use them.
         """
         commit_id = self.next_batch_id()
-        event = {"batch_id": commit_id, "commit_id": commit_id, "event_time": at, "state_written": False}
+        event = {"batch_id": commit_id, "commit_id": commit_id, "event_time": at,
+                 "state_written": snapshots is not None}
         # A rewrite that fails leaves files behind, so its id must not be given out again.
         self.append_events([{**event, "status": "RUNNING", "event_seq": 0}])
-        for table, (_, rows) in rewritten.items():
-            self.write_partition(table, commit_id, rows)
+        written = {table: rows for table, (_, rows) in rewritten.items()} | (snapshots or {})
+        together({table: partial(self.write_partition, table, commit_id, rows) for table, rows in written.items()})
         self.append_events([{**event, "status": "SUCCESS", "event_seq": 1,
                              "replaced": [f"{table}/{i}" for table, (ids, _) in rewritten.items() for i in ids]}])
 
