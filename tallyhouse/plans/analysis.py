@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds import SALES
 from tallyhouse.functions import text
 from tallyhouse.functions.casts import round_half_up
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import DEFAULT_SIZING, JoinSizing, lookup
+from tallyhouse.plans import staging
 
 TEN_DIGITS = r"^[0-9]{10}\z"
 
@@ -85,3 +87,45 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
                          "total_net_revenue",
                          round_half_up(F.col("active_customers") * 100, F.col("cohort_customers"))
                          .cast("decimal(5,2)").alias("retention_pct")))
+
+
+def price_change_effect(dim_product: DataFrame, fact: DataFrame, days: int = 28) -> DataFrame:
+    """Units and net revenue of a product in the ``days`` before each change of its price and from it on.
+
+    A change is a version with another ``mrp`` than the version opened before it.  The fact is summed per
+    product and day first, so a best-selling product brings one row a day into the join.
+    """
+    opened = Window.partitionBy("product_code").orderBy("opened_batch")
+    changes = (dim_product.where("product_key != -1").withColumn("old_mrp", F.lag("mrp").over(opened))
+                          .where("old_mrp != mrp")
+                          .select("product_code", F.col("valid_from").alias("changed_on"), "old_mrp",
+                                  F.col("mrp").alias("new_mrp")))
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    daily = (fact.where("product_key != -1").groupBy(F.col("product_code").alias("sold"), day.alias("day"))
+                 .agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("net_revenue")))
+    after = F.datediff("day", "changed_on")
+    near = changes.join(daily, (F.col("product_code") == F.col("sold")) & after.between(-days, days - 1), "left")
+    sums = []
+    for when, inside in (("before", after < 0), ("after", after >= 0)):
+        for measure, kind in (("units", "bigint"), ("net_revenue", "decimal(22,2)")):
+            total = F.sum(F.when(inside, F.col(measure)))
+            sums.append(F.coalesce(total, F.lit(0)).cast(kind).alias(f"{measure}_{when}"))
+    return (near.groupBy(*changes.columns).agg(*sums)
+                .select(*changes.columns, "units_before", "units_after", "net_revenue_before", "net_revenue_after"))
+
+
+def resent_sales_changes(marked: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Sales lines that staging ignored, as an earlier batch had their id, though they say something else.
+
+    ``marked`` holds the landed lines with their ``status``.  ``changed`` names the columns that differ once
+    both lines are typed.
+    """
+    compared = [c for c in SALES.columns if c != SALES.key]
+    place = ["source_file", "line_no"]
+    resent = staging.typed(SALES, marked.where("status = 'ignored'"), place)
+    first = ledger.select("sales_id", *[F.col(c).alias(f"staged_{c}") for c in (*compared, "batch_date")])
+    differing = [F.when(~F.col(c).eqNullSafe(F.col(f"staged_{c}")), F.lit(c)) for c in sorted(compared)]
+    return (resent.join(first, "sales_id").withColumn("changed", F.array_compact(F.array(*differing)))
+                  .where(F.size("changed") > 0)
+                  .select(*place, "batch_date", "sales_id", "staged_batch_date", "changed", "staged_net_amount",
+                          F.col("net_amount").alias("resent_net_amount")))

@@ -11,6 +11,8 @@ integers, a phone without hyphens, a Y/N flag as a boolean.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,8 +126,8 @@ def return_reason_flag(status: Column, reason: Column) -> Column:
     return F.when(F.coalesce(bad, F.lit(False)), "INCONSISTENT").otherwise("OK")
 
 
-def typed(feed: Feed, valid: DataFrame) -> DataFrame:
-    """Staging projection of valid rows: typed values, text exactly as delivered."""
+def typed(feed: Feed, valid: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Staging projection of valid rows: typed values, text exactly as delivered, and columns ``carried`` along."""
     c = F.col
     if feed is STORE:
         return valid.select(
@@ -134,7 +136,7 @@ def typed(feed: Feed, valid: DataFrame) -> DataFrame:
             "city", "state", "country",
             casts.to_decimal("latitude", 9, 6).alias("latitude"),
             casts.to_decimal("longitude", 9, 6).alias("longitude"),
-            "store_status", "batch_date")
+            "store_status", "batch_date", *carried)
     if feed is PRODUCT:
         return valid.select(
             "product_code", casts.to_int("product_sk").alias("product_sk"),
@@ -144,7 +146,7 @@ def typed(feed: Feed, valid: DataFrame) -> DataFrame:
             casts.to_decimal("tax_pct", 5, 2).alias("tax_pct"),
             "product_status",
             casts.iso_date("last_price_revision").alias("last_price_revision"),
-            "batch_date")
+            "batch_date", *carried)
     if feed is CUSTOMER:
         opt = c("gdpr_opt_out")
         return valid.select(
@@ -156,7 +158,7 @@ def typed(feed: Feed, valid: DataFrame) -> DataFrame:
             c("last_updated_ts").alias("last_updated_ts_raw"),
             F.when(opt == "Y", F.lit(True)).when(opt == "N", F.lit(False))
              .otherwise(F.lit(None).cast("boolean")).alias("gdpr_opt_out"),
-            "batch_date")
+            "batch_date", *carried)
     if feed is SALES:
         return valid.select(
             casts.to_long("sales_id").alias("sales_id"), "order_id",
@@ -167,7 +169,7 @@ def typed(feed: Feed, valid: DataFrame) -> DataFrame:
               ("gross_amount", "discount_amount", "tax_amount", "net_amount")],
             "payment_mode", "order_status", "return_reason",
             return_reason_flag(c("order_status"), c("return_reason")).alias("return_reason_dq_flag"),
-            "batch_date")
+            "batch_date", *carried)
     raise ValueError(feed.name)
 
 

@@ -20,6 +20,7 @@ from tallyhouse.plans.staging import STAGE_COLUMNS
 from tallyhouse.plans.warehouse import COUNTER_COLUMNS, FACT_COLUMNS, feed_rejects
 from tallyhouse.batch.arrivals import replay_arrivals
 from tallyhouse.batch.job import DailyJob
+from tallyhouse.batch.reject_replay import replay_rejects
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources import landing
 from tallyhouse.streaming import catch_up as streaming_catch_up_job
@@ -183,6 +184,16 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return analysis.cohort_retention(_wh(spark, root).fact_sales)
 
 
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analysis.price_change_effect(w.dim_product, w.fact_sales)
+
+
+def resent_sales_changes(spark: SparkSession, root: str) -> DataFrame:
+    sales = history.staged(spark, root, "sales")
+    return analysis.resent_sales_changes(sales.marked, sales.table)
+
+
 def mart_preview(spark: SparkSession, root: str) -> DataFrame:
     return marts.mart_preview({
         "monthly_sales_summary": monthly_sales_summary(spark, root),
@@ -507,6 +518,13 @@ def storage_compaction(spark: SparkSession, root: str) -> DataFrame:
     return _caught_up(spark, root).compact()
 
 
+def reject_replay(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every quarantined sales line once its notation was repaired."""
+    job = _fresh_job(spark, root, "reject-replay")
+    job.apply(job.pending())
+    return replay_rejects(job)
+
+
 def runs_by_arrival(spark: SparkSession, root: str) -> DataFrame:
     """One run of the daily job after each day on which files arrived, with what it loaded per batch date."""
     return replay_arrivals(_fresh_job(spark, root, "arrivals"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+from landing_builder import row
+from tallyhouse.feeds import SALES
 from tallyhouse.operators.lookup import JoinSizing
-from tallyhouse.plans import analysis, rejects
+from tallyhouse.plans import analysis, rejects, staging
 
 D = decimal.Decimal
 
@@ -56,3 +58,33 @@ def test_rejects_of_both_forms_are_one_table(spark, tmp_path):
     assert old["sales_id"] == "sal" and old["sales_id_raw"] is None and old["quantity_raw"] is None
     assert old["tax_amount_raw"] == "tax" == new["tax_amount_raw"]
     assert new["sales_id"] is None and new["sales_id_raw"] == "sal" and new["transaction_ts_raw"] == "tra"
+
+
+def test_sales_around_a_price_change(spark):
+    day = dt.date
+    versions = [("P1", 1, D(10), day(2020, 1, 1), day(2024, 1, 1)), ("P1", 2, D(12), day(2024, 3, 1), day(2024, 3, 1)),
+                ("P1", 3, D(12), day(2024, 3, 5), day(2024, 3, 5)), ("P1", 4, D(10), day(2024, 3, 10), day(2024, 3, 10)),
+                ("P2", 5, D(5), day(2020, 1, 1), day(2024, 1, 1)), ("UNKNOWN", -1, None, day(1900, 1, 1), None)]
+    dim = spark.createDataFrame(versions, "product_code string, product_key bigint, mrp decimal(10,2), valid_from date, "
+                                          "opened_batch date")
+    sales = [("P1", 20240201, 1), ("P1", 20240202, 2), ("P1", 20240229, 4), ("P1", 20240301, 8), ("P1", 20240328, 16),
+             ("P1", 20240329, 32), ("P2", 20240301, 64)]
+    fact = spark.createDataFrame([(c, 1, d, n, D(n)) for c, d, n in sales],
+                                 "product_code string, product_key bigint, date_key int, quantity int, net_amount decimal(12,2)")
+    assert {tuple(r) for r in analysis.price_change_effect(dim, fact).collect()} == {
+        ("P1", day(2024, 3, 1), D(10), D(12), 6, 24, D(6), D(24)),
+        ("P1", day(2024, 3, 10), D(12), D(10), 12, 48, D(12), D(48))}
+
+
+def test_resent_lines_that_say_something_else(spark):
+    first, later = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    lines = [(first, 2, row("sales"), "staged"), (later, 2, row("sales", sales_id="001"), "ignored"),
+             (later, 3, row("sales", transaction_ts="2024-01-05T10:00:00"), "ignored"),
+             (later, 4, row("sales", payment_mode="card", net_amount="90", return_reason="late"), "ignored"),
+             (later, 5, row("sales", quantity="x"), "rejected")]
+    marked = spark.createDataFrame(
+        [(*[r[c] or None for c in SALES.columns], d, "f", n, s) for d, n, r, s in lines],
+        ", ".join(f"{c} string" for c in SALES.columns) + ", batch_date date, source_file string, line_no int, status string")
+    ledger = staging.typed(SALES, marked.where("status = 'staged'"))
+    assert [tuple(r) for r in analysis.resent_sales_changes(marked, ledger).collect()] == [
+        ("f", 4, later, 1, first, ["net_amount", "payment_mode", "return_reason"], D(100), D(90))]
