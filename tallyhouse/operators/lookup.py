@@ -6,11 +6,10 @@ one task.  ``lookup`` therefore:
 
 * broadcasts the dimension only after counting it against ``broadcast_rows``; a broadcast join
   never shuffles the fact, so hot and NULL keys cost nothing there;
-* otherwise joins on the key plus a salt: fact rows of a key with at least ``hot_rows`` lines,
-  and rows with a NULL key, are spread over ``salt_buckets`` buckets by a hash of their identity,
-  and the dimension rows of hot keys are copied once per bucket.  The hot keys are found with a
-  map-side-combined count; there are at most ``total rows / hot_rows`` of them, so the list is
-  bounded and is broadcast as a small table.
+* otherwise joins on the key plus a salt: a key with more than ``hot_rows`` fact rows is split into as many
+  parts as keep each near that number, and its dimension rows are copied once per part.  The parts per hot key
+  come from a map-side-combined count that stays a DataFrame; there are at most ``fact rows / hot_rows`` such
+  keys, so it is broadcast.  Rows with a NULL key match nothing and are spread freely.
 """
 
 from __future__ import annotations
@@ -25,8 +24,7 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class JoinSizing:
     broadcast_rows: int = 2_000_000   # largest dimension broadcast to every executor
-    hot_rows: int = 1_000_000         # fact rows per key above which the key is salted
-    salt_buckets: int = 64
+    hot_rows: int = 1_000_000         # fact rows of one key that a task should take
 
 
 DEFAULT_SIZING = JoinSizing()
@@ -54,23 +52,25 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         bd = F.broadcast(d)
         return facts.join(bd, on(facts, bd), "left").drop("_dk")
 
-    spark = facts.sparkSession
-    key_type = facts.schema[fact_key].dataType
-    hot_keys = [r[0] for r in (facts.where(F.col(fact_key).isNotNull())
-                               .groupBy(fact_key).count()
-                               .where(F.col("count") >= sizing.hot_rows)
-                               .select(fact_key).collect())]
-    hot = spark.createDataFrame([(k,) for k in hot_keys], f"_hk {key_type.simpleString()}") \
-               .withColumn("_hot", F.lit(True))
-    n = sizing.salt_buckets
-    spread = F.pmod(F.xxhash64(*salt_of), F.lit(n))
-    f = (facts.join(F.broadcast(hot), facts[fact_key] == hot["_hk"], "left").drop("_hk")
-              .withColumn("_salt", F.when(F.col("_hot") | F.col(fact_key).isNull(), spread)
-                                    .otherwise(F.lit(0)))
-              .drop("_hot"))
-    dd = (d.join(F.broadcast(hot), d["_dk"] == hot["_hk"], "left").drop("_hk")
-           .withColumn("_dsalt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-           .drop("_hot"))
-    return (f.join(dd, on(f, dd) & (f["_salt"] == dd["_dsalt"]), "left")
-             .drop("_dk", "_salt", "_dsalt"))
+    hot = hot_keys(facts, fact_key, sizing.hot_rows)
+    f = split_hot_keys(facts, fact_key, salt_of, hot)
+    dd = (d.join(F.broadcast(hot), d["_dk"] == hot["_hot"], "left")
+           .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_parts", F.lit(1)) - 1)))
+           .drop("_hot", "_parts"))
+    return (f.join(dd, on(f, dd) & (f["_salt"] == dd["_part"]), "left")
+             .drop("_dk", "_salt", "_part"))
+
+
+def hot_keys(facts: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows (``_hot``) and the number of parts to split each into (``_parts``)."""
+    counts = facts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.count("*").alias("_n"))
+    return counts.where(F.col("_n") > hot_rows).select("_hot", F.ceil(F.col("_n") / hot_rows).alias("_parts"))
+
+
+def split_hot_keys(facts: DataFrame, key: str, salt_of: Sequence[str], hot: DataFrame) -> DataFrame:
+    """``facts`` with ``_salt``, the part of its key that each row falls into (0 if the key isn't split)."""
+    spread = F.xxhash64(*salt_of)
+    return (facts.join(F.broadcast(hot), facts[key] == hot["_hot"], "left")
+                 .withColumn("_salt", F.when(F.col(key).isNull(), spread)
+                                       .otherwise(F.pmod(spread, F.coalesce("_parts", F.lit(1)))))
+                 .drop("_hot", "_parts"))

@@ -174,9 +174,10 @@ def stage_master(feed: Feed, landed: DataFrame, prior: DataFrame | None, m: Mate
     return Staged(marked, kept, table, late)
 
 
-def stage_sales(landed: DataFrame, prior: DataFrame | None, m: Materialize) -> Staged:
+def stage_sales(landed: DataFrame, prior: DataFrame | None, m: Materialize,
+                sizing: JoinSizing = DEFAULT_SIZING) -> Staged:
     """Stage the sales lines that ``prior``, the ledger before the run, doesn't hold."""
-    marked = m("marked_sales", _classify_sales(landed, prior, m))
+    marked = m("marked_sales", _classify_sales(landed, prior, m, sizing))
     new = m("stage_sales", staging.typed(SALES, marked.where(F.col("status") == "staged")))
     return Staged(marked, new, new if prior is None else prior.unionByName(new))
 
@@ -290,8 +291,19 @@ def fact_lines(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
         "batch_date")
 
 
-def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None,
-                    m: Materialize) -> DataFrame:
+def already_staged(lines: DataFrame, ledger: DataFrame, sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
+    """The ids (``_sid``) of ``lines`` that ``ledger`` holds, found without moving the ledger.
+
+    Only row groups of the ledger that reach into the batch's range of ids are read: few, as ids grow with
+    time.  The batch's ids are sent to them, unless they number more than may be broadcast.
+    """
+    n, low, high = lines.agg(F.count("*"), F.min("_sid"), F.max("_sid")).first()
+    near = ledger.where(F.col("sales_id").between(low, high)).select(F.col("sales_id").alias("_sid"))
+    return near.join(F.broadcast(lines.select("_sid")), "_sid", "left_semi") if n <= sizing.broadcast_rows else near
+
+
+def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None, m: Materialize,
+                    sizing: JoinSizing) -> DataFrame:
     """Sales lines with ``reject_reason`` and ``status``: staged, ignored, rejected.
 
     A valid line is ignored when an earlier batch staged its numeric id.  Among the remaining valid
@@ -302,7 +314,7 @@ def _classify_sales(landed: DataFrame, prior_sales: DataFrame | None,
             staging.classify_rows(SALES, landed).withColumn("_sid", staging.dedup_group(SALES)))
     valid = cls.where(F.col(REASON).isNull())
     if prior_sales is not None:
-        seen = prior_sales.select(F.col("sales_id").alias("_sid"), F.lit(True).alias("_seen"))
+        seen = already_staged(valid, prior_sales, sizing).withColumn("_seen", F.lit(True))
         valid = valid.join(seen, "_sid", "left")
     else:
         valid = valid.withColumn("_seen", F.lit(None).cast("boolean"))
@@ -371,7 +383,7 @@ def apply_batches(spark: SparkSession, landed: dict[str, DataFrame], prior: Ware
     def stage(feed: Feed) -> Staged:
         before = None if prior is None else prior.stage(feed.name)
         if feed.name not in ready:
-            ready[feed.name] = (stage_sales(landed["sales"], before, m) if feed is SALES
+            ready[feed.name] = (stage_sales(landed["sales"], before, m, settings.sizing) if feed is SALES
                                 else stage_master(feed, landed[feed.name], before, m, out_of_order))
         return ready[feed.name]
 

@@ -19,7 +19,7 @@ def test_ids_of_one_person_are_found_through_chains(spark):
             ("C6", None, None, None)]
     customers = spark.createDataFrame(rows, "customer_id string, kyc_number string, email string, phone string")
     expected = {("C1", "C1", 3), ("C2", "C1", 3), ("C3", "C1", 3), ("C4", "C4", 1), ("C5", "C5", 1), ("C6", "C6", 1)}
-    for sizing in (JoinSizing(), JoinSizing(broadcast_rows=0, hot_rows=2, salt_buckets=3)):
+    for sizing in (JoinSizing(), JoinSizing(broadcast_rows=0, hot_rows=2)):
         assert {tuple(r) for r in analysis.single_customer_view(customers, sizing).collect()} == expected
     assert analysis.single_customer_view(customers.limit(0)).collect() == []
 

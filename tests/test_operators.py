@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tallyhouse.operators import dedup, keys, scd2
-from tallyhouse.operators.lookup import JoinSizing, lookup
+from tallyhouse.operators.lookup import JoinSizing, hot_keys, lookup, split_hot_keys
+from tallyhouse.plans.warehouse import already_staged
 
 
 def test_assign_sequence_is_dense_ordered_and_partition_independent(spark):
@@ -55,7 +58,7 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
         return sorted((r["sales_id"], r["ver"]) for r in out.collect())
 
     broadcast = run(JoinSizing(broadcast_rows=10_000))
-    salted = run(JoinSizing(broadcast_rows=0, hot_rows=100, salt_buckets=8))
+    salted = run(JoinSizing(broadcast_rows=0, hot_rows=100))
     assert broadcast == salted
     assert len(broadcast) == 3000
     brute = []
@@ -68,6 +71,28 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     assert broadcast == sorted(brute, key=lambda r: (r[0], r[1] is None, r[1]))
 
 
+def test_no_part_of_a_hot_key_is_large(spark):
+    third = F.when(F.col("id") % 3 == 0, "HOT").when(F.col("id") % 3 == 1, F.concat(F.lit("K"), F.col("id") % 500))
+    facts = spark.range(60_000).select("id", third.alias("key"))
+    hot = hot_keys(facts, "key", 1_000)
+    assert [tuple(r) for r in hot.collect()] == [("HOT", 20)]
+    parts = split_hot_keys(facts, "key", ["id"], hot).groupBy("key", "_salt").count()
+    assert parts.agg(F.max("count")).first()[0] < 1_300 and parts.agg(F.sum("count")).first()[0] == 60_000
+
+
+def test_the_ledger_is_not_moved_to_find_known_ids(spark, tmp_path):
+    spark.range(100_000).withColumnRenamed("id", "sales_id").write.parquet(str(tmp_path / "ledger"))
+    ledger = spark.read.parquet(str(tmp_path / "ledger"))
+    lines = spark.createDataFrame([(5,), (7,), (7,), (100_000,)], "_sid bigint")
+    few = already_staged(lines, ledger)
+    plan = spark._jvm.PythonSQLUtils.explainString(few._jdf.queryExecution(), "formatted")
+    assert "hashpartitioning" not in plan and "GreaterThanOrEqual(sales_id,5)" in plan
+    assert sorted(r[0] for r in few.collect()) == [5, 7]
+    many = already_staged(lines, ledger, JoinSizing(broadcast_rows=0))
+    assert sorted(r[0] for r in many.join(lines, "_sid", "left_semi").collect()) == [5, 7]
+    assert already_staged(lines.limit(0), ledger).isEmpty()
+
+
 def test_versions_open_on_change_only(spark):
     kept = spark.createDataFrame([
         ("A", dt.date(2024, 1, 1), "x", dt.date(2020, 1, 1)),
