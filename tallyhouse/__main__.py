@@ -22,6 +22,8 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import queries
 from tallyhouse.batch.job import BatchFailed, DailyJob
+from tallyhouse.batch.late_masters import take_in_all
+from tallyhouse.batch.reject_replay import replay_rejects
 from tallyhouse.session import configure
 from tallyhouse.sources.csv_drops import land_csv
 from tallyhouse.streaming import catch_up as streaming
@@ -36,7 +38,7 @@ def _query_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("catch-up", "apply", "reload", "stream"):
+    for name in ("catch-up", "apply", "reload", "late-masters", "replay-rejects", "stream"):
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True, help="folder of the landing-area tables")
         p.add_argument("--warehouse", required=True, help="shared folder of the warehouse")
@@ -77,6 +79,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "reload":
         print(f"{job.reload_corrected_sales()} corrected sales files reloaded")
         return 0
+    if args.command == "late-masters":
+        print(f"{take_in_all(job)} late changes of products and customers taken in")
+        return 0
+    if args.command == "replay-rejects":
+        replay_rejects(job).groupBy("outcome", "reject_reason").count().show(truncate=False)
+        return 0
     done = job.catch_up()
     job.status().show(truncate=False)
     return 0 if done else 1
