@@ -124,6 +124,14 @@ def _state(job):
 
 @pytest.fixture(scope="module")
 def one_by_one(spark, area):
+    job = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
+    for date in job.pending():
+        job.apply([date])
+    return job
+
+
+@pytest.fixture(scope="module")
+def caught_up(spark, area):
     job = DailyJob(spark, area, tempfile.mkdtemp(prefix="wh-"))
     assert job.catch_up()
     return job
@@ -192,6 +200,16 @@ def test_catch_up_stops_at_first_failure_and_resumes(spark, area, one_by_one):
     assert job.manifest().where(F.col("disposition") == "junk").count() == 1
 
 
+def test_a_backlog_takes_few_commits(caught_up, one_by_one):
+    """The first load has a commit of its own and the other dates share one, with an audit row each."""
+    dates = {}
+    for commit in caught_up.store.commits():
+        dates.setdefault(commit.commit_id, []).append(commit.batch_date.isoformat())
+    assert list(dates.values()) == [["2024-01-01"], ["2024-02-01", "2024-02-03", "2024-02-04"]]
+    assert [r["status"] for r in caught_up.audit_log().collect()] == ["SUCCESS"] * 4
+    assert _state(caught_up) == _state(one_by_one)
+
+
 def test_strict_reasons_fail_the_batch(spark):
     area = write_landing(tempfile.mkdtemp(prefix="strict-"), [
         DropFile("store", "2024-01-01", [s()]),
