@@ -2,7 +2,7 @@
 
 New rows of the ``feed_files`` listing (one per delivered file) are read with Structured
 Streaming.  Each micro-batch is handed to ``foreachBatch``, which sorts the batch dates it
-contains and applies each with the daily job, oldest first.  Progress lives in the stream's
+contains and applies them with the daily job, oldest first.  Progress lives in the stream's
 checkpoint; the warehouse's own file manifest makes a retried micro-batch harmless, because files
 already recorded there are skipped.  With ``trigger(availableNow=True)`` the stream takes
 everything available and stops, which is how a scheduler runs it.
@@ -19,7 +19,7 @@ from tallyhouse.sources.landing import folder_date
 
 
 def _apply_micro_batch(job: DailyJob, listing: DataFrame) -> None:
-    """Apply the files of one micro-batch: dates ascending, each a commit, seen files skipped."""
+    """Apply the files of one micro-batch: dates ascending, seen files skipped."""
     files = listing.select("file_path", "batch_folder", "file_name")
     done = job.store.manifest()
     if done is not None:
@@ -28,11 +28,9 @@ def _apply_micro_batch(job: DailyJob, listing: DataFrame) -> None:
     dated = (files.withColumn("batch_date", folder_date(F.col("batch_folder")))
                   .where(F.col("batch_date").isNotNull() & F.col("file_name").isin(*feeds))
                   .cache())
-    # One entry per batch date present in this micro-batch: bounded by the number of days.
-    dates = [r[0] for r in dated.select("batch_date").distinct().orderBy("batch_date").collect()]
     try:
-        for date in dates:
-            job.apply([date], files=dated.where(F.col("batch_date") == date).select("file_path"))
+        for _ in job.apply_files(dated):
+            pass
     finally:
         dated.unpersist()
     job.record_ignored()
