@@ -210,6 +210,14 @@ def test_a_backlog_takes_few_commits(caught_up, one_by_one):
     assert _state(caught_up) == _state(one_by_one)
 
 
+def test_dates_that_share_a_commit_have_audit_rows_of_their_own(caught_up, one_by_one):
+    free = ("batch_id", "started_at", "finished_at")
+    rows = caught_up.audit_log().orderBy("batch_id").collect()
+    assert [r["batch_id"] for r in rows] == sorted({r["batch_id"] for r in rows})
+    assert (caught_up.audit_log().drop(*free).orderBy("batch_date").collect()
+            == one_by_one.audit_log().drop(*free).orderBy("batch_date").collect())
+
+
 def test_strict_reasons_fail_the_batch(spark):
     area = write_landing(tempfile.mkdtemp(prefix="strict-"), [
         DropFile("store", "2024-01-01", [s()]),
