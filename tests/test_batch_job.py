@@ -218,6 +218,10 @@ def test_dates_that_share_a_commit_have_audit_rows_of_their_own(caught_up, one_b
             == one_by_one.audit_log().drop(*free).orderBy("batch_date").collect())
 
 
+def test_files_that_share_a_commit_are_listed_alike(caught_up, one_by_one):
+    assert caught_up.manifest().orderBy("file_path").collect() == one_by_one.manifest().orderBy("file_path").collect()
+
+
 def test_strict_reasons_fail_the_batch(spark):
     area = write_landing(tempfile.mkdtemp(prefix="strict-"), [
         DropFile("store", "2024-01-01", [s()]),
