@@ -12,6 +12,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from string import punctuation
 
@@ -142,7 +143,7 @@ class Encoder:
     it. Texts with any other white space, or with what may be a special token, are encoded whole.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -162,7 +163,7 @@ class Encoder:
         """Ids of one piece as the pre-tokenizer writes it."""
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], np.uint32).tobytes()
+            ids = self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(part)]).tobytes()
         return ids
 
     def _letters(self, word: str) -> str:
