@@ -27,6 +27,8 @@ from tallyhouse.session import settle
 
 #: Id pairs whose counts are sent to every task, at most; they take about 16 bytes each.
 COMMON_PAIRS = 1 << 19
+#: Rows whose links are looked up at once.
+WEIGHED_ROWS = 500
 
 
 def byte_level(token: str) -> bytes:
@@ -276,8 +278,9 @@ def weigh_links(aligned: DataFrame, counts: DataFrame, common: int = COMMON_PAIR
                             F.col("links").alias("rare")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # the process may have aligned texts before: its windows aren't needed any more
         keys, n, best = head.value
-        for batch in batches:
+        for batch in (whole.slice(at, WEIGHED_ROWS) for whole in batches for at in range(0, whole.num_rows, WEIGHED_ROWS)):
             column = batch.column(len(rest))
             links, ends = column.flatten().to_numpy(), np.append(0, np.cumsum(column.value_lengths().to_numpy()))
             place = np.searchsorted(keys, links).clip(max=max(len(keys) - 1, 0))
