@@ -9,6 +9,7 @@ from landing_builder import row
 from tallyhouse.feeds import SALES
 from tallyhouse.operators.lookup import JoinSizing
 from tallyhouse.plans import analysis, rejects, staging
+from tallyhouse.plans.warehouse import stage_sales
 
 D = decimal.Decimal
 
@@ -88,3 +89,26 @@ def test_resent_lines_that_say_something_else(spark):
     ledger = staging.typed(SALES, marked.where("status = 'staged'"))
     assert [tuple(r) for r in analysis.resent_sales_changes(marked, ledger).collect()] == [
         ("f", 4, later, 1, first, ["net_amount", "payment_mode", "return_reason"], D(100), D(90))]
+
+
+def test_only_lines_of_resent_ids_are_compared(spark):
+    first, later = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    lines = [(first, n, row("sales", sales_id=str(n))) for n in range(1, 51)]
+    lines += [(first, 51, row("sales", sales_id="07", quantity="9")), (later, 52, row("sales", sales_id="8")),
+              (later, 53, row("sales", sales_id="x"))]
+    landed = spark.createDataFrame(
+        [(*[r[c] or None for c in SALES.columns], d, "f", n) for d, n, r in lines],
+        ", ".join(f"{c} string" for c in SALES.columns) + ", batch_date date, source_file string, line_no int")
+    sizes = {}
+
+    def keep(name, df):
+        df = df.localCheckpoint()
+        sizes[name] = df.count()
+        return df
+
+    for sizing in (JoinSizing(), JoinSizing(broadcast_rows=0)):
+        sales = stage_sales(landed, None, keep, sizing)
+        assert sizes["marked_sales"] == 4
+        status = {r["line_no"]: r["status"] for r in sales.marked.collect()}
+        assert {n: s for n, s in status.items() if s != "staged"} == {7: "rejected", 52: "ignored", 53: "rejected"}
+        assert sales.table.count() == 50
