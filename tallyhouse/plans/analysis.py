@@ -9,7 +9,7 @@ from tallyhouse.feeds import SALES
 from tallyhouse.functions import text
 from tallyhouse.functions.casts import round_half_up
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.lookup import DEFAULT_SIZING, JoinSizing, lookup
+from tallyhouse.operators.lookup import DEFAULT_SIZING, JoinSizing, few, lookup
 from tallyhouse.plans import staging
 
 TEN_DIGITS = r"^[0-9]{10}\z"
@@ -123,7 +123,8 @@ def resent_sales_changes(marked: DataFrame, ledger: DataFrame) -> DataFrame:
     compared = [c for c in SALES.columns if c != SALES.key]
     place = ["source_file", "line_no"]
     resent = staging.typed(SALES, marked.where("status = 'ignored'"), place)
-    first = ledger.select("sales_id", *[F.col(c).alias(f"staged_{c}") for c in (*compared, "batch_date")])
+    ids = few(resent.select("sales_id").distinct())
+    first = ledger.join(ids, "sales_id", "left_semi").select("sales_id", *[F.col(c).alias(f"staged_{c}") for c in (*compared, "batch_date")])
     differing = [F.when(~F.col(c).eqNullSafe(F.col(f"staged_{c}")), F.lit(c)) for c in sorted(compared)]
     return (resent.join(first, "sales_id").withColumn("changed", F.array_compact(F.array(*differing)))
                   .where(F.size("changed") > 0)
