@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.batch.job import DailyJob
 from tallyhouse.feeds import SALES
 from tallyhouse.functions import casts
+from tallyhouse.operators.lookup import few
 from tallyhouse.operators.quarantine import REASON
 from tallyhouse.plans import staging
-from tallyhouse.plans.warehouse import fact_lines
+from tallyhouse.plans.warehouse import already_staged, fact_lines
 from tallyhouse.session import settle
 
 OUTCOMES = "sales_reject_outcomes"
@@ -47,13 +48,15 @@ def replay_rejects(job: DailyJob) -> DataFrame:
     if earlier is not None:
         loaded = earlier.where("outcome = 'loaded'").join(state.stage_sales, "sales_id", "left_semi")
         rejects = rejects.join(loaded, [*PLACE], "left_anti")
+    rejects = few(settle(rejects, "rejects"), job.settings.sizing)
 
     lines = store.read_committed("raw_sales").join(rejects, [*PLACE], "left_semi").dropDuplicates(PLACE)
     lines = lines.withColumns({c: repaired(c) for c in staging.SALES_REJECT_COLUMNS.values()})
     judged = settle(staging.classify_rows(SALES, lines).withColumn("_id", staging.dedup_group(SALES)), "repaired-rejects")
 
     valid = judged.where(F.col(REASON).isNull())
-    known = state.stage_sales.select(F.col("sales_id").alias("_id"))
+    known = already_staged(valid.withColumnRenamed("_id", "_sid"), state.stage_sales,
+                           job.settings.sizing).withColumnRenamed("_sid", "_id")
     first = (valid.join(known, "_id", "left_anti").groupBy("_id")
                   .agg(F.min(F.struct("batch_date", *PLACE)).alias("_first")).select("_first.*", F.lit(True).alias("_new")))
     typed = staging.typed(SALES, valid, PLACE).join(first, ["batch_date", *PLACE], "left")
