@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import fold, pieces, table
 from tallyhouse.llm.labelled import training_rows
+from tallyhouse.llm.wavelet import encoder
 from tallyhouse.llm.words import Words, hash_runs, mix, text_bytes
 from tallyhouse.session import settle
 
@@ -200,6 +201,7 @@ def train(good: Features, unlabelled: Features, prior: float, settings: Settings
 def _measured(rows: DataFrame, kept: str) -> tuple[Features, np.ndarray]:
     """Features and the ``kept`` column of a bounded number of rows, measured on the executors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # as in ``quality``
         for batch in pieces(batches, 0, 2 << 20):
             x = features(batch.column(0))
             at = pa.array(x.at, pa.int32())
@@ -210,15 +212,20 @@ def _measured(rows: DataFrame, kept: str) -> tuple[Features, np.ndarray]:
 
     found = settle(rows.select("text", F.col(kept).cast("int"), F.xxhash64("text")).mapInArrow(
         run, "style array<double>, hashed array<short>, shares array<float>, kept int, at long"), "features")
-    parts: list[tuple[np.ndarray, ...]] = []
+    columns: list[list[np.ndarray]] = [[] for _ in range(5)]
     for k in range(_FETCHES):
         part = found.where(F.pmod("at", F.lit(_FETCHES)) == k).toArrow().sort_by([("at", "ascending"), ("kept", "ascending")])
-        parts += [(b["style"].flatten().to_numpy(), b["hashed"].flatten().to_numpy().view(np.uint16),
-                   b["shares"].flatten().to_numpy(), b["hashed"].value_lengths().to_numpy(), b["kept"].to_numpy())
-                  for b in part.to_batches() if b.num_rows]
-    if not parts:
+        for b in part.to_batches():
+            for column, values in zip(columns, (b["style"].flatten(), b["hashed"].flatten(), b["shares"].flatten(),
+                                                b["hashed"].value_lengths(), b["kept"])):
+                column.append(values.to_numpy())
+        del part
+        pa.default_memory_pool().release_unused()
+    if not sum(map(len, columns[-1])):
         return features(pa.array([], pa.string())), np.zeros(0)
-    style, hashed, shares, lengths, marks = map(np.concatenate, zip(*parts))
+    # Each column's parts are let go once they are joined, so that the sample isn't held twice.
+    style, hashed, shares, lengths, marks = (np.concatenate(columns.pop(0)) for _ in range(5))
+    hashed = hashed.view(np.uint16)
     return Features(style.reshape(len(lengths), -1), hashed, shares, np.append(0, np.cumsum(lengths))), marks
 
 
@@ -238,6 +245,7 @@ def quality(documents: DataFrame, model: Model, id: str = "doc_id", text: str =
     schema = documents.select(id).withColumn("score", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # the process may have encoded texts before: its words aren't needed any more
         for batch in pieces(batches, 1, 2 << 20):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1)))],
                                              names=[id, "score"])
