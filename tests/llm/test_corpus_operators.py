@@ -293,6 +293,19 @@ def test_main_text_of_pages(spark):
     assert rows == {1: "Ti&tle One two three", 2: "", 3: "", 4: "", **{10 + i: f"Tale{i} is about é{i}" for i in range(4)}}
 
 
+def test_repeated_runs_settle_unclear_parts_of_articles(spark):
+    offer = "Buy two lamps this summer and get a third one free in all of our shops"
+    licence = "This article may be copied by anyone who names its author and links to this very page"
+    pages = [(i, f"http://c.example/{i}", f"<article><p>Tale{i} begins<div class='promo-summer'>{offer}</div>"
+                                          f"<p class='social-history'>Clubs of town{i}<p>{licence}</article>") for i in range(4)]
+    copy = "<article><p>Copied<p class='social-history'>" + " ".join(f"club{i}" for i in range(20)) + "</article>"
+    pages += [(10 + i, f"http://c.example/copy{i}", copy) for i in range(3)]
+    rows = {r["page_id"]: r["text"] for r in html.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert rows == {**{i: f"Tale{i} begins Clubs of town{i} {licence}" for i in range(4)},
+                    **{10 + i: "Copied " + " ".join(f"club{i}" for i in range(20)) for i in range(3)}}
+
+
 def test_listed_words_within_other_names_keep_their_text():
     page = ("<div class='site-footer'>No</div><article class='post social'><div class='header'><h1>One</h1></div>"
             "<section id='form-of-government'>two</section><p class='social-history lead'>three</p><p class='alert_system'>four</p>"
